@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end, like Python's str.strip().
-_STRIP_WS = r"(?U)^\s+|\s+$"
+# White space at either end, like Python's str.strip(): Unicode white
+# space plus the four ASCII separators Python also strips.
+_STRIP_WS = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 # Quote characters at either end, like str.strip("'\"").
 _STRIP_QUOTES = r"""^['"]+|['"]+$"""
 # Everything that is not a Unicode decimal digit.

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motocat.operators import harvest as H
+from motocat.operators import images as I
 from motocat.operators import pages as P
 from motocat.operators import routing as R
 from motocat.plans.io import write_and_read, write_table
@@ -83,3 +85,116 @@ def quarantine_bad_captures(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "quarantine_bad_captures")
     write_table(passing, f"{base}/clean")
     return write_and_read(spark, failing, f"{base}/quarantine")
+
+
+# -- image rules -------------------------------------------------------------------
+
+
+def _site_pages(spark, root, task, sites, content):
+    return I.site_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"),
+                        task, sites, content)
+
+
+def _task_pages(spark, root, task, content):
+    """load_pages restricted to one task; the filter reaches both scans."""
+    req = _t(spark, root, "page_requests").where(F.col("task") == task)
+    cap = _t(spark, root, "page_captures").where(F.col("task") == task)
+    return P.load_pages(req, cap, content)
+
+
+def vento_gallery_base(spark: SparkSession, root: str) -> DataFrame:
+    """Gallery base URL of each Vento page (null without a -01.jpg image)."""
+    return I.vento_gallery_base(_site_pages(spark, root, "images", ["vento"], ["images"]))
+
+
+def numbered_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The nineteen numbered gallery URLs of each Vento gallery base."""
+    return I.numbered_urls(vento_gallery_base(spark, root))
+
+
+def vento_images(spark: SparkSession, root: str) -> DataFrame:
+    """Vento image list: observed images sharing the base, then the numbered URLs."""
+    pages = _site_pages(spark, root, "images", ["vento"], ["images"])
+    return I.explode_items(pages.select("page_id", I.vento_items(F.col("images")).alias("items")),
+                           ["page_id"])
+
+
+def italika_images(spark: SparkSession, root: str) -> DataFrame:
+    """Italika images whose URL carries a width parameter."""
+    pages = _site_pages(spark, root, "images", ["italika"], ["images"])
+    return I.url_rows(pages, F.filter("images", lambda u: u.contains(I.ITALIKA_KEYWORD)))
+
+
+def honda_gallery(spark: SparkSession, root: str) -> DataFrame:
+    """Full-size Honda gallery images, thumbnails dropped."""
+    pages = _site_pages(spark, root, "images", ["honda"], ["images"])
+    return I.url_rows(pages, I.honda_gallery_urls(F.col("images")))
+
+
+def honda_color_images(spark: SparkSession, root: str) -> DataFrame:
+    """Honda colour thumbnails rewritten to full-size PNG URLs."""
+    pages = _site_pages(spark, root, "images", ["honda"], ["images"])
+    return I.url_rows(pages, I.honda_color_urls(F.col("images")))
+
+
+def honda_images(spark: SparkSession, root: str) -> DataFrame:
+    """Honda image list: gallery images, then rewritten colour images."""
+    pages = _site_pages(spark, root, "images", ["honda"], ["images"])
+    return I.explode_items(pages.select("page_id", I.honda_items(F.col("images")).alias("items")),
+                           ["page_id"])
+
+
+def yamaha_images(spark: SparkSession, root: str) -> DataFrame:
+    """Yamaha images containing the page URL's last path segment."""
+    pages = _site_pages(spark, root, "images", ["yamaha"], ["images"])
+    return I.url_rows(pages, F.filter("images", lambda u: u.contains(F.substring_index("url", "/", -1))))
+
+
+def auteco_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Seven gallery candidate URLs of each Auteco TVS page."""
+    return I.auteco_candidates(_site_pages(spark, root, "images", ["auteco_tvs"], ["images"]))
+
+
+def auteco_images(spark: SparkSession, root: str) -> DataFrame:
+    """Auteco gallery candidates checked against stored host responses."""
+    return I.auteco_images(auteco_candidates(spark, root), _t(spark, root, "asset_responses"))
+
+
+def filter_urls(spark: SparkSession, root: str, keyword: str = I.DEFAULT_URL_KEYWORD) -> DataFrame:
+    """Listed images containing a keyword (default width=800), at their position."""
+    pages = _task_pages(spark, root, "images", ["images"]).where(F.col("images").isNotNull())
+    return I.filter_urls(pages, keyword)
+
+
+def vento_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Vento technical sheet link, or all links as fallback."""
+    pages = _site_pages(spark, root, "specs", ["vento"], ["links"])
+    return I.explode_items(pages.select("page_id", I.vento_spec_items(F.col("links")).alias("items")),
+                           ["page_id"], fields=["value", "kind"])
+
+
+# -- raw HTML harvest ------------------------------------------------------------------
+
+def _html_pages(spark, root):
+    return (P.load_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"), ["html"])
+            .where(F.col("html").isNotNull()))
+
+
+def harvest_images(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct image URLs written in each captured page's HTML, in order."""
+    return H.rows(_html_pages(spark, root), H.harvest_images(F.col("html")), "image_url")
+
+
+def img_attribute_urls(spark: SparkSession, root: str) -> DataFrame:
+    """One URL per image tag: its last quoted source-like attribute."""
+    return H.rows(_html_pages(spark, root), H.img_attribute_urls(F.col("html")), "url")
+
+
+def srcset_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate URLs of every srcset attribute."""
+    return H.rows(_html_pages(spark, root), H.srcset_urls(F.col("html")), "url")
+
+
+def css_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Image-like URLs inside CSS url() calls."""
+    return H.rows(_html_pages(spark, root), H.css_urls(F.col("html")), "url")
