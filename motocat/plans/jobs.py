@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motocat.functions.sequence import hour_bucket, with_previous
 from motocat.operators import harvest as H
 from motocat.operators import images as I
 from motocat.operators import pages as P
+from motocat.operators import products as PR
 from motocat.operators import routing as R
 from motocat.plans.io import write_and_read, write_table
 from motocat.session import job_dir
@@ -198,3 +200,82 @@ def srcset_urls(spark: SparkSession, root: str) -> DataFrame:
 def css_urls(spark: SparkSession, root: str) -> DataFrame:
     """Image-like URLs inside CSS url() calls."""
     return H.rows(_html_pages(spark, root), H.css_urls(F.col("html")), "url")
+
+
+# -- product records -----------------------------------------------------------------
+
+
+def _product_pages(spark, root):
+    return _task_pages(spark, root, "product", ["payload"])
+
+
+def coerce_payload(spark: SparkSession, root: str) -> DataFrame:
+    """Digits of every price string in product payloads, with a lost-mark flag."""
+    return PR.coerce_payload(_product_pages(spark, root).where(F.col("status") == "ok"))
+
+
+def product_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed product records of accepted payloads.
+
+    Rejected payloads are written as ``bad_payload`` status rows beside them;
+    a bad payload never fails the job."""
+    pages = _product_pages(spark, root)
+    status = PR.product_status(pages).where(F.col("status") == "bad_payload")
+    write_table(status, job_dir(spark, "product_records") + "/rejected")
+    return PR.product_records(pages.where(F.col("status") == "ok"))
+
+
+def net_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Net price against base minus discount, and the suspect-text flag."""
+    recs = PR.checked_records(_product_pages(spark, root).where(F.col("status") == "ok"))
+    return recs.select("page_id", "net_price", "expected_net", "net_consistent", "price_suspect")
+
+
+def extract_products(spark: SparkSession, root: str) -> DataFrame:
+    """The products table: checked records; pages without one get status rows."""
+    pages = _product_pages(spark, root)
+    base = job_dir(spark, "products")
+    write_table(PR.product_status(pages).where(F.col("status") != "ok"), f"{base}/status")
+    recs = PR.checked_records(pages.where(F.col("status") == "ok")).select(
+        "page_id", *PR.RECORD_COLUMNS, "price_suspect", "expected_net", "net_consistent")
+    return write_and_read(spark, recs, f"{base}/products", sort_by=["page_id"])
+
+
+def _price_history(spark, root):
+    caps = (_t(spark, root, "page_captures")
+            .where((F.col("task") == "product") & F.col("error").isNull() & F.col("payload").isNotNull()))
+    recs = PR.with_record(caps).where(F.col("rec.accepted"))
+    # Copies of a capture are identical: drop them after projecting to the
+    # narrow columns, so the de-duplication shuffle carries no payload text.
+    return (recs.select("capture_id", "url", "captured_at",
+                        *[F.col(f"rec.{f}").alias(f) for f in PR.PRICE_FIELDS])
+            .dropDuplicates(["capture_id"]))
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed prices of every successful product capture over time."""
+    return _price_history(spark, root)
+
+
+def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Captures whose net price differs from the URL's previous capture."""
+    hist = _price_history(spark, root).select("url", "capture_id", "captured_at", "net_price")
+    seq = with_previous(hist, ["url"], ["captured_at", "capture_id"], ["net_price"],
+                        hour_bucket(F.col("captured_at")))
+    return (seq.where(F.col("prev").isNotNull()
+                      & ~F.col("prev.net_price").eqNullSafe(F.col("net_price")))
+            .select("url", "capture_id", "captured_at",
+                    F.col("prev.net_price").alias("prev_net_price"), "net_price"))
+
+
+def model_price_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Net-price range per normalised model name over current records."""
+    return PR.model_price_summary(product_records(spark, root))
+
+
+def color_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Number of product pages offering each colour, per site."""
+    req = _t(spark, root, "page_requests").where(F.col("task") == "product")
+    sites = R.classify_site(P.latest_requests(req)).select("page_id", "site")
+    recs = product_records(spark, root)
+    return PR.color_catalog(recs.join(sites, "page_id"))
