@@ -45,10 +45,11 @@ def site_pages(requests: DataFrame, captures: DataFrame, task: str, sites: list[
     for s in sites:
         m = R.site_marker_filter(s)
         marker = m if marker is None else (marker | m)
-    wanted = (F.col("task") == task) & marker
-    latest = R.classify_site(P.latest_requests(requests.where(wanted)))
-    latest = latest.where(F.col("site").isin(*sites))
-    cur = P.current_captures(captures.where(wanted), content)
+    # The latest request of a page task decides its URL, so requests are only
+    # cut by task before that choice; the URL marker is applied afterwards.
+    latest = R.classify_site(P.latest_requests(requests.where(F.col("task") == task)))
+    latest = latest.where(marker & F.col("site").isin(*sites))
+    cur = P.current_captures(captures.where((F.col("task") == task) & marker), content)
     return latest.join(cur, ["url", "task"])
 
 

@@ -14,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motocat.functions.sequence import hour_bucket, with_previous
+from motocat.operators import assets as A
+from motocat.operators import catalog as CT
+from motocat.operators import crawl as C
+from motocat.operators import documents as S
+from motocat.operators import elements as E
 from motocat.operators import harvest as H
 from motocat.operators import images as I
+from motocat.operators import monitoring as M
 from motocat.operators import pages as P
 from motocat.operators import products as PR
 from motocat.operators import routing as R
 from motocat.plans.io import write_and_read, write_table
-from motocat.session import job_dir
+from motocat.session import job_dir, local_path
 from motocat.sources.tables import read_table
 
 
@@ -279,3 +285,295 @@ def color_catalog(spark: SparkSession, root: str) -> DataFrame:
     sites = R.classify_site(P.latest_requests(req)).select("page_id", "site")
     recs = product_records(spark, root)
     return PR.color_catalog(recs.join(sites, "page_id"))
+
+
+# -- DOM rules -----------------------------------------------------------------------
+
+def _dom_pages(spark, root, task, site, content=("html",)):
+    return _site_pages(spark, root, task, [site], list(content)).where(F.col("html").isNotNull())
+
+
+def page_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Links, images, headings and inputs of every captured page, in document order."""
+    return E.page_elements(_html_pages(spark, root), E.DEFAULT_SELECTORS)
+
+
+def page_links(spark: SparkSession, root: str) -> DataFrame:
+    """Anchors of every captured page, resolved against the page URL."""
+    return E.page_links(_html_pages(spark, root))
+
+
+def honda_specs(spark: SparkSession, root: str) -> DataFrame:
+    """First div with id specsAcordion of each Honda specification page."""
+    return E.honda_specs(_dom_pages(spark, root, "specs", "honda"))
+
+
+def italika_specs(spark: SparkSession, root: str) -> DataFrame:
+    """First bikes-specs div of each Italika specification page."""
+    return E.italika_specs(_dom_pages(spark, root, "specs", "italika"))
+
+
+def tvs_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Every TVS specification container, nested ones included."""
+    return E.tvs_specs(_dom_pages(spark, root, "specs", "tvs"))
+
+
+def yamaha_specs(spark: SparkSession, root: str) -> DataFrame:
+    """First sheet link of each Yamaha specification page."""
+    return E.yamaha_specs(_dom_pages(spark, root, "specs", "yamaha"))
+
+
+def spec_text(spark: SparkSession, root: str) -> DataFrame:
+    """Plain text of every HTML specification fragment."""
+    honda = honda_specs(spark, root).select("page_id", F.lit("honda").alias("site"),
+                                            F.lit(1).alias("pos"), "text")
+    italika = italika_specs(spark, root).select("page_id", F.lit("italika").alias("site"),
+                                                F.lit(1).alias("pos"), "text")
+    tvs = tvs_specs(spark, root).select("page_id", F.lit("tvs").alias("site"), "pos", "text")
+    return honda.unionByName(italika).unionByName(tvs)
+
+
+def ryder_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Colour and variant id pairs of each Ryder page."""
+    return E.ryder_variants(_dom_pages(spark, root, "images", "ryder"))
+
+
+def ryder_images(spark: SparkSession, root: str) -> DataFrame:
+    """Ryder image list: templated variant URLs, then 1024-pixel images."""
+    return E.ryder_images(_dom_pages(spark, root, "images", "ryder", ("html", "images")))
+
+
+def zmoto_images(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed Zmoto image once per colour-variant input."""
+    return E.zmoto_images(_dom_pages(spark, root, "images", "zmoto"))
+
+
+def spec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """First TVS specification fragment of each page as a named HTML document.
+
+    Documents are written under ``out_dir`` (default: the job folder), in a
+    folder per site, and the table of (page_id, path, content) is returned.
+    """
+    firsts = tvs_specs(spark, root).where(F.col("pos") == 1).select("page_id", "fragment")
+    models = product_records(spark, root).select("page_id", "model")
+    docs = S.spec_documents(firsts.join(models, "page_id", "left"), site_label="TVS")
+    base = out_dir or job_dir(spark, "spec_documents")
+    table = write_and_read(spark, docs.withColumn("site", F.lit("tvs")), f"{base}/table",
+                           partition_by=["site"])
+    A.write_files(table.select(F.concat(F.lit("site="), F.col("site"), F.lit("/"),
+                                        F.col("folder")).alias("dir"),
+                               "name", "content"),
+                  f"{local_path(base)}/files", "dir", "name", "content", nested=True)
+    return table.select("page_id", "path", "content")
+
+
+# -- assets ---------------------------------------------------------------------------
+
+def fetch_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Each URL's stored host response, classified; persisted so retries reuse it."""
+    fetched = A.fetch_assets(_t(spark, root, "asset_responses"))
+    return write_and_read(spark, fetched, job_dir(spark, "fetch_assets"), sort_by=["url"])
+
+
+def _manifest(spark, root):
+    pages = _task_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
+    fetched = fetch_assets(spark, root)
+    return A.asset_manifest(A.download_list(pages), fetched), fetched
+
+
+def asset_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Download file names per listed image; ok bodies written per page."""
+    manifest, fetched = _manifest(spark, root)
+    base = out_dir or job_dir(spark, "asset_manifest")
+    table = write_and_read(spark, manifest, f"{base}/manifest", sort_by=["page_id", "pos"])
+    A.write_files(A.manifest_bodies(table, fetched), f"{local_path(base)}/files",
+                  "page_id", "file", "content")
+    return table.select("page_id", "pos", "url", "file", "ok", "error")
+
+
+def broken_image_links(spark: SparkSession, root: str) -> DataFrame:
+    """Listed images whose stored response shows they cannot be downloaded."""
+    manifest, fetched = _manifest(spark, root)
+    return A.broken_image_links(manifest, fetched)
+
+
+def asset_bytes_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """Downloadable bytes and failures per image host."""
+    return A.asset_bytes_by_host(A.fetch_assets(_t(spark, root, "asset_responses")))
+
+
+def asset_retry_recoveries(spark: SparkSession, root: str) -> DataFrame:
+    """URLs whose first response failed and a later one succeeded."""
+    return A.asset_retry_recoveries(_t(spark, root, "asset_responses"))
+
+
+# -- capture and request health ----------------------------------------------------------
+
+def late_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Captures that arrived more than a day after rendering."""
+    return M.late_captures(_t(spark, root, "page_captures"))
+
+
+def capture_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed captures per host and error text."""
+    return M.capture_error_summary(_t(spark, root, "page_captures"))
+
+
+def top_captured_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most captured URLs."""
+    return M.top_captured_urls(_t(spark, root, "page_captures"))
+
+
+def capture_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of capture delay per host."""
+    return M.capture_delay_quantiles(_t(spark, root, "page_captures"))
+
+
+def image_host_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Image hosts above 1% of all listed images, from a frequent-items sketch."""
+    return M.image_host_heavy_hitters(_t(spark, root, "page_captures"))
+
+
+def distinct_images_per_site_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Pages and approximate distinct image URLs per site."""
+    pages = R.classify_site(_task_pages(spark, root, "images", ["images"]))
+    return M.distinct_images_per_site(pages)
+
+
+def image_url_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Image URLs listed by two or more pages."""
+    return M.image_url_reuse(_task_pages(spark, root, "images", ["images"]))
+
+
+def image_list_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Image captures whose listed set changed from the URL's previous capture."""
+    return M.image_list_changes(_t(spark, root, "page_captures"))
+
+
+def refresh_candidates(spark: SparkSession, root: str, max_age_days: int = 30,
+                       as_of_micros: int | None = None) -> DataFrame:
+    """Page tasks whose current capture is older than ``max_age_days``; written
+    as the next capture work list."""
+    if as_of_micros is None:
+        # One scalar: the newest capture time, the default reference instant.
+        as_of_micros = (_t(spark, root, "page_captures")
+                        .agg(F.max(F.unix_micros("captured_at"))).first()[0])
+    pages = P.load_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"), [])
+    stale = M.refresh_candidates(pages, as_of_micros if as_of_micros is not None else 0, max_age_days)
+    return write_and_read(spark, stale, job_dir(spark, "refresh_candidates"), sort_by=["page_id", "task"])
+
+
+def request_fulfilment_time(spark: SparkSession, root: str) -> DataFrame:
+    """Wait from each page task's latest request to its first capture after it."""
+    latest = P.latest_requests(_t(spark, root, "page_requests"))
+    return M.request_fulfilment_time(latest, _t(spark, root, "page_captures"))
+
+
+def resume_capture_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Work-list requests still lacking a successful capture made after them;
+    written as the next work list (a rerun rewrites the same rows)."""
+    work = capture_work_list(spark, root).select("page_id", "task", "url")
+    latest = P.latest_requests(_t(spark, root, "page_requests")).select("page_id", "task", "requested_at")
+    pending = M.capture_backlog(work.join(latest, ["page_id", "task"]), _t(spark, root, "page_captures"))
+    return write_and_read(spark, pending, job_dir(spark, "capture_backlog"), sort_by=["page_id", "task"])
+
+
+# -- site maps ------------------------------------------------------------------------------
+
+def site_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Known URLs of every start URL's host."""
+    return C.site_urls(_t(spark, root, "crawl_starts"), _t(spark, root, "page_requests"),
+                       _t(spark, root, "page_captures"))
+
+
+def site_map_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Same-host link closure of each start URL with the fewest hops."""
+    base = job_dir(spark, "site_map_closure", fresh=True)
+    counter = iter(range(1_000_000))
+
+    def persist(df):
+        return write_and_read(spark, df, f"{base}/step-{next(counter)}")
+    return C.site_map_closure(_t(spark, root, "crawl_starts"), _t(spark, root, "page_captures"), persist)
+
+
+# -- whole catalog --------------------------------------------------------------------------
+
+def _routed_pages(spark, root, task, content):
+    return R.classify_site(_task_pages(spark, root, task, content))
+
+
+def _image_html_pages(spark, root):
+    return _site_pages(spark, root, "images", CT.HTML_IMAGE_SITES, ["html", "images"])
+
+
+def extract_images(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered image rows of every requested image page by its site's rule."""
+    pages = _routed_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
+    return CT.site_images(pages, _image_html_pages(spark, root), _t(spark, root, "asset_responses"))
+
+
+def extract_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Specification fragments and links of every requested specification page."""
+    pages = (_routed_pages(spark, root, "specs", ["html", "links"]).where(F.col("status") == "ok"))
+    return CT.site_specs(pages)
+
+
+def _status(spark, root):
+    req, cap = _t(spark, root, "page_requests"), _t(spark, root, "page_captures")
+    images = R.classify_site(_task_pages(spark, root, "images", ["images"]))
+    ryder_pages = _site_pages(spark, root, "images", ["ryder"], ["html"]).where(F.col("html").isNotNull())
+    models = E.ryder_models(E.ryder_elements(ryder_pages))
+    specs = _task_pages(spark, root, "specs", [])
+    products = _task_pages(spark, root, "product", ["payload"])
+    others = P.load_pages(req.where(~F.col("task").isin(*R.TASKS)),
+                          cap.where(~F.col("task").isin(*R.TASKS)), [])
+    return CT.page_status(images, models, specs, products, others)
+
+
+def page_status(spark: SparkSession, root: str) -> DataFrame:
+    """Exactly one status per requested page task."""
+    return _status(spark, root)
+
+
+def status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Requested page tasks per site, task and status."""
+    return CT.status_summary(_status(spark, root), classify_site(spark, root))
+
+
+def build_catalog(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Route and extract every requested page and write the catalog tables
+    (images, specs, products, status) under ``out_dir``.
+
+    Returns the status table as written, with each row's site.
+    """
+    base = out_dir or job_dir(spark, "catalog")
+    write_table(extract_images(spark, root), f"{base}/page_images", sort_by=["page_id", "pos"])
+    write_table(extract_specs(spark, root), f"{base}/page_specs", sort_by=["page_id", "pos"])
+    write_table(extract_products(spark, root), f"{base}/products", sort_by=["page_id"])
+    status = _status(spark, root).join(classify_site(spark, root).select("page_id", "task", "site"),
+                                       ["page_id", "task"], "left")
+    return write_and_read(spark, status, f"{base}/page_status", sort_by=["page_id", "task"])
+
+
+def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the finished catalog as site-partitioned tables; returns
+    (table, site, n_rows) read back from what was written."""
+    base = out_dir or job_dir(spark, "catalog_export")
+    sites = classify_site(spark, root).select("page_id", "task", "site")
+    product_sites = sites.where(F.col("task") == "product").select("page_id", "site")
+    image_sites = sites.where(F.col("task") == "images").select("page_id", "site")
+    manifest, _ = _manifest(spark, root)
+    tables = {
+        "products": extract_products(spark, root).join(product_sites, "page_id", "left"),
+        "page_images": extract_images(spark, root),
+        "page_specs": extract_specs(spark, root),
+        "asset_manifest": manifest.join(image_sites, "page_id", "left"),
+        "page_status": _status(spark, root).join(sites, ["page_id", "task"], "left"),
+    }
+    counts = None
+    for name, df in tables.items():
+        written = write_and_read(spark, df, f"{base}/{name}", partition_by=["site"])
+        part = written.groupBy("site").agg(F.count(F.lit(1)).alias("n_rows")) \
+            .select(F.lit(name).alias("table"), "site", "n_rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
