@@ -5,11 +5,12 @@ same result as the DataFrame operator; the tests compare the two.
 """
 
 LATEST_REQUESTS_SQL = """
-SELECT page_id, task,
-       arg_min(url, (-epoch_us(requested_at), url, subsite IS NOT NULL, subsite)) AS url,
-       arg_min(subsite, (-epoch_us(requested_at), url, subsite IS NOT NULL, subsite)) AS subsite,
-       max(requested_at) AS requested_at
-FROM page_requests GROUP BY page_id, task
+SELECT page_id, task, r.url AS url, r.subsite AS subsite, requested_at FROM (
+  SELECT page_id, task,
+         arg_min({'url': url, 'subsite': subsite},
+                 (-epoch_us(requested_at), url, subsite IS NOT NULL, subsite)) AS r,
+         max(requested_at) AS requested_at
+  FROM page_requests GROUP BY page_id, task)
 """
 
 SITE_CASE_SQL = """
