@@ -21,7 +21,8 @@ from motocat.session import job_dir
 from motocat.sources.tables import PAGE_CAPTURES, read_table
 from motocat.streaming.captures import batch_writer, capture_stream, read_log, run_until_caught_up
 
-CAPTURE_FILES = "page_captures.parquet"
+# Capture files: the table file, and any later files appended beside it.
+CAPTURE_FILES = "page_captures*.parquet"
 CATALOG_COLUMNS = ["page_id", "capture_id", "captured_at", "base_price", "net_price",
                    "discount_amount", "model", "colors"]
 RECORD_TYPE = T.StructType([
