@@ -13,7 +13,7 @@ from urllib.parse import urljoin
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,39 +49,46 @@ DEFAULT_SELECTORS = [Selector("a", "href", "has"), Selector("img"), Selector("h1
                      Selector("input")]
 
 
-def page_elements(pages: DataFrame, selectors: list[Selector], keys: list[str] | None = None,
+ELEMENT_TYPE = T.StructType(ELEMENT_FIELDS)
+
+
+def element_lists(pages: DataFrame, selectors: list[Selector], keys: list[str] | None = None,
                   want_html: bool = True, want_text: bool = True) -> DataFrame:
-    """Selected elements of every page, one row each, in document order.
+    """One row per page with ``elements``: its selected elements in document order.
 
     ``pages`` needs ``html`` and the ``keys`` columns (default page_id and
-    task), which are carried to every element row.  ``pos`` counts every start
-    tag of the page from 1, so it orders elements but may have gaps.
+    task), which are carried through.  Elements stay with their page, so the
+    rules built on this are array expressions on the same row and need no
+    shuffle.  ``pos`` counts every start tag of the page from 1.
     """
     keys = keys or ["page_id", "task"]
-    src = pages.select(*keys, "html")
+    src = pages.select(*keys, "html").where(F.col("html").isNotNull())
     key_fields = [src.schema[k] for k in keys]
-    schema = T.StructType(key_fields + ELEMENT_FIELDS)
+    schema = T.StructType(key_fields + [T.StructField("elements", T.ArrayType(ELEMENT_TYPE))])
     arrow_schema = _arrow_schema(schema)
     sel = [s.to_tuple() for s in selectors]
 
     def run(batches):
         rules = [Selector(*t) for t in sel]
         for batch in batches:
-            cols = {k: batch.column(k).to_pylist() for k in keys}
-            htmls = batch.column("html").to_pylist()
-            out = {f.name: [] for f in schema.fields}
-            for i, html in enumerate(htmls):
-                for pos, tag, attrs, outer, texts in scan(html, rules, want_html, want_text):
-                    for k in keys:
-                        out[k].append(cols[k][i])
-                    out["pos"].append(pos)
-                    out["tag"].append(tag)
-                    out["attrs"].append(list(attrs.items()))
-                    out["outer_html"].append(outer)
-                    out["texts"].append(texts)
+            out = {k: batch.column(k).to_pylist() for k in keys}
+            out["elements"] = [
+                [{"pos": pos, "tag": tag, "attrs": list(attrs.items()), "outer_html": outer,
+                  "texts": texts}
+                 for pos, tag, attrs, outer, texts in scan(html, rules, want_html, want_text)]
+                for html in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
-    return src.where(F.col("html").isNotNull()).mapInArrow(run, schema)
+    return src.mapInArrow(run, schema)
+
+
+def page_elements(pages: DataFrame, selectors: list[Selector], keys: list[str] | None = None,
+                  want_html: bool = True, want_text: bool = True) -> DataFrame:
+    """Selected elements of every page, one row each, in document order."""
+    keys = keys or ["page_id", "task"]
+    lists = element_lists(pages, selectors, keys, want_html, want_text)
+    return lists.select(*keys, F.explode("elements").alias("e")).select(
+        *keys, *[F.col(f"e.{f.name}").alias(f.name) for f in ELEMENT_FIELDS])
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
@@ -98,143 +105,148 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
             return pa.list_(conv(dt.elementType))
         if isinstance(dt, T.MapType):
             return pa.map_(conv(dt.keyType), conv(dt.valueType))
+        if isinstance(dt, T.StructType):
+            return pa.struct([pa.field(f.name, conv(f.dataType)) for f in dt.fields])
         raise TypeError(dt)
     return pa.schema([pa.field(f.name, conv(f.dataType)) for f in schema.fields])
 
 
-def _text(sep: str) -> Column:
-    return F.array_join(F.col("texts"), sep)
+def _text(e: Column, sep: str) -> Column:
+    return F.array_join(e["texts"], sep)
 
 
-def _has_token(attr: str, token: str) -> Column:
-    return F.array_contains(F.split(F.coalesce(F.col("attrs")[attr], F.lit("")), r"(?U)\s+"), token)
+def _has_token(e: Column, attr: str, token: str) -> Column:
+    return F.array_contains(F.split(F.coalesce(e["attrs"][attr], F.lit("")), r"(?U)\s+"), token)
 
 
-def _first_per_page(els: DataFrame, value: Column, keys: list[str]) -> DataFrame:
-    """The value of each page's first element; aggregates combine map-side."""
-    return els.groupBy(*keys).agg(F.min_by(value, F.col("pos")).alias("v"))
+def _numbered(df: DataFrame, keys: list[str], arr: Column, fields: list) -> DataFrame:
+    """Explode ``arr`` with a dense 1-based ``pos``; ``fields`` map names to
+    functions of the element."""
+    return (df.select(*keys, F.posexplode(arr).alias("p0", "e"))
+            .select(*keys, (F.col("p0") + 1).cast("int").alias("pos"),
+                    *[f(F.col("e")).alias(name) for name, f in fields]))
 
 
-def _ranked(els: DataFrame, keys: list[str], name: str = "pos") -> DataFrame:
-    """Dense 1-based rank by document order within each page."""
-    w = Window.partitionBy(*keys).orderBy("pos")
-    return els.withColumn(name, F.row_number().over(w).cast("int"))
+# -- specification blocks ------------------------------------------------------
 
+def spec_block_lists(pages: DataFrame, selector: Selector) -> DataFrame:
+    """(page_id, elements) of the blocks matching ``selector``, with text."""
+    return element_lists(pages, [selector], keys=["page_id"])
 
-# -- specification blocks ------------------------------------------------------
 
-def spec_blocks(pages: DataFrame, selector: Selector) -> DataFrame:
-    """(page_id, pos, fragment, text) of every element matching ``selector``."""
-    els = page_elements(pages, [selector], keys=["page_id"])
-    return els.select("page_id", "pos", F.col("outer_html").alias("fragment"),
-                      _text(" ").alias("text"))
+def _block_fields():
+    return [("fragment", lambda e: e["outer_html"]), ("text", lambda e: _text(e, " "))]
 
 
-def first_block(blocks: DataFrame) -> DataFrame:
-    first = blocks.groupBy("page_id").agg(F.min_by(F.struct("fragment", "text"), "pos").alias("b"))
-    return first.select("page_id", "b.fragment", "b.text")
+def first_block(lists: DataFrame) -> DataFrame:
+    first = lists.select("page_id", F.get(F.col("elements"), 0).alias("e")).where(F.col("e").isNotNull())
+    return first.select("page_id", *[f(F.col("e")).alias(n) for n, f in _block_fields()])
 
 
 def honda_specs(pages: DataFrame) -> DataFrame:
     """First div whose id is exactly specsAcordion, with its text."""
-    return first_block(spec_blocks(pages, Selector("div", "id", "eq", HONDA_SPEC_ID)))
+    return first_block(spec_block_lists(pages, Selector("div", "id", "eq", HONDA_SPEC_ID)))
 
 
 def italika_specs(pages: DataFrame) -> DataFrame:
     """First div carrying the bikes-specs class token, with its text."""
-    return first_block(spec_blocks(pages, Selector("div", "class", "token", ITALIKA_SPEC_CLASS)))
+    return first_block(spec_block_lists(pages, Selector("div", "class", "token", ITALIKA_SPEC_CLASS)))
 
 
 def tvs_specs(pages: DataFrame) -> DataFrame:
     """Every TVS specification container, nested ones too, numbered by start tag."""
-    blocks = spec_blocks(pages, Selector("div", "class", "token", TVS_SPEC_CLASS))
-    return _ranked(blocks, ["page_id"]).select("page_id", "pos", "fragment", "text")
+    lists = spec_block_lists(pages, Selector("div", "class", "token", TVS_SPEC_CLASS))
+    return _numbered(lists, ["page_id"], F.col("elements"), _block_fields())
 
 
 def yamaha_specs(pages: DataFrame) -> DataFrame:
     """href of the first anchor containing '/sheet/' + the page slug."""
-    els = page_elements(pages.select("page_id", "url", "html"), [Selector("a", "href", "has")],
-                        keys=["page_id", "url"], want_html=False, want_text=False)
-    href = F.col("attrs")["href"]
-    hits = els.where(href.contains(F.concat(F.lit(YAMAHA_SHEET), slug_of("url"))))
-    return _first_per_page(hits, href, ["page_id"]).select("page_id", F.col("v").alias("href"))
+    lists = element_lists(pages.select("page_id", "url", "html"), [Selector("a", "href", "has")],
+                          keys=["page_id", "url"], want_html=False, want_text=False)
+    wanted = F.concat(F.lit(YAMAHA_SHEET), slug_of("url"))
+    hit = F.get(F.filter("elements", lambda e: e["attrs"]["href"].contains(wanted)), 0)
+    return (lists.select("page_id", hit["attrs"]["href"].alias("href"))
+            .where(F.col("href").isNotNull()))
 
 
 # -- Ryder and Zmoto variants --------------------------------------------------
 
-def ryder_elements(pages: DataFrame) -> DataFrame:
-    """The <h1>, <span> and variant <input> rows of Ryder pages, text joined."""
-    els = page_elements(pages, [Selector("h1"), Selector("span"),
-                                Selector("input", "class", "token", RYDER_VARIANT_CLASS)],
-                        keys=["page_id"], want_html=False, want_text=True)
-    return els.select("page_id", "pos", "tag", "attrs", _text("").alias("text"))
-
-
-def ryder_models(els: DataFrame) -> DataFrame:
-    """(page_id, model) of every page that has an <h1>: the first one's text."""
-    return (_first_per_page(els.where(F.col("tag") == "h1"), F.col("text"), ["page_id"])
-            .select("page_id", F.col("v").alias("model")))
-
-
-def ryder_pairs(els: DataFrame, models: DataFrame) -> DataFrame:
-    """Colour names of spans paired by position with variant input values.
+def ryder_lists(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """(page_id, carry..., model, pairs) of Ryder pages that have an <h1>.
 
-    Pages without an <h1> give no rows; the pairing stops at the shorter list.
+    ``model`` is the first <h1>'s text; ``pairs`` holds struct(color, value)
+    of the i-th qualifying span colour and the i-th variant input, up to the
+    shorter list.  Text nodes are joined with no separator.
     """
-    spans = els.where(F.col("tag") == "span").join(models, "page_id")
-    colors = (spans.where(F.col("text").contains(F.concat("model", F.lit(" ("))))
-              .select("page_id", "pos", "model",
-                      F.regexp_extract("text", COLOR_PATTERN, 1).alias("color"))
-              .where(F.col("color") != ""))
-    values = (els.where((F.col("tag") == "input") & _has_token("class", RYDER_VARIANT_CLASS))
-              .select("page_id", "pos", F.col("attrs")["value"].alias("value")))
-    colors = _ranked(colors, ["page_id"], "rank").drop("pos")
-    values = _ranked(values, ["page_id"], "rank").drop("pos")
-    return (colors.join(values, ["page_id", "rank"])
-            .select("page_id", "rank", "model", "color", "value"))
+    keys = ["page_id", *(carry or [])]
+    lists = element_lists(pages.select(*keys, "html"),
+                          [Selector("h1"), Selector("span"),
+                           Selector("input", "class", "token", RYDER_VARIANT_CLASS)],
+                          keys=keys, want_html=False, want_text=True)
+    els = F.col("elements")
+    model = _text(F.get(F.filter(els, lambda e: e["tag"] == "h1"), 0), "")
+    with_model = lists.select(*keys, "elements", model.alias("model")).where(F.col("model").isNotNull())
+    marker = F.concat(F.col("model"), F.lit(" ("))
+    colors = F.filter(
+        F.transform(F.filter(els, lambda e: (e["tag"] == "span") & _text(e, "").contains(marker)),
+                    lambda e: F.regexp_extract(_text(e, ""), COLOR_PATTERN, 1)),
+        lambda c: c != "")
+    values = F.transform(F.filter(els, lambda e: e["tag"] == "input"), lambda e: e["attrs"]["value"])
+    paired = with_model.select(*keys, "model", colors.alias("colors"), values.alias("vals"))
+    n = F.least(F.size("colors"), F.size("vals"))
+    pairs = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1),
+                                      lambda i: F.struct(F.get(F.col("colors"), i).alias("color"),
+                                                         F.get(F.col("vals"), i).alias("value"))))
+    return paired.select(*keys, "model",
+                         F.coalesce(pairs, F.array().cast("array<struct<color:string,value:string>>"))
+                         .alias("pairs"))
 
 
 def ryder_variants(pages: DataFrame) -> DataFrame:
-    els = ryder_elements(pages)
-    return ryder_pairs(els, ryder_models(els))
+    """Colour names paired by position with variant input values."""
+    lists = ryder_lists(pages)
+    return (lists.select("page_id", "model", F.posexplode("pairs").alias("r0", "p"))
+            .select("page_id", (F.col("r0") + 1).cast("int").alias("rank"), "model",
+                    F.col("p.color").alias("color"), F.col("p.value").alias("value")))
 
 
 def ryder_images(pages: DataFrame) -> DataFrame:
-    """Templated variant URLs in rank order, then observed 1024-pixel images."""
-    els = ryder_elements(pages)
-    models = ryder_models(els)
-    variants = ryder_pairs(els, models).where(F.col("value").isNotNull())
+    """Templated variant URLs in rank order, then observed 1024-pixel images.
+
+    The HTML pass keeps the page's listed images on its row, so the two
+    parts meet without a join.
+    """
+    with_images = ryder_lists(pages, carry=["images"])
     head, mid, open_paren, tail = RYDER_TEMPLATE
-    generated = variants.select(
-        "page_id", "rank", "color",
-        F.concat(F.lit(head), "value", F.lit(mid), "model", F.lit(open_paren), "color",
-                 F.lit(tail)).alias("image_url"))
-    per_page = generated.groupBy("page_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "image_url", "color"))).alias("gen"))
-    with_model = models.join(pages.select("page_id", "images"), "page_id")
+    generated = F.transform(
+        F.filter("pairs", lambda p: p["value"].isNotNull()),
+        lambda p: F.struct(F.concat(F.lit(head), p["value"], F.lit(mid), F.col("model"), F.lit(open_paren),
+                                    p["color"], F.lit(tail)).alias("image_url"),
+                           F.lit("generated").alias("origin"), p["color"].alias("color")))
     observed = F.transform(F.filter(F.coalesce("images", F.array().cast("array<string>")),
                                     lambda u: u.contains(RYDER_GALLERY)),
                            lambda u: F.struct(u.alias("image_url"), F.lit("observed").alias("origin"),
                                               F.lit(None).cast("string").alias("color")))
-    empty = F.array().cast("array<struct<rank:int,image_url:string,color:string>>")
-    gen_items = F.transform(F.coalesce("gen", empty),
-                            lambda g: F.struct(g["image_url"].alias("image_url"),
-                                               F.lit("generated").alias("origin"),
-                                               g["color"].alias("color")))
-    items = with_model.join(per_page, "page_id", "left").select(
-        "page_id", F.concat(gen_items, observed).alias("items"))
-    return (items.select("page_id", F.posexplode("items").alias("p0", "it"))
-            .select("page_id", (F.col("p0") + 1).cast("int").alias("pos"),
-                    "it.image_url", "it.origin", "it.color"))
+    items = with_images.select("page_id", F.concat(generated, observed).alias("items"))
+    return _numbered(items, ["page_id"], F.col("items"),
+                     [("image_url", lambda e: e["image_url"]), ("origin", lambda e: e["origin"]),
+                      ("color", lambda e: e["color"])])
+
+
+def ryder_models(pages: DataFrame) -> DataFrame:
+    """(page_id, model) of every page that has an <h1>."""
+    lists = element_lists(pages.select("page_id", "html"), [Selector("h1")], keys=["page_id"],
+                          want_html=False)
+    model = _text(F.get(F.col("elements"), 0), "")
+    return lists.select("page_id", model.alias("model")).where(F.col("model").isNotNull())
 
 
 def zmoto_images(pages: DataFrame) -> DataFrame:
     """The fixed Zmoto image once per variant input, the input title as colour."""
-    els = page_elements(pages, [Selector("input", "class", "token", ZMOTO_VARIANT_CLASS)],
-                        keys=["page_id"], want_html=False, want_text=False)
-    rows = els.select("page_id", "pos", F.col("attrs")["title"].alias("color"))
-    return (_ranked(rows, ["page_id"])
-            .select("page_id", "pos", F.lit(ZMOTO_IMAGE).alias("image_url"), "color"))
+    lists = element_lists(pages, [Selector("input", "class", "token", ZMOTO_VARIANT_CLASS)],
+                          keys=["page_id"], want_html=False, want_text=False)
+    return _numbered(lists, ["page_id"], F.col("elements"),
+                     [("image_url", lambda e: F.lit(ZMOTO_IMAGE)), ("color", lambda e: e["attrs"]["title"])])
 
 
 # -- links -----------------------------------------------------------------------
@@ -248,9 +260,9 @@ def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Anchors with an href, in document order, resolved against the page URL."""
-    els = page_elements(pages.select("page_id", "task", "url", "html"),
-                        [Selector("a", "href", "has")], keys=["page_id", "task", "url"],
-                        want_html=False, want_text=False)
-    rows = els.select("page_id", "task", "url", "pos", strip_ws(F.col("attrs")["href"]).alias("href"))
-    ranked = _ranked(rows, ["page_id", "task"])
-    return ranked.select("page_id", "task", "pos", "href", resolve_url("url", "href").alias("link"))
+    lists = element_lists(pages.select("page_id", "task", "url", "html"),
+                          [Selector("a", "href", "has")], keys=["page_id", "task", "url"],
+                          want_html=False, want_text=False)
+    rows = _numbered(lists, ["page_id", "task", "url"], F.col("elements"),
+                     [("href", lambda e: strip_ws(e["attrs"]["href"]))])
+    return rows.select("page_id", "task", "pos", "href", resolve_url("url", "href").alias("link"))

@@ -502,28 +502,44 @@ def _routed_pages(spark, root, task, content):
     return R.classify_site(_task_pages(spark, root, task, content))
 
 
-def _image_html_pages(spark, root):
-    return _site_pages(spark, root, "images", CT.HTML_IMAGE_SITES, ["html", "images"])
+def stage_pages(spark: SparkSession, root: str, task: str, content: list[str]) -> DataFrame:
+    """Load, route and write the pages of one task once, partitioned by site.
+
+    Every site rule then reads only its own partition of this table instead
+    of loading the captures again, and the table cuts the lineage.
+    """
+    pages = _routed_pages(spark, root, task, content)
+    path = job_dir(spark, f"staged_{task}_pages", fresh=True)
+    return write_and_read(spark, pages, path, partition_by=["site"], sort_by=["page_id"])
+
+
+def _extract_images(spark, root, staged):
+    ok = staged.where(F.col("status") == "ok")
+    return CT.site_images(ok, ok, _t(spark, root, "asset_responses"))
+
+
+def _extract_specs(staged):
+    return CT.site_specs(staged.where(F.col("status") == "ok"))
 
 
 def extract_images(spark: SparkSession, root: str) -> DataFrame:
     """Ordered image rows of every requested image page by its site's rule."""
-    pages = _routed_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
-    return CT.site_images(pages, _image_html_pages(spark, root), _t(spark, root, "asset_responses"))
+    return _extract_images(spark, root, stage_pages(spark, root, "images", ["images", "html"]))
 
 
 def extract_specs(spark: SparkSession, root: str) -> DataFrame:
     """Specification fragments and links of every requested specification page."""
-    pages = (_routed_pages(spark, root, "specs", ["html", "links"]).where(F.col("status") == "ok"))
-    return CT.site_specs(pages)
+    return _extract_specs(stage_pages(spark, root, "specs", ["html", "links"]))
 
 
-def _status(spark, root):
+def _status(spark, root, image_pages=None, spec_pages=None):
     req, cap = _t(spark, root, "page_requests"), _t(spark, root, "page_captures")
-    images = R.classify_site(_task_pages(spark, root, "images", ["images"]))
-    ryder_pages = _site_pages(spark, root, "images", ["ryder"], ["html"]).where(F.col("html").isNotNull())
-    models = E.ryder_models(E.ryder_elements(ryder_pages))
-    specs = _task_pages(spark, root, "specs", [])
+    if image_pages is None:
+        image_pages = stage_pages(spark, root, "images", ["images", "html"])
+    ryder = image_pages.where((F.col("site") == "ryder") & F.col("html").isNotNull())
+    models = E.ryder_models(ryder)
+    images = image_pages.drop("html")
+    specs = spec_pages if spec_pages is not None else _task_pages(spark, root, "specs", [])
     products = _task_pages(spark, root, "product", ["payload"])
     others = P.load_pages(req.where(~F.col("task").isin(*R.TASKS)),
                           cap.where(~F.col("task").isin(*R.TASKS)), [])
@@ -544,14 +560,18 @@ def build_catalog(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Route and extract every requested page and write the catalog tables
     (images, specs, products, status) under ``out_dir``.
 
-    Returns the status table as written, with each row's site.
+    Image and specification pages are staged once and shared by the rules
+    and the statuses.  Returns the status table as written, with each row's
+    site.
     """
     base = out_dir or job_dir(spark, "catalog")
-    write_table(extract_images(spark, root), f"{base}/page_images", sort_by=["page_id", "pos"])
-    write_table(extract_specs(spark, root), f"{base}/page_specs", sort_by=["page_id", "pos"])
+    image_pages = stage_pages(spark, root, "images", ["images", "html"])
+    spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
+    write_table(_extract_images(spark, root, image_pages), f"{base}/page_images", sort_by=["page_id", "pos"])
+    write_table(_extract_specs(spec_pages), f"{base}/page_specs", sort_by=["page_id", "pos"])
     write_table(extract_products(spark, root), f"{base}/products", sort_by=["page_id"])
-    status = _status(spark, root).join(classify_site(spark, root).select("page_id", "task", "site"),
-                                       ["page_id", "task"], "left")
+    status = (_status(spark, root, image_pages, spec_pages)
+              .join(classify_site(spark, root).select("page_id", "task", "site"), ["page_id", "task"], "left"))
     return write_and_read(spark, status, f"{base}/page_status", sort_by=["page_id", "task"])
 
 
@@ -559,16 +579,19 @@ def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Write the finished catalog as site-partitioned tables; returns
     (table, site, n_rows) read back from what was written."""
     base = out_dir or job_dir(spark, "catalog_export")
+    image_pages = stage_pages(spark, root, "images", ["images", "html"])
+    spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
     sites = classify_site(spark, root).select("page_id", "task", "site")
     product_sites = sites.where(F.col("task") == "product").select("page_id", "site")
-    image_sites = sites.where(F.col("task") == "images").select("page_id", "site")
-    manifest, _ = _manifest(spark, root)
+    image_sites = image_pages.select("page_id", "site")
+    fetched = fetch_assets(spark, root)
+    downloads = A.download_list(image_pages.where(F.col("status") == "ok"))
     tables = {
         "products": extract_products(spark, root).join(product_sites, "page_id", "left"),
-        "page_images": extract_images(spark, root),
-        "page_specs": extract_specs(spark, root),
-        "asset_manifest": manifest.join(image_sites, "page_id", "left"),
-        "page_status": _status(spark, root).join(sites, ["page_id", "task"], "left"),
+        "page_images": _extract_images(spark, root, image_pages),
+        "page_specs": _extract_specs(spec_pages),
+        "asset_manifest": A.asset_manifest(downloads, fetched).join(image_sites, "page_id", "left"),
+        "page_status": _status(spark, root, image_pages, spec_pages).join(sites, ["page_id", "task"], "left"),
     }
     counts = None
     for name, df in tables.items():
