@@ -139,3 +139,25 @@ def page_status(image_pages: DataFrame, ryder_models: DataFrame, spec_pages: Dat
 def status_summary(status: DataFrame, sites: DataFrame) -> DataFrame:
     joined = status.join(sites.select("page_id", "task", "site"), ["page_id", "task"], "left")
     return joined.groupBy("site", "task", "status").agg(F.count(F.lit(1)).alias("n"))
+
+
+def catalog_coverage(status: DataFrame, images: DataFrame, specs: DataFrame,
+                     products: DataFrame) -> DataFrame:
+    """One row per requested page: the status of each task, what the catalog
+    holds for it, and whether the page is complete (all three tasks ok with
+    at least one image, one specification row and a product record)."""
+    per_task = status.groupBy("page_id").agg(
+        *[F.max(F.when(F.col("task") == t, F.col("status"))).alias(f"{t}_status") for t in R.TASKS])
+    n_images = images.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_images"))
+    n_specs = specs.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_specs"))
+    has_product = products.select("page_id", F.lit(True).alias("has_product"))
+    joined = (per_task.join(n_images, "page_id", "left").join(n_specs, "page_id", "left")
+              .join(has_product, "page_id", "left"))
+    n_img = F.coalesce(F.col("n_images"), F.lit(0)).cast("long")
+    n_spec = F.coalesce(F.col("n_specs"), F.lit(0)).cast("long")
+    product = F.coalesce(F.col("has_product"), F.lit(False))
+    complete = ((F.col("images_status") == "ok") & (F.col("specs_status") == "ok")
+                & (F.col("product_status") == "ok") & (n_img > 0) & (n_spec > 0) & product)
+    return joined.select("page_id", "images_status", "specs_status", "product_status",
+                         n_img.alias("n_images"), n_spec.alias("n_specs"), product.alias("has_product"),
+                         F.coalesce(complete, F.lit(False)).alias("complete"))

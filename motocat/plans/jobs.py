@@ -18,6 +18,7 @@ from motocat.operators import assets as A
 from motocat.operators import catalog as CT
 from motocat.operators import crawl as C
 from motocat.operators import documents as S
+from motocat.operators import downloads as D
 from motocat.operators import elements as E
 from motocat.operators import harvest as H
 from motocat.operators import images as I
@@ -56,13 +57,13 @@ def load_pages(spark: SparkSession, root: str) -> DataFrame:
     # Re-delivered copies are identical and fold inside the current-capture
     # aggregate, so no separate de-duplication shuffle is needed.
     pages = P.load_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"))
-    return write_and_read(spark, pages, job_dir(spark, "pages"), sort_by=["page_id", "task"])
+    return write_and_read(spark, pages, job_dir(spark, "pages", scope=root), sort_by=["page_id", "task"])
 
 
 def dedupe_captures(spark: SparkSession, root: str) -> DataFrame:
     """The clean captures table: every capture exactly once."""
     clean = P.dedupe_captures(_t(spark, root, "page_captures"))
-    return write_and_read(spark, clean, job_dir(spark, "clean_captures"), sort_by=["capture_id"])
+    return write_and_read(spark, clean, job_dir(spark, "clean_captures", scope=root), sort_by=["capture_id"])
 
 
 def capture_work_list(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +81,7 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
     Passing rows go to a clean requests table beside the quarantine."""
     passing, failing = R.validate_requests(_t(spark, root, "page_requests"))
-    base = job_dir(spark, "validate_requests")
+    base = job_dir(spark, "validate_requests", scope=root)
     write_table(passing, f"{base}/clean")
     return write_and_read(spark, failing, f"{base}/quarantine")
 
@@ -90,7 +91,7 @@ def quarantine_bad_captures(spark: SparkSession, root: str) -> DataFrame:
 
     Passing captures are written to a clean table beside the quarantine."""
     passing, failing = P.quarantine_bad_captures(_t(spark, root, "page_captures"))
-    base = job_dir(spark, "quarantine_bad_captures")
+    base = job_dir(spark, "quarantine_bad_captures", scope=root)
     write_table(passing, f"{base}/clean")
     return write_and_read(spark, failing, f"{base}/quarantine")
 
@@ -227,7 +228,7 @@ def product_records(spark: SparkSession, root: str) -> DataFrame:
     a bad payload never fails the job."""
     pages = _product_pages(spark, root)
     status = PR.product_status(pages).where(F.col("status") == "bad_payload")
-    write_table(status, job_dir(spark, "product_records") + "/rejected")
+    write_table(status, job_dir(spark, "product_records", scope=root) + "/rejected")
     return PR.product_records(pages.where(F.col("status") == "ok"))
 
 
@@ -240,7 +241,7 @@ def net_price_check(spark: SparkSession, root: str) -> DataFrame:
 def extract_products(spark: SparkSession, root: str) -> DataFrame:
     """The products table: checked records; pages without one get status rows."""
     pages = _product_pages(spark, root)
-    base = job_dir(spark, "products")
+    base = job_dir(spark, "products", scope=root)
     write_table(PR.product_status(pages).where(F.col("status") != "ok"), f"{base}/status")
     recs = PR.checked_records(pages.where(F.col("status") == "ok")).select(
         "page_id", *PR.RECORD_COLUMNS, "price_suspect", "expected_net", "net_consistent")
@@ -357,7 +358,7 @@ def spec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -
     firsts = tvs_specs(spark, root).where(F.col("pos") == 1).select("page_id", "fragment")
     models = product_records(spark, root).select("page_id", "model")
     docs = S.spec_documents(firsts.join(models, "page_id", "left"), site_label="TVS")
-    base = out_dir or job_dir(spark, "spec_documents")
+    base = out_dir or job_dir(spark, "spec_documents", scope=root)
     table = write_and_read(spark, docs.withColumn("site", F.lit("tvs")), f"{base}/table",
                            partition_by=["site"])
     A.write_files(table.select(F.concat(F.lit("site="), F.col("site"), F.lit("/"),
@@ -372,7 +373,7 @@ def spec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -
 def fetch_assets(spark: SparkSession, root: str) -> DataFrame:
     """Each URL's stored host response, classified; persisted so retries reuse it."""
     fetched = A.fetch_assets(_t(spark, root, "asset_responses"))
-    return write_and_read(spark, fetched, job_dir(spark, "fetch_assets"), sort_by=["url"])
+    return write_and_read(spark, fetched, job_dir(spark, "fetch_assets", scope=root), sort_by=["url"])
 
 
 def _manifest(spark, root):
@@ -384,7 +385,7 @@ def _manifest(spark, root):
 def asset_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Download file names per listed image; ok bodies written per page."""
     manifest, fetched = _manifest(spark, root)
-    base = out_dir or job_dir(spark, "asset_manifest")
+    base = out_dir or job_dir(spark, "asset_manifest", scope=root)
     table = write_and_read(spark, manifest, f"{base}/manifest", sort_by=["page_id", "pos"])
     A.write_files(A.manifest_bodies(table, fetched), f"{local_path(base)}/files",
                   "page_id", "file", "content")
@@ -460,7 +461,7 @@ def refresh_candidates(spark: SparkSession, root: str, max_age_days: int = 30,
                         .agg(F.max(F.unix_micros("captured_at"))).first()[0])
     pages = P.load_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"), [])
     stale = M.refresh_candidates(pages, as_of_micros if as_of_micros is not None else 0, max_age_days)
-    return write_and_read(spark, stale, job_dir(spark, "refresh_candidates"), sort_by=["page_id", "task"])
+    return write_and_read(spark, stale, job_dir(spark, "refresh_candidates", scope=root), sort_by=["page_id", "task"])
 
 
 def request_fulfilment_time(spark: SparkSession, root: str) -> DataFrame:
@@ -475,7 +476,7 @@ def resume_capture_backlog(spark: SparkSession, root: str) -> DataFrame:
     work = capture_work_list(spark, root).select("page_id", "task", "url")
     latest = P.latest_requests(_t(spark, root, "page_requests")).select("page_id", "task", "requested_at")
     pending = M.capture_backlog(work.join(latest, ["page_id", "task"]), _t(spark, root, "page_captures"))
-    return write_and_read(spark, pending, job_dir(spark, "capture_backlog"), sort_by=["page_id", "task"])
+    return write_and_read(spark, pending, job_dir(spark, "capture_backlog", scope=root), sort_by=["page_id", "task"])
 
 
 # -- site maps ------------------------------------------------------------------------------
@@ -564,7 +565,7 @@ def build_catalog(spark: SparkSession, root: str, out_dir: str | None = None) ->
     and the statuses.  Returns the status table as written, with each row's
     site.
     """
-    base = out_dir or job_dir(spark, "catalog")
+    base = out_dir or job_dir(spark, "catalog", scope=root)
     image_pages = stage_pages(spark, root, "images", ["images", "html"])
     spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
     write_table(_extract_images(spark, root, image_pages), f"{base}/page_images", sort_by=["page_id", "pos"])
@@ -578,7 +579,7 @@ def build_catalog(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the finished catalog as site-partitioned tables; returns
     (table, site, n_rows) read back from what was written."""
-    base = out_dir or job_dir(spark, "catalog_export")
+    base = out_dir or job_dir(spark, "catalog_export", scope=root)
     image_pages = stage_pages(spark, root, "images", ["images", "html"])
     spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
     sites = classify_site(spark, root).select("page_id", "task", "site")
@@ -600,3 +601,35 @@ def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -
             .select(F.lit(name).alias("table"), "site", "n_rows")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+def download_assets(spark: SparkSession, root: str, fetch=None, out_dir: str | None = None,
+                    per_host: int = 4, retries: int = 2, backoff_s: float = 1.0) -> DataFrame:
+    """Fetch every listed image from its host (``fetch`` is the transport,
+    default HTTP), store the responses, then write the manifest and files.
+
+    Needs reachable image hosts; offline, the stored ``asset_responses``
+    table feeds ``asset_manifest`` instead.
+    """
+    base = out_dir or job_dir(spark, "download_assets", fresh=True)
+    pages = _task_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
+    downloads = A.download_list(pages)
+    responses = D.download(downloads, fetch or D.http_fetch, per_host=per_host, retries=retries,
+                           backoff_s=backoff_s)
+    stored = write_and_read(spark, responses, f"{base}/responses", sort_by=["url"])
+    fetched = A.fetch_assets(stored.drop("attempts"))
+    table = write_and_read(spark, A.asset_manifest(downloads, fetched), f"{base}/manifest",
+                           sort_by=["page_id", "pos"])
+    A.write_files(A.manifest_bodies(table, fetched), f"{local_path(base)}/files",
+                  "page_id", "file", "content")
+    return table.select("page_id", "pos", "url", "file", "ok", "error")
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested page: task statuses, catalog rows held, and completeness."""
+    image_pages = stage_pages(spark, root, "images", ["images", "html"])
+    spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
+    products = PR.product_records(_product_pages(spark, root).where(F.col("status") == "ok"))
+    return CT.catalog_coverage(_status(spark, root, image_pages, spec_pages),
+                               _extract_images(spark, root, image_pages), _extract_specs(spec_pages),
+                               products)

@@ -7,6 +7,7 @@ absent (a local run or a test) is a private folder created for the session.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -62,14 +63,19 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
+def job_dir(spark: SparkSession, job: str, fresh: bool = False, scope: str | None = None) -> str:
     """A folder for one job's outputs inside the shared work folder.
 
-    The same job name always maps to the same folder, so a rerun overwrites
-    its own outputs.  ``fresh`` adds a unique suffix for runs that must not
-    share state (for example a new streaming checkpoint).
+    The same job name (and ``scope``, usually the input folder) always maps
+    to the same folder, so a rerun overwrites or resumes its own outputs and
+    jobs over different inputs never share checkpoints or ledgers.  ``fresh``
+    adds a unique suffix for runs that must not share anything.
     """
-    name = f"{job}-{uuid.uuid4().hex[:12]}" if fresh else job
+    name = job
+    if scope is not None:
+        name = f"{name}-{hashlib.sha1(scope.encode('utf-8')).hexdigest()[:12]}"
+    if fresh:
+        name = f"{name}-{uuid.uuid4().hex[:12]}"
     return f"{work_dir(spark)}/motocat/{name}"
 
 

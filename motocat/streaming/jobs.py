@@ -55,7 +55,7 @@ def stream_capture_ingest(spark: SparkSession, root: str, out_dir: str | None =
     file sink and the checkpoint together make each row land once across
     restarts.
     """
-    base = out_dir or job_dir(spark, "stream_capture_ingest")
+    base = out_dir or job_dir(spark, "stream_capture_ingest", scope=root)
     query = _start(_stream(spark, root, files_per_trigger).dropDuplicates(["capture_id"])
                    .writeStream.format("parquet").option("path", f"{base}/clean"),
                    f"{base}/checkpoint")
@@ -84,7 +84,7 @@ def stream_current_captures(spark: SparkSession, root: str, out_dir: str | None
     newest over the log, so a late, older capture never replaces a newer one
     and no row is dropped for lateness.
     """
-    base = out_dir or job_dir(spark, "stream_current_captures")
+    base = out_dir or job_dir(spark, "stream_current_captures", scope=root)
     log = f"{base}/log"
     ok = _stream(spark, root, files_per_trigger).where(F.col("error").isNull()) \
         .select("url", "task", "captured_at", "capture_id")
@@ -114,7 +114,7 @@ def stream_capture_health_hourly(spark: SparkSession, root: str, out_dir: str |
     New capture_ids pass a stateful de-duplication; each micro-batch logs its
     partial counts, and the table sums them.  Late rows count in full.
     """
-    base = out_dir or job_dir(spark, "stream_capture_health_hourly")
+    base = out_dir or job_dir(spark, "stream_capture_health_hourly", scope=root)
     log = f"{base}/log"
     fresh = _stream(spark, root, files_per_trigger) \
         .select("capture_id", "url", "captured_at", "received_at", "error") \
@@ -175,7 +175,7 @@ def stream_product_catalog(spark: SparkSession, root: str, out_dir: str | None =
     rows.  The catalog is the newest logged record per page, so late or
     re-delivered captures never replace newer ones.
     """
-    base = out_dir or job_dir(spark, "stream_product_catalog")
+    base = out_dir or job_dir(spark, "stream_product_catalog", scope=root)
     requested = _requested_products(spark, root)
     log, rejected = f"{base}/log", f"{base}/rejected"
 
@@ -206,7 +206,7 @@ def incremental_catalog_upsert(spark: SparkSession, root: str, out_dir: str | No
     batch with its version; a rerun skips the batches it lists, so rerunning
     changes nothing.
     """
-    base = out_dir or job_dir(spark, "incremental_catalog_upsert")
+    base = out_dir or job_dir(spark, "incremental_catalog_upsert", scope=root)
     captures = read_table(spark, root, "page_captures")
     requested = _requested_products(spark, root)
     span = batch_days * DAY_MICROS

@@ -95,3 +95,17 @@ def test_build_catalog_writes_every_table(spark, sf001):
     assert status.count() == jobs.load_pages(spark, sf001).count()
     for name in ("page_images", "page_specs", "products", "page_status"):
         assert spark.read.parquet(os.path.join(out, name)).count() > 0
+
+
+def test_catalog_coverage_agrees_with_its_parts(spark, sf001):
+    cov = {r.page_id: r for r in jobs.catalog_coverage(spark, sf001).collect()}
+    requested = {r.page_id for r in jobs.load_pages(spark, sf001).select("page_id").distinct().collect()}
+    assert set(cov) == requested
+    n_images = dict(jobs.extract_images(spark, sf001).groupBy("page_id").count().collect())
+    products = {r.page_id for r in jobs.product_records(spark, sf001).collect()}
+    for pid, r in cov.items():
+        assert r.n_images == n_images.get(pid, 0)
+        assert r.has_product == (pid in products)
+        assert r.complete == (r.images_status == r.specs_status == r.product_status == "ok"
+                              and r.n_images > 0 and r.n_specs > 0 and r.has_product)
+    assert any(r.complete for r in cov.values())
