@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motocat.functions.columns import file_ext, host_of
+from motocat.plans.skew import ROWS_PER_SPLIT, split_hot_join
 
 # A response is a success when its status is known and below this.
 FIRST_FAILING_STATUS = 400
@@ -64,13 +65,15 @@ def download_list(pages: DataFrame) -> DataFrame:
             .select("page_id", (F.col("p0") + 1).cast("int").alias("pos"), "url"))
 
 
-def asset_manifest(downloads: DataFrame, fetched: DataFrame) -> DataFrame:
+def asset_manifest(downloads: DataFrame, fetched: DataFrame,
+                   rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Number and name each download; a failure keeps its number, no file.
 
-    The join is on URL, where a shared logo is listed by every page; adaptive
-    execution splits that hot key across tasks (``skewJoin``).
+    The join is on URL, where a shared logo is listed by every page, so hot
+    URLs are split over tasks (``split_hot_join``).
     """
-    looked = downloads.join(fetched.select("url", "status", "ok", "error"), "url", "left")
+    looked = split_hot_join(downloads, fetched.select("url", "status", "ok", "error"), ["url"], "left",
+                            rows_per_split)
     ok = F.coalesce(F.col("ok"), F.lit(False))
     error = F.when(~ok, F.coalesce(
         F.col("error"),
@@ -82,10 +85,12 @@ def asset_manifest(downloads: DataFrame, fetched: DataFrame) -> DataFrame:
                          ok.alias("ok"), error.alias("error"), "status")
 
 
-def manifest_bodies(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
-    """(page_id, file, content) of every ok manifest row."""
-    return (manifest.where(F.col("ok")).select("page_id", "file", "url")
-            .join(fetched.where(F.col("ok")).select("url", "content"), "url")
+def manifest_bodies(manifest: DataFrame, fetched: DataFrame,
+                    rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """(page_id, file, content) of every ok manifest row; hot URLs are split."""
+    return (split_hot_join(manifest.where(F.col("ok")).select("page_id", "file", "url"),
+                           fetched.where(F.col("ok")).select("url", "content"), ["url"], "inner",
+                           rows_per_split)
             .select("page_id", "file", "content"))
 
 
@@ -125,10 +130,12 @@ def write_files(rows: DataFrame, root: str, folder_col: str, name_col: str, body
     rows.select(folder_col, name_col, body_col).foreachPartition(run)
 
 
-def broken_image_links(manifest: DataFrame, fetched: DataFrame) -> DataFrame:
+def broken_image_links(manifest: DataFrame, fetched: DataFrame,
+                       rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Listed images whose stored response shows they cannot be downloaded."""
     answered = fetched.select("url", F.col("status").alias("chosen_status"))
-    return (manifest.where(~F.col("ok")).join(answered, "url")
+    return (split_hot_join(manifest.where(~F.col("ok")).select("page_id", "pos", "url"), answered,
+                           ["url"], "inner", rows_per_split)
             .select("page_id", "pos", "url", F.col("chosen_status").alias("status")))
 
 

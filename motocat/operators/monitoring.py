@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from motocat.functions.columns import host_of
 from motocat.functions.sequence import hour_bucket, with_previous
+from motocat.plans.skew import ROWS_PER_SPLIT, split_hot_join
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
@@ -152,11 +153,16 @@ def successful_captures(captures: DataFrame) -> DataFrame:
     return captures.where(F.col("error").isNull()).select("url", "task", "captured_at").distinct()
 
 
-def request_fulfilment_time(latest: DataFrame, captures: DataFrame) -> DataFrame:
-    """First successful capture at or after each page task's latest request."""
+def request_fulfilment_time(latest: DataFrame, captures: DataFrame,
+                            rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """First successful capture at or after each page task's latest request.
+
+    Captures are the large side of the join: a URL captured again and again
+    is split over tasks, and its few requests are copied to each part.
+    """
     caps = successful_captures(captures).withColumnRenamed("captured_at", "c_at")
-    hits = (latest.select("page_id", "task", "url", "requested_at")
-            .join(caps, ["url", "task"])
+    hits = (split_hot_join(caps, latest.select("page_id", "task", "url", "requested_at"),
+                           ["url", "task"], "inner", rows_per_split)
             .where(F.col("c_at") >= F.col("requested_at"))
             .groupBy("page_id", "task").agg(F.min("c_at").alias("first_capture_at")))
     out = latest.select("page_id", "task", "requested_at").join(hits, ["page_id", "task"], "left")
