@@ -45,22 +45,35 @@ def build_session(master: str | None = None, app_name: str = "motocat",
     return builder.getOrCreate()
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for persisted tables and checkpoints.
 
-    This is the session's checkpoint folder.  When none is configured, a new
-    local folder is made and set, which only suits local mode.
+    This is the folder the cluster names in ``spark.checkpoint.dir``, used as
+    written so that a restarted driver finds the same job folders and stream
+    checkpoints.  When it is unset, the session's own checkpoint folder is
+    used, or, in local mode only, a new local folder is made for this
+    application.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
-        else:
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="motocat-"))
-        current = sc.getCheckpointDir()
-    return current.rstrip("/")
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        # Executors on other machines cannot see a local folder.
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    app = sc.applicationId
+    if app not in _LOCAL_WORK:
+        _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="motocat-")
+        sc.setCheckpointDir(_LOCAL_WORK[app])
+    return _LOCAL_WORK[app]
 
 
 def job_dir(spark: SparkSession, job: str, fresh: bool = False, scope: str | None = None) -> str:
