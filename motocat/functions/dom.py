@@ -24,17 +24,22 @@ CLOSES_P = frozenset(
     ("address article aside blockquote center details dialog dir div dl fieldset figcaption "
      "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section "
      "summary table ul dd dt").split())
-# Start tags that close an open element of the same kind (and what sits above it).
+# Elements that bound the search for an element to close implicitly.
+DEFAULT_SCOPE = frozenset("applet caption html table td th marquee object template".split())
+# Start tags that close an open element of the same kind (and what sits above
+# it), looking down the stack no further than the given boundaries.
 SELF_CLOSING_SIBLINGS = {
-    "li": frozenset({"li"}),
-    "dt": frozenset({"dt", "dd"}),
-    "dd": frozenset({"dt", "dd"}),
-    "option": frozenset({"option"}),
-    "tr": frozenset({"tr", "td", "th"}),
-    "td": frozenset({"td", "th"}),
-    "th": frozenset({"td", "th"}),
-    "a": frozenset({"a"}),
+    "li": (frozenset({"li"}), DEFAULT_SCOPE | {"ul", "ol"}),
+    "dt": (frozenset({"dt", "dd"}), DEFAULT_SCOPE | {"dl"}),
+    "dd": (frozenset({"dt", "dd"}), DEFAULT_SCOPE | {"dl"}),
+    "option": (frozenset({"option"}), DEFAULT_SCOPE | {"select", "optgroup", "datalist"}),
+    "tr": (frozenset({"tr", "td", "th"}), frozenset({"table", "tbody", "thead", "tfoot", "html"})),
+    "td": (frozenset({"td", "th"}), frozenset({"tr", "table", "html"})),
+    "th": (frozenset({"td", "th"}), frozenset({"tr", "table", "html"})),
+    "a": (frozenset({"a"}), DEFAULT_SCOPE),
 }
+# An open <p> is closed by the start tags above only within button scope.
+P_SCOPE = DEFAULT_SCOPE | {"button"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose contents are raw text, never markup or visible text.
 RAW_TEXT_TAGS = frozenset({"script", "style"})
@@ -108,20 +113,24 @@ class _Scanner(HTMLParser):
         while len(self.stack) > depth:
             self._close_top(end)
 
-    def _find_open(self, names) -> int:
+    def _find_open(self, names, boundaries=frozenset()) -> int:
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] in names:
+            tag = self.stack[i][0]
+            if tag in names:
                 return i
+            if tag in boundaries:
+                return -1
         return -1
 
     def handle_starttag(self, tag, attrs):
         start = self._offset()
         if tag == "p" or tag in CLOSES_P:
-            i = self._find_open(("p",))
+            i = self._find_open(("p",), P_SCOPE)
             if i >= 0:
                 self._close_through(i, start)
         if tag in SELF_CLOSING_SIBLINGS:
-            i = self._find_open(SELF_CLOSING_SIBLINGS[tag])
+            names, boundaries = SELF_CLOSING_SIBLINGS[tag]
+            i = self._find_open(names, boundaries)
             if i >= 0:
                 self._close_through(i, start)
         if tag in HEADINGS and self.stack and self.stack[-1][0] in HEADINGS:

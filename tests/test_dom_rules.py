@@ -159,3 +159,17 @@ def test_spec_text_is_never_null(spark, sf001):
     df = jobs.spec_text(spark, sf001)
     assert df.where(F.col("text").isNull()).count() == 0
     assert df.count() > 0
+
+
+def test_nested_list_items_stay_open():
+    html = '<ul><li><span>a</span><ul><li><span>b</span></li></ul><span>c</span></li></ul>'
+    spans = [outer for _, _, _, outer, _ in scan(html, [Selector("li")])]
+    assert spans == ['<li><span>a</span><ul><li><span>b</span></li></ul><span>c</span></li>',
+                     '<li><span>b</span></li>']
+
+
+def test_sibling_items_and_paragraphs_close_implicitly():
+    html = '<ul><li>a<li>b</ul><p>x<div id="specsAcordion">y</div>'
+    assert [o for _, _, _, o, _ in scan(html, [Selector("li")])] == ["<li>a", "<li>b"]
+    assert [o for _, _, _, o, _ in scan(html, [Selector("p")])] == ["<p>x"]
+    assert [o for _, _, _, o, _ in scan(html, [HONDA])] == ['<div id="specsAcordion">y</div>']
