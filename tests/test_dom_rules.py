@@ -110,7 +110,12 @@ def test_page_links_resolve_and_strip(spark):
         (9, "specs", 3, "mailto:a@b", "mailto:a@b")]
 
 
-# -- brute force over the sf0.01 tables ------------------------------------------------
+# -- brute force over the sf0.01 and odd-row tables ------------------------------------
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def root(request, sf001, odd):
+    return sf001 if request.param == "sf0.01" else odd
 
 
 def _site_rows(spark, root, task, site, content=("html",)):
@@ -120,43 +125,43 @@ def _site_rows(spark, root, task, site, content=("html",)):
 
 @pytest.mark.parametrize("job,site,sel", [
     (jobs.honda_specs, "honda", HONDA), (jobs.italika_specs, "italika", ITALIKA)])
-def test_first_block_jobs(spark, sf001, job, site, sel):
-    want = sorted(D.first_block(_site_rows(spark, sf001, "specs", site), sel))
-    got = spark_rows(job(spark, sf001), ["page_id", "fragment", "text"])
+def test_first_block_jobs(spark, root, job, site, sel):
+    want = sorted(D.first_block(_site_rows(spark, root, "specs", site), sel))
+    got = spark_rows(job(spark, root), ["page_id", "fragment", "text"])
     assert got == want and want
 
 
-def test_tvs_specs_job(spark, sf001):
-    want = sorted(D.all_blocks(_site_rows(spark, sf001, "specs", "tvs"), TVS))
-    assert spark_rows(jobs.tvs_specs(spark, sf001), ["page_id", "pos", "fragment", "text"]) == want and want
+def test_tvs_specs_job(spark, root):
+    want = sorted(D.all_blocks(_site_rows(spark, root, "specs", "tvs"), TVS))
+    assert spark_rows(jobs.tvs_specs(spark, root), ["page_id", "pos", "fragment", "text"]) == want and want
 
 
-def test_yamaha_specs_job(spark, sf001):
-    want = sorted(D.yamaha(_site_rows(spark, sf001, "specs", "yamaha")))
-    assert spark_rows(jobs.yamaha_specs(spark, sf001)) == want and want
+def test_yamaha_specs_job(spark, root):
+    want = sorted(D.yamaha(_site_rows(spark, root, "specs", "yamaha")))
+    assert spark_rows(jobs.yamaha_specs(spark, root)) == want and want
 
 
-def test_ryder_jobs(spark, sf001):
-    rows = _site_rows(spark, sf001, "images", "ryder")
-    assert spark_rows(jobs.ryder_variants(spark, sf001)) == sorted(D.ryder_variants(rows), key=repr)
-    got = spark_rows(jobs.ryder_images(spark, sf001), ["page_id", "pos", "image_url", "origin", "color"])
+def test_ryder_jobs(spark, root):
+    rows = _site_rows(spark, root, "images", "ryder")
+    assert spark_rows(jobs.ryder_variants(spark, root)) == sorted(D.ryder_variants(rows), key=repr)
+    got = spark_rows(jobs.ryder_images(spark, root), ["page_id", "pos", "image_url", "origin", "color"])
     assert got == sorted(D.ryder_images(rows), key=repr) and got
 
 
-def test_zmoto_job(spark, sf001):
-    rows = _site_rows(spark, sf001, "images", "zmoto")
-    got = spark_rows(jobs.zmoto_images(spark, sf001))
+def test_zmoto_job(spark, root):
+    rows = _site_rows(spark, root, "images", "zmoto")
+    got = spark_rows(jobs.zmoto_images(spark, root))
     assert got == sorted(D.zmoto_images(rows), key=repr) and got
 
 
-def test_page_links_job(spark, sf001):
-    pages = jobs._html_pages(spark, sf001).select("page_id", "task", "url", "html").collect()
+def test_page_links_job(spark, root):
+    pages = jobs._html_pages(spark, root).select("page_id", "task", "url", "html").collect()
     want = sorted(D.page_links([tuple(r) for r in pages]), key=repr)
-    assert spark_rows(jobs.page_links(spark, sf001)) == want and want
+    assert spark_rows(jobs.page_links(spark, root)) == want and want
 
 
-def test_spec_text_is_never_null(spark, sf001):
-    df = jobs.spec_text(spark, sf001)
+def test_spec_text_is_never_null(spark, root):
+    df = jobs.spec_text(spark, root)
     assert df.where(F.col("text").isNull()).count() == 0
     assert df.count() > 0
 

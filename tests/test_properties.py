@@ -65,3 +65,35 @@ def test_harvest_matches_python_re(spark, docs):
     got = {r.i: list(r.u) for r in df.select("i", H.harvest_images(df["html"]).alias("u")).collect()}
     for i, d in enumerate(docs):
         assert got[i] == python_harvest(d), d
+
+
+def test_harvest_has_no_repeats_and_dense_positions(spark, sf001):
+    from motocat.plans import jobs
+    rows = jobs.harvest_images(spark, sf001).collect()
+    by_page = {}
+    for r in rows:
+        by_page.setdefault((r.page_id, r.task), []).append((r.pos, r.image_url))
+    for items in by_page.values():
+        items.sort()
+        assert [p for p, _ in items] == list(range(1, len(items) + 1))
+        assert len({u for _, u in items}) == len(items)
+
+
+def test_one_status_per_requested_page_task(spark, sf001):
+    from motocat.plans import jobs
+    status = jobs.page_status(spark, sf001)
+    keys = status.groupBy("page_id", "task").count()
+    assert keys.where("count > 1").count() == 0
+    assert keys.count() == jobs.load_pages(spark, sf001).count()
+
+
+def test_repartitioning_changes_nothing(spark, sf001):
+    from motocat.operators import catalog as CT
+    from motocat.plans import jobs
+    from motocat.sources.tables import read_table
+    from tests.helpers import spark_rows
+    staged = jobs.stage_pages(spark, sf001, "images", ["images", "html"]).where("status = 'ok'")
+    responses = read_table(spark, sf001, "asset_responses")
+    one = CT.site_images(staged.repartition(1), staged.repartition(1), responses.repartition(1))
+    many = CT.site_images(staged.repartition(13, "url"), staged.repartition(7), responses.repartition(11))
+    assert spark_rows(one) == spark_rows(many)
