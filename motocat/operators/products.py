@@ -169,6 +169,25 @@ def product_status(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "task", status.alias("status"))
 
 
+CHECKED_COLUMNS = ["page_id", *RECORD_COLUMNS, "price_suspect", "expected_net", "net_consistent"]
+
+
+def checked_pages(pages: DataFrame) -> DataFrame:
+    """Every product page task with its final status and, when ``ok``, its
+    checked record; the payload is parsed once for both."""
+    parsed = pages.withColumn("rec", parse_payload(F.col("payload")))
+    status = (F.when(F.col("status") != "ok", F.col("status"))
+              .when(F.col("payload").isNull(), F.lit("no_payload"))
+              .when(~F.col("rec.accepted"), F.lit("bad_payload"))
+              .otherwise(F.lit("ok")))
+    expected, consistent = net_check_columns(F.col("rec.base_price"), F.col("rec.net_price"),
+                                             F.col("rec.discount_amount"))
+    return parsed.select("page_id", "task", status.alias("status"),
+                         *[F.col(f"rec.{c}").alias(c) for c in RECORD_COLUMNS],
+                         F.coalesce(F.col("rec.suspect"), F.lit(False)).alias("price_suspect"),
+                         expected.alias("expected_net"), consistent.alias("net_consistent"))
+
+
 @F.pandas_udf(T.StringType())
 def model_key(models: pd.Series) -> pd.Series:
     """NFKC-normalised, trimmed, space-collapsed, lower-cased model name."""

@@ -240,11 +240,13 @@ def net_price_check(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_products(spark: SparkSession, root: str) -> DataFrame:
     """The products table: checked records; pages without one get status rows."""
-    pages = _product_pages(spark, root)
     base = job_dir(spark, "products", scope=root)
-    write_table(PR.product_status(pages).where(F.col("status") != "ok"), f"{base}/status")
-    recs = PR.checked_records(pages.where(F.col("status") == "ok")).select(
-        "page_id", *PR.RECORD_COLUMNS, "price_suspect", "expected_net", "net_consistent")
+    # Pages are loaded and payloads parsed once; statuses and records are
+    # both cut from that staged table.
+    checked = write_and_read(spark, PR.checked_pages(_product_pages(spark, root)),
+                             job_dir(spark, "staged_product_pages", fresh=True), sort_by=["page_id"])
+    write_table(checked.where(F.col("status") != "ok").select("page_id", "task", "status"), f"{base}/status")
+    recs = checked.where(F.col("status") == "ok").select(*PR.CHECKED_COLUMNS)
     return write_and_read(spark, recs, f"{base}/products", sort_by=["page_id"])
 
 

@@ -104,3 +104,11 @@ def test_golden_payloads(spark):
             assert r.price_suspect == want_suspect, (i, _text)
         else:
             assert i not in recs
+
+
+def test_extract_products_joins_records_and_checks(spark, sf001):
+    got = spark_rows(jobs.extract_products(spark, sf001))
+    want = spark_rows(jobs.product_records(spark, sf001)
+                      .join(jobs.net_price_check(spark, sf001).drop("net_price"), "page_id")
+                      .select("page_id", *FIELDS, "price_suspect", "expected_net", "net_consistent"))
+    assert got == want and want
