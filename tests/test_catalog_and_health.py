@@ -12,7 +12,7 @@ from motocat.functions.dom import Selector, scan
 from motocat.operators import monitoring_sql as MS
 from motocat.operators import routing_sql as RS
 from motocat.plans import jobs
-from tests import payload_reference as REF
+from tests import plain_payload as REF
 from tests.helpers import spark_rows
 
 TASKS = ("images", "specs", "product")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from motocat.functions.dom import Selector, scan
 from motocat.operators import elements as E
 from motocat.plans import jobs
-from tests import dom_reference as D
+from tests import plain_dom as D
 from tests.helpers import spark_rows
 
+# Markup written inline in these tests is made up for them.
 HONDA = Selector("div", "id", "eq", "specsAcordion")
 ITALIKA = Selector("div", "class", "token", "vtex-flex-layout-0-x-flexColChild--bikes-specs")
 TVS = Selector("div", "class", "token", "premium-specification-container")

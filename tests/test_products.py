@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from motocat.operators import products as PR
 from motocat.plans import jobs
-from tests import payload_reference as REF
+from tests import plain_payload as REF
 from tests.helpers import spark_rows
 
 FIELDS = ["base_price", "net_price", "discount_amount", "model", "colors"]

@@ -11,7 +11,7 @@ import pytest
 from motocat.operators import monitoring_sql as MS
 from motocat.operators import routing_sql as RS
 from motocat.streaming import jobs as SJ
-from tests import payload_reference as REF
+from tests import plain_payload as REF
 from tests.helpers import assert_same, spark_rows
 
 
