@@ -26,3 +26,16 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str,
     cols = df.columns
     write_table(df, path, partition_by, sort_by)
     return spark.read.parquet(path).select(*cols)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run.
+
+    Only for staging folders made by the caller; never for a path that came
+    from an argument, a setting or the data.  Uses the Hadoop file system of
+    the path, so it works on any shared storage Spark writes to.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)

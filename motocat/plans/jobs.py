@@ -26,7 +26,7 @@ from motocat.operators import monitoring as M
 from motocat.operators import pages as P
 from motocat.operators import products as PR
 from motocat.operators import routing as R
-from motocat.plans.io import write_and_read, write_table
+from motocat.plans.io import remove_own_folder, write_and_read, write_table
 from motocat.session import job_dir, local_path
 from motocat.sources.tables import read_table
 
@@ -243,11 +243,14 @@ def extract_products(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "products", scope=root)
     # Pages are loaded and payloads parsed once; statuses and records are
     # both cut from that staged table.
-    checked = write_and_read(spark, PR.checked_pages(_product_pages(spark, root)),
-                             job_dir(spark, "staged_product_pages", fresh=True), sort_by=["page_id"])
+    staged = job_dir(spark, "staged_product_pages", fresh=True)
+    checked = write_and_read(spark, PR.checked_pages(_product_pages(spark, root)), staged,
+                             sort_by=["page_id"])
     write_table(checked.where(F.col("status") != "ok").select("page_id", "task", "status"), f"{base}/status")
     recs = checked.where(F.col("status") == "ok").select(*PR.CHECKED_COLUMNS)
-    return write_and_read(spark, recs, f"{base}/products", sort_by=["page_id"])
+    products = write_and_read(spark, recs, f"{base}/products", sort_by=["page_id"])
+    remove_own_folder(spark, staged)
+    return products
 
 
 def _price_history(spark, root):
@@ -505,14 +508,19 @@ def _routed_pages(spark, root, task, content):
     return R.classify_site(_task_pages(spark, root, task, content))
 
 
-def stage_pages(spark: SparkSession, root: str, task: str, content: list[str]) -> DataFrame:
+def stage_pages(spark: SparkSession, root: str, task: str, content: list[str],
+                made: list[str] | None = None) -> DataFrame:
     """Load, route and write the pages of one task once, partitioned by site.
 
     Every site rule then reads only its own partition of this table instead
-    of loading the captures again, and the table cuts the lineage.
+    of loading the captures again, and the table cuts the lineage.  The
+    folder is new for each call; it is appended to ``made`` so a sink can
+    remove it once its own outputs are written.
     """
     pages = _routed_pages(spark, root, task, content)
     path = job_dir(spark, f"staged_{task}_pages", fresh=True)
+    if made is not None:
+        made.append(path)
     return write_and_read(spark, pages, path, partition_by=["site"], sort_by=["page_id"])
 
 
@@ -568,22 +576,27 @@ def build_catalog(spark: SparkSession, root: str, out_dir: str | None = None) ->
     site.
     """
     base = out_dir or job_dir(spark, "catalog", scope=root)
-    image_pages = stage_pages(spark, root, "images", ["images", "html"])
-    spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
+    made: list[str] = []
+    image_pages = stage_pages(spark, root, "images", ["images", "html"], made)
+    spec_pages = stage_pages(spark, root, "specs", ["html", "links"], made)
     write_table(_extract_images(spark, root, image_pages), f"{base}/page_images", sort_by=["page_id", "pos"])
     write_table(_extract_specs(spec_pages), f"{base}/page_specs", sort_by=["page_id", "pos"])
     write_table(extract_products(spark, root), f"{base}/products", sort_by=["page_id"])
     status = (_status(spark, root, image_pages, spec_pages)
               .join(classify_site(spark, root).select("page_id", "task", "site"), ["page_id", "task"], "left"))
-    return write_and_read(spark, status, f"{base}/page_status", sort_by=["page_id", "task"])
+    write_table(status, f"{base}/page_status", sort_by=["page_id", "task"])
+    for path in made:
+        remove_own_folder(spark, path)
+    return spark.read.parquet(f"{base}/page_status").select(*status.columns)
 
 
 def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the finished catalog as site-partitioned tables; returns
     (table, site, n_rows) read back from what was written."""
     base = out_dir or job_dir(spark, "catalog_export", scope=root)
-    image_pages = stage_pages(spark, root, "images", ["images", "html"])
-    spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
+    made: list[str] = []
+    image_pages = stage_pages(spark, root, "images", ["images", "html"], made)
+    spec_pages = stage_pages(spark, root, "specs", ["html", "links"], made)
     sites = classify_site(spark, root).select("page_id", "task", "site")
     product_sites = sites.where(F.col("task") == "product").select("page_id", "site")
     image_sites = image_pages.select("page_id", "site")
@@ -596,11 +609,14 @@ def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -
         "asset_manifest": A.asset_manifest(downloads, fetched).join(image_sites, "page_id", "left"),
         "page_status": _status(spark, root, image_pages, spec_pages).join(sites, ["page_id", "task"], "left"),
     }
-    counts = None
     for name, df in tables.items():
-        written = write_and_read(spark, df, f"{base}/{name}", partition_by=["site"])
-        part = written.groupBy("site").agg(F.count(F.lit(1)).alias("n_rows")) \
-            .select(F.lit(name).alias("table"), "site", "n_rows")
+        write_table(df, f"{base}/{name}", partition_by=["site"])
+    for path in made:
+        remove_own_folder(spark, path)
+    counts = None
+    for name in tables:
+        part = (spark.read.parquet(f"{base}/{name}").groupBy("site").agg(F.count(F.lit(1)).alias("n_rows"))
+                .select(F.lit(name).alias("table"), "site", "n_rows"))
         counts = part if counts is None else counts.unionByName(part)
     return counts
 

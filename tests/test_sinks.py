@@ -109,3 +109,13 @@ def test_catalog_coverage_agrees_with_its_parts(spark, sf001):
         assert r.complete == (r.images_status == r.specs_status == r.product_status == "ok"
                               and r.n_images > 0 and r.n_specs > 0 and r.has_product)
     assert any(r.complete for r in cov.values())
+
+
+def test_catalog_sinks_remove_their_staging_folders(spark, sf001):
+    from motocat.session import local_path, work_dir
+    root = os.path.join(local_path(work_dir(spark)), "motocat")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    jobs.build_catalog(spark, sf001, _tmp())
+    jobs.catalog_export(spark, sf001, _tmp())
+    after = set(os.listdir(root))
+    assert not [n for n in after - before if n.startswith("staged_")]
