@@ -382,7 +382,10 @@ def fetch_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _manifest(spark, root):
-    pages = _task_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
+    # The download list is the large side of a hot-key split join, which
+    # reads it twice (to count keys, then to join), so it comes from a
+    # written table rather than from loading the captures twice.
+    pages = stage_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
     fetched = fetch_assets(spark, root)
     return A.asset_manifest(A.download_list(pages), fetched), fetched
 
