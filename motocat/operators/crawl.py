@@ -19,10 +19,11 @@ def start_hosts(starts: DataFrame) -> DataFrame:
 
 def site_urls(starts: DataFrame, requests: DataFrame, captures: DataFrame) -> DataFrame:
     """Every request URL, capture URL and captured link whose host is a start host."""
-    candidates = (requests.select("url")
-                  .unionByName(captures.select("url"))
-                  .unionByName(captures.where(F.col("links").isNotNull())
-                               .select(F.explode("links").alias("url"))))
+    # One pass over captures: each row gives its own URL and its links.
+    captured = captures.select(F.explode(F.concat(F.array("url"),
+                                                  F.coalesce("links", F.array().cast("array<string>"))))
+                               .alias("url"))
+    candidates = requests.select("url").unionByName(captured)
     hosts = bounded_broadcast(start_hosts(starts), MAX_START_ROWS)
     keyed = candidates.select(host_of(F.col("url")).alias("host"), "url").where(F.col("host").isNotNull())
     return keyed.join(hosts, "host", "left_semi").distinct()

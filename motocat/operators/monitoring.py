@@ -102,14 +102,15 @@ def image_host_heavy_hitters(captures: DataFrame) -> DataFrame:
 
 
 def distinct_images_per_site(pages_with_site: DataFrame) -> DataFrame:
-    """Exact pages and approximate distinct image URLs per site."""
-    lists = pages_with_site.where(F.col("images").isNotNull())
-    n_pages = lists.groupBy("site").agg(F.count(F.lit(1)).alias("n_pages"))
-    distinct = (lists.select("site", F.explode("images").alias("u"))
-                .groupBy("site").agg(F.approx_count_distinct("u", DISTINCT_RSD).alias("approx_distinct_images")))
-    return (n_pages.join(distinct, n_pages["site"].eqNullSafe(distinct["site"]), "left")
-            .select(n_pages["site"], "n_pages",
-                    F.coalesce("approx_distinct_images", F.lit(0)).cast("long").alias("approx_distinct_images")))
+    """Exact pages and approximate distinct image URLs per site, in one
+    aggregate: each page contributes its elements, or one null row when its
+    list is empty, and the row at position 0 (or that null row) counts it."""
+    rows = (pages_with_site.where(F.col("images").isNotNull())
+            .select("site", F.posexplode_outer("images").alias("p", "u")))
+    first = F.col("p").isNull() | (F.col("p") == 0)
+    return rows.groupBy("site").agg(
+        F.count(F.when(first, 1)).alias("n_pages"),
+        F.approx_count_distinct("u", DISTINCT_RSD).cast("long").alias("approx_distinct_images"))
 
 
 def image_url_reuse(pages: DataFrame) -> DataFrame:

@@ -103,12 +103,12 @@ def capture_work_list(classified: DataFrame, profiles: DataFrame) -> DataFrame:
     routed = (classified.where(F.col("task").isin(*ROUTED_TASKS) & F.col("site").isNotNull())
               .join(per_site, (F.col("site") == F.col("p_site")) & (F.col("task") == F.col("p_task")))
               .select("page_id", "task", "url", "site", "formats", "wait_ms", "actions"))
-    # A global aggregate is exactly one row, so its broadcast is bounded.
+    # Grouped by task, the product profile is one row (the smallest site's),
+    # joined on the task column itself so the join stays a hash join.
     product_profile = F.broadcast(
-        profiles.where(F.col("task") == "product")
+        profiles.where(F.col("task") == "product").groupBy("task")
         .agg(F.min(F.struct("site", "formats", "wait_ms", "actions")).alias("p"))
-        .where(F.col("p").isNotNull())
-        .select(F.lit("product").alias("p_task"), "p.formats", "p.wait_ms", "p.actions"))
+        .select(F.col("task").alias("p_task"), "p.formats", "p.wait_ms", "p.actions"))
     product = (classified.where(F.col("task") == "product")
                .join(product_profile, F.col("task") == F.col("p_task"))
                .select("page_id", "task", "url", "site", "formats", "wait_ms", "actions"))

@@ -330,12 +330,21 @@ def yamaha_specs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spec_text(spark: SparkSession, root: str) -> DataFrame:
-    """Plain text of every HTML specification fragment."""
-    honda = honda_specs(spark, root).select("page_id", F.lit("honda").alias("site"),
-                                            F.lit(1).alias("pos"), "text")
-    italika = italika_specs(spark, root).select("page_id", F.lit("italika").alias("site"),
+    """Plain text of every HTML specification fragment.
+
+    Specification pages are staged once; each site's rule reads its own
+    partition.
+    """
+    staged = stage_pages(spark, root, "specs", ["html"]).where(
+        (F.col("status") == "ok") & F.col("html").isNotNull())
+
+    def of(site):
+        return staged.where(F.col("site") == site)
+    honda = E.honda_specs(of("honda")).select("page_id", F.lit("honda").alias("site"),
                                                 F.lit(1).alias("pos"), "text")
-    tvs = tvs_specs(spark, root).select("page_id", F.lit("tvs").alias("site"), "pos", "text")
+    italika = E.italika_specs(of("italika")).select("page_id", F.lit("italika").alias("site"),
+                                                    F.lit(1).alias("pos"), "text")
+    tvs = E.tvs_specs(of("tvs")).select("page_id", F.lit("tvs").alias("site"), "pos", "text")
     return honda.unionByName(italika).unionByName(tvs)
 
 
