@@ -3,15 +3,17 @@
 Captures arrive as Parquet files in a folder; the stream reads them with the
 declared schema.  Keyed results (current capture per URL and task, product
 record per page, hourly counts) are kept as a merge log: every micro-batch
-writes its own partial rows under ``batch_id=<id>``, replacing that folder if
-the batch is replayed after a failure, and a keyed aggregate over the log
-gives the table.  The merge is an aggregate that combines map-side, so reading
-the table never funnels one key's history into one task.
+writes its own partial rows under ``log/batch_id=<id>``, replacing that
+folder if the batch is replayed after a failure.  The table is a keyed fold
+of the log, written as a snapshot; the next fold starts from the newest
+snapshot and reads only the batches after it.  Folds are aggregates that
+combine map-side, so one key's history never lands whole in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from motocat.sources.tables import PAGE_CAPTURES
@@ -57,3 +59,30 @@ def read_log(spark: SparkSession, log_dir: str, schema, recursive: bool = False)
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def fold_log(spark: SparkSession, base: str, schema, fold) -> DataFrame:
+    """The keyed table of the merge log under ``base``.
+
+    ``fold`` reduces partial rows of ``schema`` to one row per key with the
+    same columns, so a folded table can be folded again with newer partial
+    rows.  The table is written as ``snapshots/upto=<batch>``; a later call
+    folds that snapshot with only the log batches after it, so reading the
+    table costs the new batches and the table itself, not the whole history.
+    """
+    cols = [f.name for f in schema.fields]
+    log = read_log(spark, f"{base}/log", schema)
+    if "batch_id" not in log.columns:
+        return fold(log).select(*cols)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    snaps = read_log(spark, f"{base}/snapshots", schema)
+    upto = snaps.agg(F.max("upto")).first()[0] if "upto" in snaps.columns else None
+    if upto is not None and (newest is None or upto >= newest):
+        return snaps.where(F.col("upto") == upto).select(*cols)
+    parts = log.where(F.col("batch_id") > upto) if upto is not None else log
+    parts = parts.select(*cols)
+    if upto is not None:
+        parts = parts.unionByName(snaps.where(F.col("upto") == upto).select(*cols))
+    path = f"{base}/snapshots/upto={newest}"
+    fold(parts).select(*cols).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)

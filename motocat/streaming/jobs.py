@@ -19,7 +19,8 @@ from motocat.operators import products as PR
 from motocat.plans.io import write_and_read, write_table
 from motocat.session import job_dir
 from motocat.sources.tables import PAGE_CAPTURES, read_table
-from motocat.streaming.captures import batch_writer, capture_stream, read_log, run_until_caught_up
+from motocat.streaming.captures import (batch_writer, capture_stream, fold_log, read_log,
+                                       run_until_caught_up)
 
 # Capture files: the table file, and any later files appended beside it.
 CAPTURE_FILES = "page_captures*.parquet"
@@ -90,11 +91,7 @@ def stream_current_captures(spark: SparkSession, root: str, out_dir: str | None
         .select("url", "task", "captured_at", "capture_id")
     query = _start(ok.writeStream.foreachBatch(batch_writer(log, _newest_per_key)), f"{base}/checkpoint")
     run_until_caught_up(query)
-    return current_captures_table(spark, log)
-
-
-def current_captures_table(spark: SparkSession, log: str) -> DataFrame:
-    return _newest_per_key(read_log(spark, log, CURRENT_SCHEMA)).select(
+    return fold_log(spark, base, CURRENT_SCHEMA, _newest_per_key).select(
         "url", "task", "capture_id", "captured_at")
 
 
@@ -122,7 +119,10 @@ def stream_capture_health_hourly(spark: SparkSession, root: str, out_dir: str |
     query = _start(fresh.writeStream.foreachBatch(batch_writer(log, M.capture_health_hourly)),
                    f"{base}/checkpoint")
     run_until_caught_up(query)
-    parts = read_log(spark, log, HEALTH_SCHEMA)
+    return fold_log(spark, base, HEALTH_SCHEMA, _sum_counts)
+
+
+def _sum_counts(parts: DataFrame) -> DataFrame:
     return parts.groupBy("host", "hour").agg(*[F.sum(c).cast("long").alias(c)
                                                for c in ("n_captures", "n_failed", "n_late")])
 
@@ -161,8 +161,9 @@ def newest_per_page(records: DataFrame, requested: DataFrame) -> DataFrame:
     return requested.join(per_url, "url").select("page_id", "r")
 
 
-def catalog_table(log: DataFrame) -> DataFrame:
-    return (log.groupBy("page_id").agg(F.max("r").alias("r"))
+def catalog_table(records: DataFrame) -> DataFrame:
+    """Catalog columns from (page_id, r) rows, newest record per page."""
+    return (records.groupBy("page_id").agg(F.max("r").alias("r"))
             .select("page_id", *[F.col(f"r.{c}").alias(c) for c in CATALOG_COLUMNS[1:]]))
 
 
@@ -187,7 +188,11 @@ def stream_product_catalog(spark: SparkSession, root: str, out_dir: str | None =
     stream = _stream(spark, root, files_per_trigger)
     query = _start(stream.writeStream.foreachBatch(write), f"{base}/checkpoint")
     run_until_caught_up(query)
-    return catalog_table(read_log(spark, log, CATALOG_LOG_SCHEMA))
+    return catalog_table(fold_log(spark, base, CATALOG_LOG_SCHEMA, _newest_record))
+
+
+def _newest_record(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("page_id").agg(F.max("r").alias("r"))
 
 
 # -- batch merges ----------------------------------------------------------------------------

@@ -92,3 +92,22 @@ def test_product_catalog_stream_and_batches_agree(spark, split_root, sf001, duck
     assert spark_rows(SJ.incremental_catalog_upsert(spark, sf001, monthly, batch_days=30), cols) == want
     assert spark_rows(SJ.incremental_catalog_upsert(spark, sf001, monthly, batch_days=30), cols) == want
     assert spark_rows(SJ.incremental_catalog_upsert(spark, sf001, _out(), batch_days=45), cols) == want
+
+
+def test_new_files_after_a_snapshot_are_folded_in(spark, sf001, duck_sf001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copy(os.path.join(sf001, "page_requests.parquet"), root)
+    table = pq.read_table(os.path.join(sf001, "page_captures.parquet")).sort_by("received_at")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(root, "page_captures.parquet"))
+    out_current, out_catalog, out_health = _out(), _out(), _out()
+    SJ.stream_current_captures(spark, root, out_current).count()
+    SJ.stream_product_catalog(spark, root, out_catalog).count()
+    SJ.stream_capture_health_hourly(spark, root, out_health).count()
+    pq.write_table(table.slice(half, table.num_rows - half), os.path.join(root, "page_captures-2.parquet"))
+    sql = f"SELECT url, task, capture_id, captured_at FROM ({RS.CURRENT_CAPTURES_SQL})"
+    assert_same(SJ.stream_current_captures(spark, root, out_current), duck_sf001, sql)
+    assert_same(SJ.stream_capture_health_hourly(spark, root, out_health), duck_sf001, MS.CAPTURE_HEALTH_HOURLY_SQL)
+    got = spark_rows(SJ.stream_product_catalog(spark, root, out_catalog), SJ.CATALOG_COLUMNS)
+    assert got == _expected_catalog(duck_sf001)
+    assert len(os.listdir(os.path.join(out_current, "snapshots"))) == 2
