@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motocat.functions.columns import host_of
 from motocat.operators import monitoring as M
 from motocat.operators import pages as P
 from motocat.operators import products as PR
-from motocat.plans.io import write_and_read, write_table
+from motocat.plans.io import remove_own_folder, write_table
 from motocat.session import job_dir
 from motocat.sources.tables import PAGE_CAPTURES, read_table
 from motocat.streaming.captures import (batch_writer, capture_stream, fold_log, read_log,
@@ -138,13 +137,13 @@ def _requested_products(spark, root) -> DataFrame:
     return P.latest_requests(req).select("page_id", "url")
 
 
-def accepted_records(captures: DataFrame) -> DataFrame:
-    """(url, r) of successful product captures whose payload is accepted;
-    ``r`` orders by (captured_at, capture_id) and carries the record."""
+def accepted_records(captures: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """(url, carry..., r) of successful product captures whose payload is
+    accepted; ``r`` orders by (captured_at, capture_id) and carries the record."""
     recs = PR.with_record(captures.where((F.col("task") == "product") & F.col("error").isNull()
                                          & F.col("payload").isNotNull()))
     return recs.where(F.col("rec.accepted")).select(
-        "url", F.struct("captured_at", "capture_id",
+        "url", *(carry or []), F.struct("captured_at", "capture_id",
                         *[F.col(f"rec.{c}").alias(c) for c in PR.RECORD_COLUMNS]).alias("r"))
 
 
@@ -216,22 +215,29 @@ def incremental_catalog_upsert(spark: SparkSession, root: str, out_dir: str | No
     requested = _requested_products(spark, root)
     span = batch_days * DAY_MICROS
     batch_of = F.floor(F.unix_micros("received_at") / F.lit(span)).cast("long")
-    # Batch numbers are a handful of integers: the work plan, not data.
-    batches = sorted(r[0] for r in captures.select(batch_of.alias("b")).distinct().collect())
     ledger_path = f"{base}/ledger"
     ledger_schema = T.StructType([T.StructField("batch", T.LongType()),
                                   T.StructField("version", T.StringType())])
     done = {r["batch"]: r["version"]
             for r in read_log(spark, ledger_path, ledger_schema, recursive=True).collect()}
+    # Batch numbers with captures are a handful of integers: the work plan.
+    batches = sorted(r[0] for r in captures.select(batch_of.alias("b")).distinct().collect())
+    pending = [b for b in batches if b not in done]
+    staged_path = job_dir(spark, "staged_upsert_batches", fresh=True)
+    if pending:
+        # One pass over the captures reduces every pending batch to its newest
+        # accepted record per URL; the merges below read only this table.
+        fresh_rows = captures.withColumn("batch", batch_of).where(F.col("batch").isin(*pending))
+        per_batch = (accepted_records(fresh_rows, carry=["batch"])
+                     .groupBy("batch", "url").agg(F.max("r").alias("r")))
+        write_table(per_batch, staged_path, partition_by=["batch"])
+        staged = spark.read.parquet(staged_path)
     current = None
     for b in batches:
         if b in done:
             current = done[b]
             continue
-        lo, hi = b * span, (b + 1) * span
-        window = captures.where((F.unix_micros("received_at") >= F.lit(lo))
-                                & (F.unix_micros("received_at") < F.lit(hi)))
-        fresh = newest_per_page(accepted_records(window), requested)
+        fresh = newest_per_page(staged.where(F.col("batch") == b).select("url", "r"), requested)
         if current is not None:
             fresh = fresh.unionByName(spark.read.schema(CATALOG_LOG_SCHEMA).parquet(current))
         merged = fresh.groupBy("page_id").agg(F.max("r").alias("r"))
@@ -240,6 +246,8 @@ def incremental_catalog_upsert(spark: SparkSession, root: str, out_dir: str | No
         spark.createDataFrame([(b, version)], ledger_schema) \
             .write.mode("overwrite").parquet(f"{ledger_path}/batch_{b}")
         current = version
+    if pending:
+        remove_own_folder(spark, staged_path)
     if current is None:
         return catalog_table(spark.createDataFrame([], CATALOG_LOG_SCHEMA))
     return catalog_table(spark.read.schema(CATALOG_LOG_SCHEMA).parquet(current))
