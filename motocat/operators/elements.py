@@ -1,14 +1,16 @@
 """DOM rules: elements of captured HTML as rows, and the rules built on them.
 
-``page_elements`` is the only step that runs Python per page: one
-``mapInArrow`` pass scans each page's HTML and emits the selected elements
-with their document-order ``pos``, attributes, source slice and text nodes.
-Everything after it (selection, first-per-page, pairing by position, joins)
-is ordinary DataFrame work on rows that no longer carry the HTML.
+``element_lists`` is the only step that runs Python per page: one
+``mapInArrow`` pass scans each page's HTML and returns, on the page's own
+row, the selected elements with their document-order ``pos``, attributes,
+source slice and text nodes.  Everything after it (selection, first match,
+all matches, pairing by position, URL templates) is array expressions on
+that row, so the rules add no shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -37,9 +39,8 @@ TVS_SPEC_CLASS = "premium-specification-container"
 YAMAHA_SHEET = "/sheet/"
 # Ryder colour names are the first parenthesised text of a span.
 COLOR_PATTERN = r"\(([^)]+)\)"
-# Image URL templates: Ryder variant images, and the one fixed Zmoto image.
-RYDER_TEMPLATE = ("https://www.rydermx.com/web/image/product.product/", "/image_1024/",
-                  "%20%28", "%29?unique=b3a6ac0")
+# Image URLs: the Ryder variant image template, and the one fixed Zmoto image.
+RYDER_TEMPLATE = "https://www.rydermx.com/web/image/product.product/{value}/image_1024/{model}%20%28{color}%29?unique=b3a6ac0"
 ZMOTO_IMAGE = "https://www.zmoto.com.mx/web/image/product.product/104795/image_1024/"
 RYDER_GALLERY = "/image_1024/"
 
@@ -111,6 +112,17 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
     return pa.schema([pa.field(f.name, conv(f.dataType)) for f in schema.fields])
 
 
+def fill_template(template: str, values: dict[str, Column]) -> Column:
+    """``template`` with each ``{name}`` replaced by its column, as is.
+
+    The template is cut at its placeholders once, when the plan is built,
+    so a value that itself contains braces is never read as a placeholder.
+    """
+    parts = re.split(r"\{(\w+)\}", template)
+    pieces = [F.lit(p) if i % 2 == 0 else values[p] for i, p in enumerate(parts)]
+    return F.concat(*[p for i, p in enumerate(pieces) if i % 2 == 1 or parts[i]])
+
+
 def _text(e: Column, sep: str) -> Column:
     return F.array_join(e["texts"], sep)
 
@@ -217,11 +229,10 @@ def ryder_images(pages: DataFrame) -> DataFrame:
     parts meet without a join.
     """
     with_images = ryder_lists(pages, carry=["images"])
-    head, mid, open_paren, tail = RYDER_TEMPLATE
     generated = F.transform(
         F.filter("pairs", lambda p: p["value"].isNotNull()),
-        lambda p: F.struct(F.concat(F.lit(head), p["value"], F.lit(mid), F.col("model"), F.lit(open_paren),
-                                    p["color"], F.lit(tail)).alias("image_url"),
+        lambda p: F.struct(fill_template(RYDER_TEMPLATE, {"value": p["value"], "model": F.col("model"),
+                                                          "color": p["color"]}).alias("image_url"),
                            F.lit("generated").alias("origin"), p["color"].alias("color")))
     observed = F.transform(F.filter(F.coalesce("images", F.array().cast("array<string>")),
                                     lambda u: u.contains(RYDER_GALLERY)),
