@@ -384,10 +384,15 @@ def spec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 # -- assets ---------------------------------------------------------------------------
 
-def fetch_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Each URL's stored host response, classified; persisted so retries reuse it."""
+def fetch_assets(spark: SparkSession, root: str, fresh: bool = False) -> DataFrame:
+    """Each URL's stored host response, classified; persisted so retries reuse it.
+
+    ``fresh`` writes to a folder of this call alone, for jobs that read the
+    table while other jobs may rewrite the shared one.
+    """
     fetched = A.fetch_assets(_t(spark, root, "asset_responses"))
-    return write_and_read(spark, fetched, job_dir(spark, "fetch_assets", scope=root), sort_by=["url"])
+    path = job_dir(spark, "fetch_assets", fresh=True) if fresh else job_dir(spark, "fetch_assets", scope=root)
+    return write_and_read(spark, fetched, path, sort_by=["url"])
 
 
 def _manifest(spark, root):
@@ -395,7 +400,7 @@ def _manifest(spark, root):
     # reads it twice (to count keys, then to join), so it comes from a
     # written table rather than from loading the captures twice.
     pages = stage_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
-    fetched = fetch_assets(spark, root)
+    fetched = fetch_assets(spark, root, fresh=True)
     return A.asset_manifest(A.download_list(pages), fetched), fetched
 
 
@@ -612,7 +617,7 @@ def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -
     sites = classify_site(spark, root).select("page_id", "task", "site")
     product_sites = sites.where(F.col("task") == "product").select("page_id", "site")
     image_sites = image_pages.select("page_id", "site")
-    fetched = fetch_assets(spark, root)
+    fetched = fetch_assets(spark, root, fresh=True)
     downloads = A.download_list(image_pages.where(F.col("status") == "ok"))
     tables = {
         "products": extract_products(spark, root).join(product_sites, "page_id", "left"),

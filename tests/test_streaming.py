@@ -11,6 +11,7 @@ import pytest
 from motocat.operators import monitoring_sql as MS
 from motocat.operators import routing_sql as RS
 from motocat.streaming import jobs as SJ
+from motocat.streaming import jobs_sql as SS
 from tests import plain_payload as REF
 from tests.helpers import assert_same, spark_rows
 
@@ -38,15 +39,15 @@ def _out():
 def test_ingest_lands_each_capture_once_across_batches_and_restarts(spark, split_root, duck_sf001):
     out = _out()
     first = SJ.stream_capture_ingest(spark, split_root, out, files_per_trigger=1)
-    assert_same(first, duck_sf001, RS.DEDUPE_CAPTURES_SQL)
+    assert_same(first, duck_sf001, SS.STREAM_CAPTURE_INGEST_SQL)
     again = SJ.stream_capture_ingest(spark, split_root, out, files_per_trigger=1)
-    assert_same(again, duck_sf001, RS.DEDUPE_CAPTURES_SQL)
+    assert_same(again, duck_sf001, SS.STREAM_CAPTURE_INGEST_SQL)
 
 
 def test_current_captures(spark, split_root, duck_sf001):
     out = _out()
     got = SJ.stream_current_captures(spark, split_root, out, files_per_trigger=1)
-    sql = f"SELECT url, task, capture_id, captured_at FROM ({RS.CURRENT_CAPTURES_SQL})"
+    sql = SS.STREAM_CURRENT_CAPTURES_SQL
     assert_same(got, duck_sf001, sql)
     assert_same(SJ.stream_current_captures(spark, split_root, out, files_per_trigger=2), duck_sf001, sql)
 
@@ -54,9 +55,9 @@ def test_current_captures(spark, split_root, duck_sf001):
 def test_health_hourly(spark, split_root, duck_sf001):
     out = _out()
     got = SJ.stream_capture_health_hourly(spark, split_root, out, files_per_trigger=1)
-    assert_same(got, duck_sf001, MS.CAPTURE_HEALTH_HOURLY_SQL)
+    assert_same(got, duck_sf001, SS.STREAM_CAPTURE_HEALTH_HOURLY_SQL)
     assert_same(SJ.stream_capture_health_hourly(spark, split_root, out), duck_sf001,
-                MS.CAPTURE_HEALTH_HOURLY_SQL)
+                SS.STREAM_CAPTURE_HEALTH_HOURLY_SQL)
 
 
 def _expected_catalog(duck):
