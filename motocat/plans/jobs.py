@@ -561,16 +561,27 @@ def extract_specs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _status(spark, root, image_pages=None, spec_pages=None):
-    req, cap = _t(spark, root, "page_requests"), _t(spark, root, "page_captures")
+    """Statuses from one load of every requested page task (listed images and
+    payload only); Ryder's <h1> check reads the HTML of Ryder image pages.
+    Staged image or specification pages, when a caller has them, are used
+    instead of the matching slice."""
+    loaded = R.classify_site(P.load_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"),
+                                          ["images", "payload"]))
+    # Written once, so the per-task slices below read this table instead of
+    # each loading the captures again.
+    pages = write_and_read(spark, loaded, job_dir(spark, "staged_all_pages", fresh=True),
+                           partition_by=["site"], sort_by=["page_id"])
+    task = F.col("task")
     if image_pages is None:
-        image_pages = stage_pages(spark, root, "images", ["images", "html"])
-    ryder = image_pages.where((F.col("site") == "ryder") & F.col("html").isNotNull())
-    models = E.ryder_models(ryder)
-    images = image_pages.drop("html")
-    specs = spec_pages if spec_pages is not None else _task_pages(spark, root, "specs", [])
-    products = _task_pages(spark, root, "product", ["payload"])
-    others = P.load_pages(req.where(~F.col("task").isin(*R.TASKS)),
-                          cap.where(~F.col("task").isin(*R.TASKS)), [])
+        images = pages.where(task == "images")
+        ryder = _site_pages(spark, root, "images", ["ryder"], ["html"])
+    else:
+        images = image_pages.drop("html")
+        ryder = image_pages.where(F.col("site") == "ryder")
+    models = E.ryder_models(ryder.where(F.col("html").isNotNull()))
+    specs = spec_pages if spec_pages is not None else pages.where(task == "specs")
+    products = pages.where(task == "product")
+    others = pages.where(~task.isin(*R.TASKS))
     return CT.page_status(images, models, specs, products, others)
 
 
