@@ -560,7 +560,7 @@ def extract_specs(spark: SparkSession, root: str) -> DataFrame:
     return _extract_specs(stage_pages(spark, root, "specs", ["html", "links"]))
 
 
-def _status(spark, root, image_pages=None, spec_pages=None):
+def _status(spark, root, image_pages=None, spec_pages=None, made=None):
     """Statuses from one load of every requested page task (listed images and
     payload only); Ryder's <h1> check reads the HTML of Ryder image pages.
     Staged image or specification pages, when a caller has them, are used
@@ -569,8 +569,10 @@ def _status(spark, root, image_pages=None, spec_pages=None):
                                           ["images", "payload"]))
     # Written once, so the per-task slices below read this table instead of
     # each loading the captures again.
-    pages = write_and_read(spark, loaded, job_dir(spark, "staged_all_pages", fresh=True),
-                           partition_by=["site"], sort_by=["page_id"])
+    staged = job_dir(spark, "staged_all_pages", fresh=True)
+    if made is not None:
+        made.append(staged)
+    pages = write_and_read(spark, loaded, staged, partition_by=["site"], sort_by=["page_id"])
     task = F.col("task")
     if image_pages is None:
         images = pages.where(task == "images")
@@ -610,7 +612,7 @@ def build_catalog(spark: SparkSession, root: str, out_dir: str | None = None) ->
     write_table(_extract_images(spark, root, image_pages), f"{base}/page_images", sort_by=["page_id", "pos"])
     write_table(_extract_specs(spec_pages), f"{base}/page_specs", sort_by=["page_id", "pos"])
     write_table(extract_products(spark, root), f"{base}/products", sort_by=["page_id"])
-    status = (_status(spark, root, image_pages, spec_pages)
+    status = (_status(spark, root, image_pages, spec_pages, made)
               .join(classify_site(spark, root).select("page_id", "task", "site"), ["page_id", "task"], "left"))
     write_table(status, f"{base}/page_status", sort_by=["page_id", "task"])
     for path in made:
@@ -635,7 +637,8 @@ def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -
         "page_images": _extract_images(spark, root, image_pages),
         "page_specs": _extract_specs(spec_pages),
         "asset_manifest": A.asset_manifest(downloads, fetched).join(image_sites, "page_id", "left"),
-        "page_status": _status(spark, root, image_pages, spec_pages).join(sites, ["page_id", "task"], "left"),
+        "page_status": _status(spark, root, image_pages, spec_pages, made).join(sites, ["page_id", "task"],
+                                                                               "left"),
     }
     for name, df in tables.items():
         write_table(df, f"{base}/{name}", partition_by=["site"])
