@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,19 +45,22 @@ def site_map_closure(starts: DataFrame, captures: DataFrame, checkpoint, max_dep
     """Breadth-first closure of same-host links from each start URL.
 
     Each round joins the newest frontier to the link edges and keeps the URLs
-    not reached before; the reached set is cut from its lineage every round
-    with ``checkpoint`` (a function DataFrame -> DataFrame that persists to
-    the shared work folder).  Rounds stop when a frontier is empty.
+    not reached before.  Every round's new URLs are persisted with
+    ``checkpoint`` (a function DataFrame -> DataFrame writing to the shared
+    work folder), which cuts the lineage; rounds stop when one finds nothing.
     """
     starts_k = (starts.select("start_url", host_of(F.col("start_url")).alias("start_host")).distinct())
     hosts = bounded_broadcast(start_hosts(starts), MAX_START_ROWS)
     edges = checkpoint(link_edges(captures, hosts))
-    reached = checkpoint(starts_k.select("start_url", "start_host", F.col("start_url").alias("url"),
-                                         F.lit(0).alias("depth")))
-    frontier = reached
+    frontier = checkpoint(starts_k.select("start_url", "start_host", F.col("start_url").alias("url"),
+                                          F.lit(0).alias("depth")))
+    # Each round's new URLs are written once; the reached set is their union,
+    # so no round rewrites what earlier rounds found.
+    rounds = [frontier]
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
+        reached = reduce(DataFrame.unionByName, rounds)
         step = (frontier.select("start_url", "start_host", "url")
                 .join(edges, "url")
                 .where(F.col("host") == F.col("start_host"))
@@ -65,6 +70,7 @@ def site_map_closure(starts: DataFrame, captures: DataFrame, checkpoint, max_dep
         new = checkpoint(new.withColumn("depth", F.lit(depth)))
         if new.isEmpty():
             break
-        reached = checkpoint(reached.unionByName(new))
+        rounds.append(new)
         frontier = new
+    reached = reduce(DataFrame.unionByName, rounds)
     return reached.select("start_url", "url", F.col("depth").cast("int").alias("depth"))
