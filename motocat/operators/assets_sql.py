@@ -27,8 +27,7 @@ f AS ({FETCH_ASSETS_SQL})
 SELECT dl.page_id, dl.pos::INTEGER AS pos, dl.url,
        CASE WHEN coalesce(f.ok, false) THEN dl.page_id::VARCHAR || '_' || dl.pos::VARCHAR || ({EXT_SQL.replace('url', 'dl.url')}) END AS file,
        coalesce(f.ok, false) AS ok,
-       CASE WHEN NOT coalesce(f.ok, false) THEN coalesce(f.error, 'HTTP ' || f.status::VARCHAR, 'no response') END AS error,
-       f.status
+       CASE WHEN NOT coalesce(f.ok, false) THEN coalesce(f.error, 'HTTP ' || f.status::VARCHAR, 'no response') END AS error
 FROM dl LEFT JOIN f ON f.url = dl.url
 """
 
