@@ -14,7 +14,7 @@ def _pages(task: str, site: str) -> str:
 
 def _explode(src: str, arr: str, fields: str) -> str:
     return f"""
-SELECT page_id, pos, {fields} FROM (
+SELECT page_id, pos::INTEGER AS pos, {fields} FROM (
   SELECT page_id, generate_subscripts(a, 1) AS pos, unnest(a) AS it
   FROM (SELECT page_id, {arr} AS a FROM {src}))
 """
@@ -86,7 +86,7 @@ SELECT page_id, row_number() OVER (PARTITION BY page_id ORDER BY k, j)::INTEGER
 """
 
 FILTER_URLS_SQL = f"""
-SELECT page_id, pos, image_url FROM (
+SELECT page_id, pos::INTEGER AS pos, image_url FROM (
   SELECT page_id, generate_subscripts(images, 1) AS pos, unnest(images) AS image_url
   FROM ({LOAD_PAGES_SQL}) WHERE task = 'images' AND images IS NOT NULL)
 WHERE contains(image_url, 'width=800')
