@@ -1,9 +1,12 @@
 """Product payload rules against a plain-Python statement of them, on every
 product payload of the sf0.01 and odd-row tables, plus golden payloads."""
 
+import json
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from motocat.operators import products as PR
@@ -112,3 +115,41 @@ def test_extract_products_joins_records_and_checks(spark, sf001):
                       .join(jobs.net_price_check(spark, sf001).drop("net_price"), "page_id")
                       .select("page_id", *FIELDS, "price_suspect", "expected_net", "net_consistent"))
     assert got == want and want
+
+
+# Generated payloads are made up; they mix the shapes a capture service
+# returns: currency strings, numbers, booleans, lists, nesting and broken text.
+
+PRICE_TEXT = st.sampled_from(["$45,999", "$ 8.499.000", "$45,999.00", "N/D", "-500", "", " 12 ", "١٢٣",
+                              "1.5", "99,9", "abc"])
+VALUE = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**12), st.floats(-1e9, 1e9, allow_nan=False),
+              PRICE_TEXT, st.text(max_size=6)),
+    lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.text(max_size=3), inner, max_size=2)),
+    max_leaves=4)
+FIELD = st.sampled_from(["base_price", "net_price", "discount_amount", "model", "colors", "year"])
+COLORS = st.one_of(st.lists(st.text(max_size=5), max_size=3), st.just("Rojo, Negro,, "), st.just(["Rojo", 1]))
+PAYLOAD = st.one_of(
+    st.dictionaries(FIELD, st.one_of(VALUE, COLORS), max_size=5).map(json.dumps),
+    st.sampled_from(["{bad", '{"model":"a","model":"b"}', "null", "[]", "0", '""', "true", "[1]",
+                     '  {"base_price":"$1"}  ', "texto"]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(PAYLOAD, min_size=30, max_size=60))
+def test_generated_payloads_follow_the_plain_rules(spark, payloads):
+    rows = [(i, "product", "ok", p) for i, p in enumerate(payloads)]
+    pages = spark.createDataFrame(rows, "page_id long, task string, status string, payload string")
+    got = {r.page_id: r for r in PR.checked_pages(pages).collect()}
+    for i, text in enumerate(payloads):
+        kind, rec, _ = REF.parse(text)
+        r = got[i]
+        assert r.status == {"ok": "ok", "bad": "bad_payload"}[kind], text
+        if kind == "ok":
+            for f in FIELDS:
+                want = rec[f]
+                have = r[f]
+                if isinstance(want, float) and have is not None:
+                    assert math.isclose(have, want, rel_tol=1e-12), (text, f)
+                else:
+                    assert (list(have) if isinstance(have, list) else have) == want, (text, f)
