@@ -38,6 +38,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # -- routing and page loading -------------------------------------------------
 
 def classified_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Latest request of every page task with its sub-site and site."""
     return R.classify_site(P.latest_requests(_t(spark, root, "page_requests")))
 
 
