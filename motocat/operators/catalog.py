@@ -16,6 +16,7 @@ from motocat.operators import elements as E
 from motocat.operators import images as I
 from motocat.operators import products as PR
 from motocat.operators import routing as R
+from motocat.plans.skew import split_hot_join
 
 IMAGE_COLUMNS = ["page_id", "site", "pos", "image_url", "origin", "color", "verified"]
 SPEC_COLUMNS = ["page_id", "site", "pos", "kind", "value", "text"]
@@ -161,3 +162,19 @@ def catalog_coverage(status: DataFrame, images: DataFrame, specs: DataFrame,
     return joined.select("page_id", "images_status", "specs_status", "product_status",
                          n_img.alias("n_images"), n_spec.alias("n_specs"), product.alias("has_product"),
                          F.coalesce(complete, F.lit(False)).alias("complete"))
+
+
+def generated_image_checks(images: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Generated image rows (numbered gallery URLs, templated variant URLs)
+    with what the stored host answers say: ``checked`` when the URL has an
+    answer, ``ok`` when that answer is a success, ``status`` as chosen.
+
+    The catalog lists generated URLs unchecked; this tells which are dead.
+    """
+    generated = images.where(F.col("origin") == "generated").select(
+        "page_id", "site", "pos", F.col("image_url").alias("url"))
+    answers = fetched.select("url", "status", "ok", F.lit(True).alias("checked"))
+    looked = split_hot_join(generated, answers, ["url"], "left")
+    return looked.select("page_id", "site", "pos", F.col("url").alias("image_url"),
+                         F.coalesce("checked", F.lit(False)).alias("checked"),
+                         F.coalesce("ok", F.lit(False)).alias("ok"), "status")

@@ -683,3 +683,8 @@ def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     return CT.catalog_coverage(_status(spark, root, image_pages, spec_pages),
                                _extract_images(spark, root, image_pages), _extract_specs(spec_pages),
                                products)
+
+
+def generated_image_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Generated gallery and variant image URLs checked against stored host answers."""
+    return CT.generated_image_checks(extract_images(spark, root), fetch_assets(spark, root, fresh=True))

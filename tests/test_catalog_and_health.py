@@ -228,3 +228,22 @@ def test_distinct_images_within_five_percent(spark, sf001, duck_sf001):
 
 def test_stream_health_sql_matches_batch_grouping(duck_sf001):
     assert duck_sf001.sql(MS.CAPTURE_HEALTH_HOURLY_SQL).fetchall()
+
+
+def test_generated_image_checks(spark):
+    # The sf0.1 tables hold stored answers for some generated gallery URLs.
+    from motocat.operators import assets_sql as AS
+    from motocat.operators import images_sql as IS
+    from tests.conftest import data_root
+    from tests.helpers import assert_same, duck_views
+    root = data_root("sf0.1")
+    duck = duck_views(root)
+    sql = f"""SELECT v.page_id, 'vento' AS site, v.pos, v.image_url, f.url IS NOT NULL AS checked,
+                     coalesce(f.ok, false) AS ok, f.status
+              FROM ({IS.VENTO_IMAGES_SQL}) v LEFT JOIN ({AS.FETCH_ASSETS_SQL}) f ON f.url = v.image_url
+              WHERE v.origin = 'generated'"""
+    got = jobs.generated_image_checks(spark, root)
+    assert assert_same(got.where(F.col("site") == "vento"), duck, sql) > 0
+    assert got.where(F.col("checked")).count() > 0
+    assert got.where(F.col("site") == "ryder").count() == jobs.extract_images(spark, root).where(
+        (F.col("site") == "ryder") & (F.col("origin") == "generated")).count()
