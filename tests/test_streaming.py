@@ -112,3 +112,15 @@ def test_new_files_after_a_snapshot_are_folded_in(spark, sf001, duck_sf001):
     got = spark_rows(SJ.stream_product_catalog(spark, root, out_catalog), SJ.CATALOG_COLUMNS)
     assert got == _expected_catalog(duck_sf001)
     assert len(os.listdir(os.path.join(out_current, "snapshots"))) == 2
+
+
+def test_streams_on_odd_rows(spark, odd, duck_odd):
+    out = _out()
+    assert_same(SJ.stream_capture_ingest(spark, odd, os.path.join(out, "ingest")), duck_odd,
+                SS.STREAM_CAPTURE_INGEST_SQL)
+    assert_same(SJ.stream_current_captures(spark, odd, os.path.join(out, "current")), duck_odd,
+                SS.STREAM_CURRENT_CAPTURES_SQL)
+    assert_same(SJ.stream_capture_health_hourly(spark, odd, os.path.join(out, "health")), duck_odd,
+                SS.STREAM_CAPTURE_HEALTH_HOURLY_SQL)
+    got = spark_rows(SJ.stream_product_catalog(spark, odd, os.path.join(out, "catalog")), SJ.CATALOG_COLUMNS)
+    assert got == _expected_catalog(duck_odd)
