@@ -60,7 +60,9 @@ def element_lists(pages: DataFrame, selectors: list[Selector], keys: list[str] |
     ``pages`` needs ``html`` and the ``keys`` columns (default page_id and
     task), which are carried through.  Elements stay with their page, so the
     rules built on this are array expressions on the same row and need no
-    shuffle.  ``pos`` counts every start tag of the page from 1.
+    shuffle.  ``pos`` counts every start tag of the page from 1.  Batches
+    sent to the Python workers are bounded by Spark's Arrow batch limits
+    (rows, and 64 MB by default), so large pages never pile up in one batch.
     """
     keys = keys or ["page_id", "task"]
     src = pages.select(*keys, "html").where(F.col("html").isNotNull())
