@@ -105,7 +105,9 @@ def write_files(rows: DataFrame, root: str, folder_col: str, name_col: str, body
     ``root``.  The folder must be visible to every executor (a shared mount).
     """
     def safe(part) -> str:
-        text = str(part).replace("/", "_").replace("\\", "_")
+        # Path separators and control characters (a NUL fails the write)
+        # become '_'; '.' and '..' never name a folder.
+        text = "".join("_" if ch in "/\\" or ord(ch) < 32 else ch for ch in str(part))
         return "_" if text in ("", ".", "..") else text
 
     def folder_of(value) -> str:

@@ -119,3 +119,15 @@ def test_catalog_sinks_remove_their_staging_folders(spark, sf001):
     jobs.catalog_export(spark, sf001, _tmp())
     after = set(os.listdir(root))
     assert not [n for n in after - before if n.startswith("staged_")]
+
+
+def test_file_names_stay_inside_the_folder(spark):
+    # Made-up names that try to leave the output folder or break the write.
+    out = _tmp()
+    rows = spark.createDataFrame(
+        [("../up", "../../x.html", "a"), ("ok", "nul\x00name.html", "b"), ("..", ".", "c")],
+        "folder string, name string, body string")
+    A.write_files(rows, out, "folder", "name", "body")
+    found = _files(out)
+    assert found == {os.path.join(".._up", ".._.._x.html"), os.path.join("ok", "nul_name.html"),
+                     os.path.join("_", "_")}
