@@ -179,3 +179,13 @@ def test_sibling_items_and_paragraphs_close_implicitly():
     assert [o for _, _, _, o, _ in scan(html, [Selector("li")])] == ["<li>a", "<li>b"]
     assert [o for _, _, _, o, _ in scan(html, [Selector("p")])] == ["<p>x"]
     assert [o for _, _, _, o, _ in scan(html, [HONDA])] == ['<div id="specsAcordion">y</div>']
+
+
+def test_page_elements_job(spark, root):
+    pages = jobs._html_pages(spark, root).select("page_id", "task", "html").collect()
+    want = []
+    for pid, task, html in pages:
+        for pos, tag, attrs, outer, texts in scan(html, E.DEFAULT_SELECTORS):
+            want.append((pid, task, pos, tag, tuple(sorted(attrs.items())), outer, tuple(texts)))
+    got = spark_rows(jobs.page_elements(spark, root))
+    assert got == sorted(want, key=repr) and want
