@@ -35,7 +35,9 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     from an argument, a setting or the data.  Uses the Hadoop file system of
     the path, so it works on any shared storage Spark writes to.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session: leave the folder in place
+        return
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -57,12 +57,17 @@ def work_dir(spark: SparkSession) -> str:
     used, or, in local mode only, a new local folder is made for this
     application.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no SparkContext
+        sc = None
     if configured:
-        if not sc.getCheckpointDir():
+        if sc is not None and not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
