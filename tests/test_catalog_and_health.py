@@ -6,6 +6,7 @@ import math
 import unicodedata
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from motocat.functions.dom import Selector, scan
@@ -110,8 +111,15 @@ def _strict_json(text):
         return False
 
 
-def test_quarantine_bad_captures(spark, sf001, duck_sf001):
-    rows = duck_sf001.sql("SELECT DISTINCT capture_id, url, task, error, html, images, links, payload "
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, sf001, duck_sf001, odd, duck_odd):
+    """(folder, DuckDB views) of the sf0.01 tables and of the odd-row tables."""
+    return (sf001, duck_sf001) if request.param == "sf0.01" else (odd, duck_odd)
+
+
+def test_quarantine_bad_captures(spark, tables):
+    root, duck = tables
+    rows = duck.sql("SELECT DISTINCT capture_id, url, task, error, html, images, links, payload "
                           "FROM page_captures").fetchall()
     want = []
     for cid, url, task, error, html, images, links, payload in rows:
@@ -125,7 +133,7 @@ def test_quarantine_bad_captures(spark, sf001, duck_sf001):
             reason = "unknown_task"
         if reason:
             want.append((cid, url, task, reason))
-    assert spark_rows(jobs.quarantine_bad_captures(spark, sf001)) == sorted(want, key=repr)
+    assert spark_rows(jobs.quarantine_bad_captures(spark, root)) == sorted(want, key=repr)
 
 
 def _history(duck):
@@ -140,9 +148,10 @@ def _history(duck):
     return sorted(out, key=repr)
 
 
-def test_price_history_and_change_events(spark, sf001, duck_sf001):
-    hist = _history(duck_sf001)
-    assert spark_rows(jobs.product_price_history(spark, sf001)) == hist
+def test_price_history_and_change_events(spark, tables):
+    root, duck = tables
+    hist = _history(duck)
+    assert spark_rows(jobs.product_price_history(spark, root)) == hist
     by_url = defaultdict(list)
     for cid, url, at, _b, net, _d in hist:
         by_url[url].append((at, cid, net))
@@ -152,7 +161,7 @@ def test_price_history_and_change_events(spark, sf001, duck_sf001):
         for (pat, pcid, pnet), (at, cid, net) in zip(seq, seq[1:]):
             if pnet != net:
                 events.append((url, cid, at, pnet, net))
-    got = spark_rows(jobs.price_change_events(spark, sf001))
+    got = spark_rows(jobs.price_change_events(spark, root))
     assert got == sorted(events, key=repr) and events
 
 
