@@ -165,7 +165,8 @@ def test_price_history_and_change_events(spark, tables):
     assert got == sorted(events, key=repr) and events
 
 
-def test_model_price_summary_and_colors(spark, sf001):
+def test_model_price_summary_and_colors(spark, tables):
+    sf001, _duck = tables
     recs = jobs.product_records(spark, sf001).collect()
     groups = defaultdict(list)
     for r in recs:
