@@ -13,13 +13,12 @@ from __future__ import annotations
 import re
 from urllib.parse import urljoin
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motocat.functions.columns import slug_of, strip_ws
+from motocat.functions.columns import slug_of
 from motocat.functions.dom import Selector, scan
 
 ELEMENT_FIELDS = [
@@ -53,33 +52,50 @@ DEFAULT_SELECTORS = [Selector("a", "href", "has"), Selector("img"), Selector("h1
 ELEMENT_TYPE = T.StructType(ELEMENT_FIELDS)
 
 
+LINK_FIELDS = [T.StructField("href", T.StringType()), T.StructField("link", T.StringType())]
+
+
 def element_lists(pages: DataFrame, selectors: list[Selector], keys: list[str] | None = None,
-                  want_html: bool = True, want_text: bool = True) -> DataFrame:
+                  want_html: bool = True, want_text: bool = True,
+                  resolve_against: str | None = None) -> DataFrame:
     """One row per page with ``elements``: its selected elements in document order.
 
     ``pages`` needs ``html`` and the ``keys`` columns (default page_id and
     task), which are carried through.  Elements stay with their page, so the
     rules built on this are array expressions on the same row and need no
-    shuffle.  ``pos`` counts every start tag of the page from 1.  Batches
-    sent to the Python workers are bounded by Spark's Arrow batch limits
-    (rows, and 64 MB by default), so large pages never pile up in one batch.
+    shuffle.  ``pos`` counts every start tag of the page from 1.  With
+    ``resolve_against`` (a key column holding the page URL), each element
+    also gets ``href`` (its href attribute, white space stripped) and
+    ``link`` (that reference resolved against the page URL), in the same
+    pass.  Batches sent to the Python workers are bounded by Spark's Arrow
+    batch limits (rows, and 64 MB by default), so large pages never pile up
+    in one batch.
     """
     keys = keys or ["page_id", "task"]
     src = pages.select(*keys, "html").where(F.col("html").isNotNull())
     key_fields = [src.schema[k] for k in keys]
-    schema = T.StructType(key_fields + [T.StructField("elements", T.ArrayType(ELEMENT_TYPE))])
+    element_type = T.StructType(ELEMENT_FIELDS + (LINK_FIELDS if resolve_against else []))
+    schema = T.StructType(key_fields + [T.StructField("elements", T.ArrayType(element_type))])
     arrow_schema = _arrow_schema(schema)
     sel = [s.to_tuple() for s in selectors]
 
+    def element(pos, tag, attrs, outer, texts, base):
+        row = {"pos": pos, "tag": tag, "attrs": list(attrs.items()), "outer_html": outer, "texts": texts}
+        if resolve_against:
+            href = attrs.get("href")
+            href = None if href is None else href.strip()
+            row["href"] = href
+            row["link"] = None if href is None or base is None else urljoin(base, href)
+        return row
+
     def run(batches):
         rules = [Selector(*t) for t in sel]
         for batch in batches:
             out = {k: batch.column(k).to_pylist() for k in keys}
+            bases = out[resolve_against] if resolve_against else [None] * batch.num_rows
             out["elements"] = [
-                [{"pos": pos, "tag": tag, "attrs": list(attrs.items()), "outer_html": outer,
-                  "texts": texts}
-                 for pos, tag, attrs, outer, texts in scan(html, rules, want_html, want_text)]
-                for html in batch.column("html").to_pylist()]
+                [element(*found, base) for found in scan(html, rules, want_html, want_text)]
+                for html, base in zip(batch.column("html").to_pylist(), bases)]
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return src.mapInArrow(run, schema)
@@ -264,18 +280,11 @@ def zmoto_images(pages: DataFrame) -> DataFrame:
 
 # -- links -----------------------------------------------------------------------
 
-@F.pandas_udf(T.StringType())
-def resolve_url(base: pd.Series, ref: pd.Series) -> pd.Series:
-    """Standard reference resolution of ``ref`` against ``base``."""
-    return pd.Series([None if b is None or r is None else urljoin(b, r)
-                      for b, r in zip(base, ref)], dtype=object)
-
-
 def page_links(pages: DataFrame) -> DataFrame:
-    """Anchors with an href, in document order, resolved against the page URL."""
+    """Anchors with an href, in document order, resolved against the page URL
+    by standard reference resolution in the same pass that finds them."""
     lists = element_lists(pages.select("page_id", "task", "url", "html"),
                           [Selector("a", "href", "has")], keys=["page_id", "task", "url"],
-                          want_html=False, want_text=False)
-    rows = _numbered(lists, ["page_id", "task", "url"], F.col("elements"),
-                     [("href", lambda e: strip_ws(e["attrs"]["href"]))])
-    return rows.select("page_id", "task", "pos", "href", resolve_url("url", "href").alias("link"))
+                          want_html=False, want_text=False, resolve_against="url")
+    return _numbered(lists, ["page_id", "task"], F.col("elements"),
+                     [("href", lambda e: e["href"]), ("link", lambda e: e["link"])])
