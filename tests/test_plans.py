@@ -15,7 +15,9 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("job", [
     jobs.vento_images, jobs.italika_images, jobs.honda_images, jobs.yamaha_images, jobs.auteco_images,
     jobs.harvest_images, jobs.product_records, jobs.coerce_payload, jobs.classify_site,
-    jobs.image_list_changes, jobs.site_urls,
+    jobs.image_list_changes, jobs.site_urls, jobs.capture_work_list, jobs.derive_subsite,
+    jobs.late_captures, jobs.capture_error_summary, jobs.request_fulfilment_time, jobs.asset_retry_recoveries,
+    jobs.image_url_reuse, jobs.image_host_heavy_hitters, jobs.capture_delay_quantiles,
 ], ids=lambda f: f.__name__)
 def test_no_python_in_plan(spark, sf001, job):
     plan = _plan(job(spark, sf001))
@@ -37,3 +39,15 @@ def test_dom_rules_scan_each_page_once_without_shuffle_after(spark, sf001):
     assert plan.count("MapInArrow") == 1
     after = plan.split("MapInArrow")[0]
     assert "Exchange" not in after, plan
+
+
+def test_links_cross_into_python_once(spark, sf001):
+    plan = _plan(jobs.page_links(spark, sf001))
+    assert sum(plan.count(node) for node in PYTHON_NODES) == 1, plan
+
+
+def test_no_nested_loop_joins(spark, sf001):
+    for job in (jobs.capture_work_list, jobs.capture_profile_gaps, jobs.site_urls, jobs.page_status,
+                jobs.request_fulfilment_time, jobs.distinct_images_per_site_approx):
+        plan = _plan(job(spark, sf001))
+        assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
