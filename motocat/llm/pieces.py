@@ -3,24 +3,28 @@
 Encoding merges the neighbouring pieces of best score until none can merge.
 The result of any prefix ends in exactly one last token, so instead of merging,
 each prefix's last token is stored: of all vocabulary pieces that end at a
-position (found by an Aho-Corasick automaton) it is the one that stays apart
-from the last token of the prefix before it.  Whether two tokens stay apart is
-a property of the pair, decided once by merging just the two and remembered.
-Walking back from the end recovers the tokens.  The time is linear in the text.
+position (found by an automaton that reads backwards) it is the one that stays
+apart from the last token of the prefix before it.  Whether two tokens stay
+apart is a property of the pair, decided once by merging just the two and
+remembered.  Walking back from the end recovers the tokens.  The time is linear
+in the text.
 
 No piece of the supported models crosses from a letter to a following space
-mark, so texts are cut there and the pieces of each word are remembered.
+mark, so texts are cut there and the pieces of each word are remembered.  New
+words are read in sorted order, where each shares most of its prefixes, and
+their last tokens, with the word before.
 """
 
 from __future__ import annotations
 
+import gc
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +33,11 @@ from motocat.llm.words import utf8
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 20
 REMEMBERED_PAIRS = 1 << 20
 LONGEST_REMEMBERED = 64
+# Characters whose words are held at once.
+CHARACTERS_AT_ONCE = 1 << 21
 
 
 class PieceTable:
@@ -41,7 +47,7 @@ class PieceTable:
         from sentencepiece import SentencePieceProcessor
         vocabulary = SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
-        self.bytes_of = [b""] * size
+        spelled = [b""] * size
         self.byte_ids = [0] * 256
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
@@ -49,21 +55,25 @@ class PieceTable:
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.bytes_of[i] = bytes([int(piece[3:5], 16)])
+                spelled[i] = bytes([int(piece[3:5], 16)])
             elif vocabulary.is_unknown(i):
-                self.bytes_of[i] = " ⁇ ".encode()
+                spelled[i] = " ⁇ ".encode()
             elif not vocabulary.is_control(i):
                 self.ids[piece] = i
                 self.scores[piece] = vocabulary.get_score(i)
-                self.bytes_of[i] = piece.replace(SPACE, " ").encode()
+                spelled[i] = piece.replace(SPACE, " ").encode()
+        self.spelled = pa.array(spelled, pa.binary())
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that hold a space mark after a letter are not supported")
-        self.endings = ahocorasick.Automaton()
+        self.endings: dict = {}  # by character from a piece's end; the piece itself under ""
         for piece in self.ids:
-            self.endings.add_word(piece, piece)
-        self.endings.make_automaton()
+            node = self.endings
+            for char in reversed(piece):
+                node = node.setdefault(char, {})
+            node[""] = piece
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.id_bytes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, leftmost first, until none can merge."""
@@ -83,49 +93,81 @@ class PieceTable:
         apart = self.pairs[left, right] = self._merged(left + right) == [t for t in (left, right) if t]
         return apart
 
-    def tokens(self, text: str) -> list[str]:
-        """The tokens of a text whose spaces are space marks."""
-        last: list[str | None] = ["", *[None] * len(text)]
-        known = self.pairs.get
-        for end, piece in self.endings.iter(text):
-            if last[end + 1] is None:
-                before = end + 1 - len(piece)
-                if last[before] is None:  # a character outside the vocabulary stands alone
-                    last[before] = text[before - 1]
-                pair = last[before], piece
+    def _extend(self, last: list[str], text: str) -> None:
+        """Append the last tokens of the prefixes of ``text`` that ``last`` does not have yet."""
+        known, endings = self.pairs.get, self.endings
+        for end in range(len(last), len(text) + 1):
+            node, start, found = endings, end, []
+            while start and (node := node.get(text[start - 1])):
+                start -= 1
+                if "" in node:
+                    found.append((last[start], node[""]))
+            for pair in reversed(found):
                 apart = known(pair)
                 if self._apart(*pair) if apart is None else apart:
-                    last[end + 1] = piece
-        found, at = [], len(text)
-        while at:
-            found.append(last[at] or text[at - 1])
-            at -= len(found[-1])
-        return found[::-1]
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        tokens = self.tokens(word)
-        try:
-            ids = tuple([self.ids[t] for t in tokens])
-        except KeyError:  # characters outside the vocabulary are spelled in bytes
-            ids = tuple(chain.from_iterable(
-                (self.ids[t],) if t in self.ids else [self.byte_ids[b] for b in t.encode()] for t in tokens))
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
-            self.words[word] = ids
+                    last.append(pair[1])
+                    break
+            else:  # a character outside the vocabulary stands alone
+                last.append(text[end - 1])
+
+    def _learn(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of new words, four bytes each."""
+        ids, before, last, id_of = {}, "", [""], self.id_bytes
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1:]
+            self._extend(last, word)
+            tokens, at = [], len(word)
+            while at:
+                token = last[at]
+                at -= len(token)
+                tokens.append(id_of.get(token) or self._spell(token))
+            tokens.reverse()
+            ids[word] = b"".join(tokens)
+            before = word
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        known = self.words.get
-        each = [known(word) or self._word(word) for word in WORD.findall(SPACE + text.replace(" ", SPACE))]
-        return np.fromiter(chain.from_iterable(each), np.int32)
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The text of ``ids`` without the space that encoding puts first."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids))
-        return text[1:] if text[:1] == b" " else text
+    def _spell(self, char: str) -> bytes:
+        """Ids of the UTF-8 bytes of a character outside the vocabulary."""
+        return np.array([self.byte_ids[b] for b in char.encode()], np.int32).tobytes()
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        some, size = [], 0
+        for text in texts:
+            some.append(WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [])
+            size += len(text)
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self._encode_words(some)
+                some, size = [], 0
+        yield from self._encode_words(some)
+
+    def _encode_words(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        words = set().union(*texts)
+        if len(self.words) >= REMEMBERED_WORDS:
+            self.words = {}
+        # Reading words makes many small objects and no cycles; looking for some would take half of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            self.words |= self._learn(words - self.words.keys())
+        finally:
+            if collecting:
+                gc.enable()
+        for text in texts:
+            yield np.frombuffer(b"".join(map(self.words.__getitem__, text)), np.int32)
+        for word in words:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.words[word]
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids, with the space that encoding puts first."""
+        pieces = pa.ListArray.from_arrays(lists.offsets, self.spelled.take(lists.values))
+        return pc.binary_join(pieces, b"")
 
 
 @lru_cache(maxsize=2)
@@ -144,7 +186,7 @@ def encode(text: Column, model: bytes) -> Column:
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def of(texts: pa.Array) -> pa.Array:
         table = _table(model)
-        each = [table.encode(t.decode("utf-8", "replace")) for t in utf8(texts)]
+        each = list(table.encode(t.decode("utf-8", "replace") for t in utf8(texts)))
         offsets = np.cumsum([0, *map(len, each)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                         pa.array(np.concatenate(each) if each else [], pa.int32()))
@@ -158,7 +200,10 @@ def decode(ids: Column, model: bytes) -> Column:
     """
     @F.arrow_udf(T.StringType())
     def of(lists: pa.Array) -> pa.Array:
-        table = _table(model)
-        texts = (table.decode(x.values.to_pylist() if x.is_valid else []) for x in lists)
-        return pa.array([t.decode("utf-8", "replace") for t in texts], pa.string())
+        texts = _table(model).decode(lists)
+        try:
+            texts = texts.fill_null(b"").cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([(t or b"").decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
     return of(ids)
