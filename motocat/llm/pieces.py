@@ -33,6 +33,7 @@ from motocat.llm.words import utf8
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+NEVER = float("-inf")
 REMEMBERED_WORDS = 1 << 20
 REMEMBERED_PAIRS = 1 << 20
 LONGEST_REMEMBERED = 64
@@ -40,6 +41,15 @@ LONGEST_REMEMBERED = 64
 CHARACTERS_AT_ONCE = 1 << 21
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text, each without the space mark that it starts with."""
+    if not text:
+        return []
+    if "  " not in text and SPACE not in text and text[0] != " " and text[-1] != " ":
+        return text.split(" ")
+    return [word[1:] for word in WORD.findall(SPACE + text.replace(" ", SPACE))]
+
+
 class PieceTable:
     """Vocabulary of a byte-fallback BPE model, and its prefix tables."""
 
@@ -65,26 +75,31 @@ class PieceTable:
         self.spelled = pa.array(spelled, pa.binary())
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that hold a space mark after a letter are not supported")
-        self.endings: dict = {}  # by character from a piece's end; the piece itself under ""
+        # Read from a piece's end: for each character what may stand before it, and the piece that starts here.
+        self.endings: dict[str, list] = {}
         for piece in self.ids:
-            node = self.endings
+            before = self.endings
             for char in reversed(piece):
-                node = node.setdefault(char, {})
-            node[""] = piece
+                node = before.setdefault(char, [{}, None])
+                before = node[0]
+            node[1] = piece
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
         self.id_bytes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
 
     def _merged(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, leftmost first, until none can merge."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.scores), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NEVER:
+            i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], NEVER)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], NEVER)
+        return parts
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether both tokens survive side by side; an empty left asks for ``right`` alone."""
@@ -97,23 +112,27 @@ class PieceTable:
         """Append the last tokens of the prefixes of ``text`` that ``last`` does not have yet."""
         known, endings = self.pairs.get, self.endings
         for end in range(len(last), len(text) + 1):
-            node, start, found = endings, end, []
-            while start and (node := node.get(text[start - 1])):
-                start -= 1
-                if "" in node:
-                    found.append((last[start], node[""]))
+            start, found = end - 1, []
+            node = endings.get(text[start])
+            while node and start:
+                node = node[0].get(text[start - 1])
+                if node:
+                    start -= 1
+                    if node[1]:
+                        found.append((last[start], node[1]))
             for pair in reversed(found):
                 apart = known(pair)
                 if self._apart(*pair) if apart is None else apart:
                     last.append(pair[1])
                     break
-            else:  # a character outside the vocabulary stands alone
+            else:  # no longer piece ends here, so the character stands alone
                 last.append(text[end - 1])
 
     def _learn(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of new words, four bytes each."""
+        """Ids of new words, four bytes each; words come without their first space mark."""
         ids, before, last, id_of = {}, "", [""], self.id_bytes
-        for word in sorted(words):
+        for name in sorted(words):
+            word = SPACE + name
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -127,7 +146,7 @@ class PieceTable:
                 at -= len(token)
                 tokens.append(id_of.get(token) or self._spell(token))
             tokens.reverse()
-            ids[word] = b"".join(tokens)
+            ids[name] = b"".join(tokens)
             before = word
         return ids
 
@@ -139,7 +158,7 @@ class PieceTable:
         """The ids of each text."""
         some, size = [], 0
         for text in texts:
-            some.append(WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [])
+            some.append(_words(text))
             size += len(text)
             if size >= CHARACTERS_AT_ONCE:
                 yield from self._encode_words(some)
