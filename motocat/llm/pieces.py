@@ -34,7 +34,8 @@ from motocat.llm.words import utf8
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = float("-inf")
-REMEMBERED_WORDS = 1 << 20
+# Words in each of two generations; those met again outlive a change.
+REMEMBERED_WORDS = 1 << 18
 REMEMBERED_PAIRS = 1 << 20
 LONGEST_REMEMBERED = 64
 # Characters whose words are held at once.
@@ -85,6 +86,7 @@ class PieceTable:
             node[1] = piece
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.id_bytes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
 
     def _merged(self, text: str) -> list[str]:
@@ -168,12 +170,15 @@ class PieceTable:
     def _encode_words(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
         words = set().union(*texts)
         if len(self.words) >= REMEMBERED_WORDS:
-            self.words = {}
+            self.words, self.older_words = {}, self.words
+        unknown = words - self.words.keys()
+        again = unknown & self.older_words.keys()
+        self.words |= {word: self.older_words[word] for word in again}
         # Reading words makes many small objects and no cycles; looking for some would take half of the time.
         collecting = gc.isenabled()
         gc.disable()
         try:
-            self.words |= self._learn(words - self.words.keys())
+            self.words |= self._learn(unknown - again)
         finally:
             if collecting:
                 gc.enable()

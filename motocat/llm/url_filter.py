@@ -79,7 +79,9 @@ def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
                                .rowsBetween(Window.unboundedPreceding, 0))
     top = F.last("opened", ignorenulls=True).over(
         Window.partitionBy("domain", "part", "depth").orderBy(*sweep).rowsBetween(Window.unboundedPreceding, 0))
-    return (opens.unionByName(closes).unionByName(paths).withColumn("depth", depth).withColumn("top", top)
+    # Dealt by domain and part: the tables before are dealt by domain alone, which would undo the split.
+    return (opens.unionByName(closes).unionByName(paths)
+            .repartition(shuffle_partitions(addresses), "domain", "part").withColumn("depth", depth).withColumn("top", top)
             .where("host is not null and top is not null")
             .groupBy("host", "path").agg(F.max("top").alias("top"))
             .select("host", "path", "top.rule", "top.verdict"))

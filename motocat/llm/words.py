@@ -6,6 +6,8 @@ which is how ``bytes.split()`` cuts; other Unicode spaces belong to words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
-def utf8(texts: pa.Array) -> list[bytes]:
-    """The texts as UTF-8 bytes; a null text is empty."""
+def utf8(texts: pa.Array) -> Iterator[bytes]:
+    """The texts as UTF-8 bytes, one at a time; a null text is empty."""
     kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()
-    return [text or b"" for text in texts.cast(kind).to_pylist()]
+    return (text.as_py() or b"" for text in texts.cast(kind))
 
 
 def shuffle_partitions(df: DataFrame) -> int:
