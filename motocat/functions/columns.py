@@ -40,6 +40,11 @@ def strip_quotes(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP_QUOTES, "")
 
 
+# Every decimal digit of Unicode's basic plane and the ASCII digit of the same value.
+_FOREIGN_DIGITS = [chr(i) for i in range(128, 0x10000) if chr(i).isdecimal()]
+_UNICODE_DIGITS = ("".join(_FOREIGN_DIGITS), "".join(str(int(d)) for d in _FOREIGN_DIGITS))
+
+
 def digits_price(c: Column | str) -> Column:
     """All decimal digits of a string, in order, read as one number (double).
 
@@ -47,11 +52,19 @@ def digits_price(c: Column | str) -> Column:
     purpose; callers flag such text separately.
     """
     digits = F.regexp_replace(_col(c), _NON_DIGITS, "")
-    # Decimal parsing accepts every Unicode digit; numbers longer than 38
-    # digits fall back to a double parse.
-    return F.when(digits != "", F.coalesce(
-        digits.try_cast("decimal(38,0)").cast("double"),
-        digits.try_cast("double")))
+    return F.when(digits != "", F.translate(digits, *_UNICODE_DIGITS).try_cast("double"))
+
+
+def parse_one_json(c: Column | str) -> Column:
+    """The text as a variant when it is exactly one JSON value, else null.
+
+    The parser stops after the first value, so text behind it is found by
+    parsing the text again as an array element and as a member of an object.
+    """
+    text = _col(c)
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
 
 
 def host_of(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ every ``div`` of a deep page would grow with the square of its depth.
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements that never have content or an end tag.
@@ -41,8 +42,12 @@ SELF_CLOSING_SIBLINGS = {
 # An open <p> is closed by the start tags above only within button scope.
 P_SCOPE = DEFAULT_SCOPE | {"button"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements whose contents are raw text, never markup or visible text.
+# Elements whose contents are never visible text.
 RAW_TEXT_TAGS = frozenset({"script", "style"})
+# Elements that hold text only: tags inside them are no elements.
+TEXT_ONLY_TAGS = ("script", "style", "textarea", "title", "iframe", "xmp", "noembed", "noframes")
+# Text-only elements in which character references still count.
+ESCAPED_TEXT_TAGS = frozenset({"textarea", "title"})
 
 
 class Selector:
@@ -80,6 +85,8 @@ class Selector:
 
 
 class _Scanner(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = TEXT_ONLY_TAGS
+
     def __init__(self, source: str, selectors, want_html: bool, want_text: bool):
         super().__init__(convert_charrefs=True)
         self.source = source
@@ -98,6 +105,7 @@ class _Scanner(HTMLParser):
         self.out: list[list] = []     # [ordinal, tag, attrs, start, end, texts]
         self.ordinal = 0
         self.open_reported = 0        # reported elements currently open
+        self.text: list[str] = []     # pieces of the text node being read
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -123,6 +131,7 @@ class _Scanner(HTMLParser):
         return -1
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         start = self._offset()
         if tag == "p" or tag in CLOSES_P:
             i = self._find_open(("p",), P_SCOPE)
@@ -159,6 +168,7 @@ class _Scanner(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        self._end_text()
         i = self._find_open((tag,))
         if i < 0:
             return                      # stray end tag
@@ -168,12 +178,22 @@ class _Scanner(HTMLParser):
         self._close_through(i + 1, start)
         self._close_top(end)
 
+    def handle_comment(self, data):
+        self._end_text()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
     def handle_data(self, data):
-        if not self.want_text or self.open_reported == 0:
-            return
-        if self.stack and self.stack[-1][0] in RAW_TEXT_TAGS:
+        # The parser reports one text node in pieces, cut at every bare "<".
+        self.text.append(data)
+
+    def _end_text(self) -> None:
+        """Give the text node that ends here to all open reported elements."""
+        text, self.text = "".join(self.text), []
+        inside = self.stack[-1][0] if self.stack else None
+        if not self.want_text or self.open_reported == 0 or inside in RAW_TEXT_TAGS:
             return
-        text = data.strip()
+        text = (unescape(text) if inside in ESCAPED_TEXT_TAGS else text).strip()
         if not text:
             return
         for _, idx in self.stack:
@@ -182,6 +202,7 @@ class _Scanner(HTMLParser):
 
     def finish(self):
         self.close()
+        self._end_text()
         self._close_through(0, len(self.source))
         return self.out
 

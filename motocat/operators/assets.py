@@ -8,8 +8,10 @@ times folds inside each partition before the shuffle.
 
 from __future__ import annotations
 
-import os
+import re
+import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ def is_ok(status: Column) -> Column:
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Exact repeated rows count once.  The shuffle hashes every column, so
-    the many answers of one hot URL spread over many tasks."""
-    return responses.select("url", "status", "content", "error", "fetched_at").distinct()
+    """Responses without exact repeats, each body replaced by its digest so
+    that no image moves.  The shuffle hashes every column, so the many answers
+    of one hot URL spread over many tasks."""
+    return responses.select("url", "status", F.sha2("content", 256).alias("body"), "error", "fetched_at").distinct()
 
 
 def fetch_assets(responses: DataFrame) -> DataFrame:
@@ -37,21 +40,12 @@ def fetch_assets(responses: DataFrame) -> DataFrame:
     status with null lowest.  ``content`` is kept only when ok and ``error``
     only when the status is null.
     """
-    rows = distinct_responses(responses)
-    # Choose on narrow columns first; the body is attached by a second
-    # aggregate so the choice never sorts binary content.
-    chosen = rows.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "status")).alias("r"),
-        F.count(F.lit(1)).alias("attempts"))
-    chosen = chosen.select("url", "r.fetched_at", "r.status", "attempts")
-    pick = chosen.select(F.col("url").alias("c_url"), F.col("fetched_at").alias("c_at"),
-                         F.col("status").alias("c_status"))
-    cond = ((F.col("url") == F.col("c_url")) & (F.col("fetched_at") == F.col("c_at"))
-            & F.col("status").eqNullSafe(F.col("c_status")))
-    body = (rows.join(pick, cond, "left_semi")
-            .groupBy("url").agg(F.max(F.struct("content", "error")).alias("b")))
+    attempts = distinct_responses(responses).groupBy("url").agg(F.count(F.lit(1)).alias("attempts"))
+    # Combined before the shuffle: a task sends one body for each URL.
+    chosen = (responses.groupBy("url").agg(F.max(F.struct("fetched_at", "status", "content", "error")).alias("b"))
+              .select("url", "b.status", "b"))
     ok = is_ok(F.col("status"))
-    return (chosen.join(body, "url", "left")
+    return (chosen.join(attempts, "url")
             .select("url", "status", ok.alias("ok"),
                     F.when(ok, F.col("b.content")).alias("content"),
                     F.when(F.col("status").isNull(), F.col("b.error")).alias("error"),
@@ -98,36 +92,36 @@ def write_files(rows: DataFrame, root: str, folder_col: str, name_col: str, body
                 nested: bool = False) -> None:
     """Write each row's body to ``root/<folder>/<name>`` from the executors.
 
-    Writes go to a temporary name that is renamed into place, so a retried
-    task replaces its own files and never leaves a partial one.  The name is
-    reduced to one path component, and so is each '/'-separated part of the
-    folder (``nested``) or the whole folder, so every file stays inside
-    ``root``.  The folder must be visible to every executor (a shared mount).
+    ``root`` is a URI or an absolute path that every executor can reach; a
+    storage that cannot be opened fails before any task starts.  Writes go to a
+    temporary name that is renamed into place, so a retried task replaces its
+    own files and never leaves a partial one.  The name is reduced to one path
+    component, and so is each '/'-separated part of the folder (``nested``) or
+    the whole folder, so every file stays inside ``root``.
     """
+    root = re.sub("^file:/+", "file:///", root)
+    FileSystem.from_uri(root)
+
     def safe(part) -> str:
         # Path separators and control characters (a NUL fails the write)
         # become '_'; '.' and '..' never name a folder.
         text = "".join("_" if ch in "/\\" or ord(ch) < 32 else ch for ch in str(part))
         return "_" if text in ("", ".", "..") else text
 
-    def folder_of(value) -> str:
-        if nested:
-            return os.path.join(root, *[safe(p) for p in str(value).split("/")])
-        return os.path.join(root, safe(value))
-
     def run(it):
+        storage, base = FileSystem.from_uri(root)
         for r in it:
             body = r[body_col]
             if body is None:
                 continue
-            folder = folder_of(r[folder_col])
-            os.makedirs(folder, exist_ok=True)
-            path = os.path.join(folder, safe(r[name_col]))
-            tmp = f"{path}.part-{os.getpid()}"
-            data = body.encode("utf-8") if isinstance(body, str) else bytes(body)
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-            os.replace(tmp, path)
+            parts = str(r[folder_col]).split("/") if nested else [r[folder_col]]
+            folder = "/".join([base.rstrip("/"), *map(safe, parts)])
+            storage.create_dir(folder, recursive=True)
+            path = f"{folder}/{safe(r[name_col])}"
+            partial = f"{path}.part-{uuid.uuid4().hex}"
+            with storage.open_output_stream(partial) as out:
+                out.write(body.encode("utf-8") if isinstance(body, str) else bytes(body))
+            storage.move(partial, path)
 
     rows.select(folder_col, name_col, body_col).foreachPartition(run)
 

@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motocat.functions.columns import host_of
-from motocat.plans.broadcast import bounded_broadcast
 
-# Crawl start tables are configuration: a few rows per site.
-MAX_START_ROWS = 100_000
 
 
 def start_hosts(starts: DataFrame) -> DataFrame:
@@ -19,14 +16,17 @@ def start_hosts(starts: DataFrame) -> DataFrame:
             .where(F.col("host").isNotNull()).distinct())
 
 
-def site_urls(starts: DataFrame, requests: DataFrame, captures: DataFrame) -> DataFrame:
-    """Every request URL, capture URL and captured link whose host is a start host."""
+def site_urls(starts: DataFrame, requests: DataFrame, captures: DataFrame, keyword: str | None = None) -> DataFrame:
+    """Every request URL, capture URL and captured link whose host is a start
+    host; with ``keyword``, only those that contain it."""
     # One pass over captures: each row gives its own URL and its links.
     captured = captures.select(F.explode(F.concat(F.array("url"),
                                                   F.coalesce("links", F.array().cast("array<string>"))))
                                .alias("url"))
     candidates = requests.select("url").unionByName(captured)
-    hosts = bounded_broadcast(start_hosts(starts), MAX_START_ROWS)
+    if keyword is not None:
+        candidates = candidates.where(F.col("url").contains(keyword))
+    hosts = start_hosts(starts)
     keyed = candidates.select(host_of(F.col("url")).alias("host"), "url").where(F.col("host").isNotNull())
     return keyed.join(hosts, "host", "left_semi").distinct()
 
@@ -50,7 +50,7 @@ def site_map_closure(starts: DataFrame, captures: DataFrame, checkpoint, max_dep
     work folder), which cuts the lineage; rounds stop when one finds nothing.
     """
     starts_k = (starts.select("start_url", host_of(F.col("start_url")).alias("start_host")).distinct())
-    hosts = bounded_broadcast(start_hosts(starts), MAX_START_ROWS)
+    hosts = start_hosts(starts)
     edges = checkpoint(link_edges(captures, hosts))
     frontier = checkpoint(starts_k.select("start_url", "start_host", F.col("start_url").alias("url"),
                                           F.lit(0).alias("depth")))

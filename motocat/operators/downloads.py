@@ -37,7 +37,12 @@ RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
 
 def http_fetch(url: str, timeout: float = 30.0):
     """GET ``url``: (status, body, error).  HTTP errors return their status
-    and body; network failures return a null status and the error text."""
+    and body; network failures return a null status and the error text.
+
+    Only http and https are fetched: URLs come from captured pages, which must
+    not make an executor read its own files."""
+    if not url.lower().startswith(("http://", "https://")):
+        return None, None, "unsupported URL scheme"
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.status, resp.read(), None

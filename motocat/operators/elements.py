@@ -55,6 +55,16 @@ ELEMENT_TYPE = T.StructType(ELEMENT_FIELDS)
 LINK_FIELDS = [T.StructField("href", T.StringType()), T.StructField("link", T.StringType())]
 
 
+def resolve(base: str | None, href: str | None) -> str | None:
+    """``href`` as a full URL; null when either is missing or malformed."""
+    if base is None or href is None:
+        return None
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
+
+
 def element_lists(pages: DataFrame, selectors: list[Selector], keys: list[str] | None = None,
                   want_html: bool = True, want_text: bool = True,
                   resolve_against: str | None = None) -> DataFrame:
@@ -85,7 +95,7 @@ def element_lists(pages: DataFrame, selectors: list[Selector], keys: list[str] |
             href = attrs.get("href")
             href = None if href is None else href.strip()
             row["href"] = href
-            row["link"] = None if href is None or base is None else urljoin(base, href)
+            row["link"] = resolve(base, href)
         return row
 
     def run(batches):
@@ -145,10 +155,6 @@ def _text(e: Column, sep: str) -> Column:
     return F.array_join(e["texts"], sep)
 
 
-def _has_token(e: Column, attr: str, token: str) -> Column:
-    return F.array_contains(F.split(F.coalesce(e["attrs"][attr], F.lit("")), r"(?U)\s+"), token)
-
-
 def _numbered(df: DataFrame, keys: list[str], arr: Column, fields: list) -> DataFrame:
     """Explode ``arr`` with a dense 1-based ``pos``; ``fields`` map names to
     functions of the element."""

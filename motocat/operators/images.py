@@ -25,7 +25,6 @@ HONDA_GALLERY = "/gallery/"
 HONDA_THUMBS = "/thumbs/"
 # Text after the first '/thumbs/' that is followed by at least one non-'/'.
 HONDA_THUMB_PATTERN = r"/thumbs/([^/]+)"
-RYDER_GALLERY = "/image_1024/"
 AUTECO_ANCHOR = "interna-de-producto"
 AUTECO_CANDIDATE_STEM = "Galeria-imagen-"
 AUTECO_CANDIDATES = 7

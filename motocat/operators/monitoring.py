@@ -158,15 +158,16 @@ def request_fulfilment_time(latest: DataFrame, captures: DataFrame,
                             rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """First successful capture at or after each page task's latest request.
 
-    Captures are the large side of the join: a URL captured again and again
-    is split over tasks, and its few requests are copied to each part.
+    Requests of one URL at one time, under whatever page ids, are joined once.
+    Captures are the large side: a URL captured again and again is split over
+    tasks, and its few request times are copied to each part.
     """
     caps = successful_captures(captures).withColumnRenamed("captured_at", "c_at")
-    hits = (split_hot_join(caps, latest.select("page_id", "task", "url", "requested_at"),
-                           ["url", "task"], "inner", rows_per_split)
+    asked = ["url", "task", "requested_at"]
+    hits = (split_hot_join(caps, latest.select(*asked).distinct(), ["url", "task"], "inner", rows_per_split)
             .where(F.col("c_at") >= F.col("requested_at"))
-            .groupBy("page_id", "task").agg(F.min("c_at").alias("first_capture_at")))
-    out = latest.select("page_id", "task", "requested_at").join(hits, ["page_id", "task"], "left")
+            .groupBy(*asked).agg(F.min("c_at").alias("first_capture_at")))
+    out = latest.select("page_id", *asked).join(hits, asked, "left")
     return out.select("page_id", "task", "requested_at", "first_capture_at",
                       whole_seconds(F.col("first_capture_at"), F.col("requested_at")).alias("wait_s"))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motocat.functions.columns import parse_one_json
+
 CAPTURE_CONTENT = ["html", "images", "links", "payload"]
 
 LOAD_PAGES_COLUMNS = ["page_id", "task", "url", "subsite", "capture_id", "captured_at",
@@ -78,7 +80,6 @@ def quarantine_bad_captures(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     or map capture with no html, images or links), ``no_payload`` and
     ``bad_json`` for product captures, and ``unknown_task`` for other tasks.
     """
-    rows = dedupe_captures(captures)
     task = F.col("task")
     payload = F.regexp_replace("payload", r"(?U)^\s+|\s+$", "")
     reason = (F.when(F.col("error").isNotNull(), F.lit("capture_error"))
@@ -87,9 +88,12 @@ def quarantine_bad_captures(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
                            & F.col("links").isNull(), F.lit("empty_capture")))
               .when(task == "product",
                     F.when(F.col("payload").isNull(), F.lit("no_payload"))
-                    .when(F.try_parse_json(payload).isNull(), F.lit("bad_json")))
+                    .when(parse_one_json(payload).isNull(), F.lit("bad_json")))
               .otherwise(F.lit("unknown_task")))
-    checked = rows.withColumn("reason", reason)
-    passing = checked.where(F.col("reason").isNull()).drop("reason")
-    failing = checked.where(F.col("reason").isNotNull()).select("capture_id", "url", "task", "reason")
+    # The reason depends on one row alone, so copies of failures are dropped
+    # on narrow columns and only passing pages move with their content.
+    checked = captures.withColumn("reason", reason)
+    passing = dedupe_captures(checked.where(F.col("reason").isNull()).drop("reason"))
+    failing = dedupe_captures(checked.where(F.col("reason").isNotNull())
+                              .select("capture_id", "url", "task", "reason"))
     return passing, failing

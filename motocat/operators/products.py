@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from motocat.functions.columns import digits_price, strip_ws
+from motocat.functions.columns import digits_price, parse_one_json, strip_ws
 
 PRICE_FIELDS = ["base_price", "net_price", "discount_amount"]
 RECORD_FIELDS = PRICE_FIELDS + ["model", "colors"]
@@ -77,7 +77,7 @@ def parse_payload(payload: Column) -> Column:
     JSON object (duplicate keys are invalid).  ``suspect`` is true when a
     price string lost a decimal mark or a sign.
     """
-    v = F.try_parse_json(strip_ws(payload))
+    v = parse_one_json(strip_ws(payload))
     t = F.schema_of_variant(v)
     falsy = ((t == "VOID")
              | ((t == "BOOLEAN") & ~F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(True)))
@@ -125,7 +125,7 @@ def product_records(pages: DataFrame) -> DataFrame:
 def coerce_payload(pages: DataFrame) -> DataFrame:
     """One row per price field holding a JSON string, with its digits and a
     flag for lost decimal marks or signs; only for JSON-object payloads."""
-    v = F.try_parse_json(strip_ws(F.col("payload")))
+    v = parse_one_json(strip_ws(F.col("payload")))
     objects = (pages.where(F.col("payload").isNotNull())
                .select("page_id", v.alias("v"))
                .where(F.coalesce(F.schema_of_variant("v").startswith("OBJECT<"), F.lit(False))))

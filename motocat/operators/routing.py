@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motocat.plans.broadcast import bounded_broadcast
 
+RYDER_HOST = "rydermx.com"
 # URL substring and site label, in routing order (first match wins).
 SITE_MARKERS = [
     ("vento.com", "vento"),
     ("italika.mx", "italika"),
     ("honda.mx", "honda"),
     ("yamaha-motor", "yamaha"),
-    ("rydermx.com", "ryder"),
+    (RYDER_HOST, "ryder"),
     ("zmoto.com.mx", "zmoto"),
     ("tvsmotor.com", "tvs"),
 ]
@@ -30,8 +30,6 @@ AUTECO_SITES = [("victory", "auteco_victory"), ("tvs", "auteco_tvs"), ("ceronte"
 AUTECO_SUBSITE_HINT = "auteco"
 
 TASKS = ["images", "specs", "product"]
-# Capture profiles hold one row per site and task: a configuration table.
-MAX_PROFILE_ROWS = 10_000
 ROUTED_TASKS = ["images", "specs"]
 
 
@@ -96,10 +94,9 @@ def capture_work_list(classified: DataFrame, profiles: DataFrame) -> DataFrame:
     Image and specification requests need a routed site with a profile row;
     product requests skip routing and all take the product profile.
     """
-    # One row per (site, task), broadcast once its size is checked.
-    per_site = bounded_broadcast(profiles.dropDuplicates(["site", "task"])
-                                 .select(F.col("site").alias("p_site"), F.col("task").alias("p_task"),
-                                         "formats", "wait_ms", "actions"), MAX_PROFILE_ROWS)
+    per_site = (profiles.dropDuplicates(["site", "task"])
+                .select(F.col("site").alias("p_site"), F.col("task").alias("p_task"),
+                        "formats", "wait_ms", "actions"))
     routed = (classified.where(F.col("task").isin(*ROUTED_TASKS) & F.col("site").isNotNull())
               .join(per_site, (F.col("site") == F.col("p_site")) & (F.col("task") == F.col("p_task")))
               .select("page_id", "task", "url", "site", "formats", "wait_ms", "actions"))
@@ -117,7 +114,7 @@ def capture_work_list(classified: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def capture_profile_gaps(classified: DataFrame, profiles: DataFrame) -> DataFrame:
     """Routed (site, task) pairs that requests need but no profile covers."""
-    known = bounded_broadcast(profiles.select("site", "task").distinct(), MAX_PROFILE_ROWS)
+    known = profiles.select("site", "task").distinct()
     return (classified.where(F.col("task").isin(*ROUTED_TASKS) & F.col("site").isNotNull())
             .join(known, ["site", "task"], "left_anti")
             .groupBy("site", "task").agg(F.count(F.lit(1)).alias("n_requests")))

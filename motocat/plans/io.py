@@ -22,10 +22,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def write_and_read(spark: SparkSession, df: DataFrame, path: str,
                    partition_by: list[str] | None = None,
                    sort_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` and return a read-back with the same column order."""
-    cols = df.columns
+    """Write ``df`` and return a read-back with the same columns.
+
+    Reading with the known schema also serves a partitioned table without
+    rows, which leaves no file to infer one from.
+    """
     write_table(df, path, partition_by, sort_by)
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write to ``path`` finished."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

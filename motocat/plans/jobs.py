@@ -10,6 +10,9 @@ wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ from motocat.operators import pages as P
 from motocat.operators import products as PR
 from motocat.operators import routing as R
 from motocat.plans.io import remove_own_folder, write_and_read, write_table
-from motocat.session import job_dir, local_path
+from motocat.session import job_dir
 from motocat.sources.tables import read_table
 
 
@@ -222,15 +225,18 @@ def coerce_payload(spark: SparkSession, root: str) -> DataFrame:
     return PR.coerce_payload(_product_pages(spark, root).where(F.col("status") == "ok"))
 
 
+def _current_records(spark, root):
+    return PR.product_records(_product_pages(spark, root).where(F.col("status") == "ok"))
+
+
 def product_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed product records of accepted payloads.
 
     Rejected payloads are written as ``bad_payload`` status rows beside them;
     a bad payload never fails the job."""
-    pages = _product_pages(spark, root)
-    status = PR.product_status(pages).where(F.col("status") == "bad_payload")
+    status = PR.product_status(_product_pages(spark, root)).where(F.col("status") == "bad_payload")
     write_table(status, job_dir(spark, "product_records", scope=root) + "/rejected")
-    return PR.product_records(pages.where(F.col("status") == "ok"))
+    return _current_records(spark, root)
 
 
 def net_price_check(spark: SparkSession, root: str) -> DataFrame:
@@ -239,14 +245,16 @@ def net_price_check(spark: SparkSession, root: str) -> DataFrame:
     return recs.select("page_id", "net_price", "expected_net", "net_consistent", "price_suspect")
 
 
-def extract_products(spark: SparkSession, root: str) -> DataFrame:
-    """The products table: checked records; pages without one get status rows."""
+def extract_products(spark: SparkSession, root: str, pages: DataFrame | None = None) -> DataFrame:
+    """The products table: checked records; pages without one get status rows.
+
+    ``pages`` are loaded product pages, when a caller has them."""
     base = job_dir(spark, "products", scope=root)
     # Pages are loaded and payloads parsed once; statuses and records are
     # both cut from that staged table.
     staged = job_dir(spark, "staged_product_pages", fresh=True)
-    checked = write_and_read(spark, PR.checked_pages(_product_pages(spark, root)), staged,
-                             sort_by=["page_id"])
+    pages = _product_pages(spark, root) if pages is None else pages
+    checked = write_and_read(spark, PR.checked_pages(pages), staged, sort_by=["page_id"])
     write_table(checked.where(F.col("status") != "ok").select("page_id", "task", "status"), f"{base}/status")
     recs = checked.where(F.col("status") == "ok").select(*PR.CHECKED_COLUMNS)
     products = write_and_read(spark, recs, f"{base}/products", sort_by=["page_id"])
@@ -283,14 +291,14 @@ def price_change_events(spark: SparkSession, root: str) -> DataFrame:
 
 def model_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Net-price range per normalised model name over current records."""
-    return PR.model_price_summary(product_records(spark, root))
+    return PR.model_price_summary(_current_records(spark, root))
 
 
 def color_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Number of product pages offering each colour, per site."""
     req = _t(spark, root, "page_requests").where(F.col("task") == "product")
     sites = R.classify_site(P.latest_requests(req)).select("page_id", "site")
-    recs = product_records(spark, root)
+    recs = _current_records(spark, root)
     return PR.color_catalog(recs.join(sites, "page_id"))
 
 
@@ -336,7 +344,8 @@ def spec_text(spark: SparkSession, root: str) -> DataFrame:
     Specification pages are staged once; each site's rule reads its own
     partition.
     """
-    staged = stage_pages(spark, root, "specs", ["html"]).where(
+    made: list[str] = []
+    staged = stage_pages(spark, root, "specs", ["html"], made).where(
         (F.col("status") == "ok") & F.col("html").isNotNull())
 
     def of(site):
@@ -346,7 +355,7 @@ def spec_text(spark: SparkSession, root: str) -> DataFrame:
     italika = E.italika_specs(of("italika")).select("page_id", F.lit("italika").alias("site"),
                                                     F.lit(1).alias("pos"), "text")
     tvs = E.tvs_specs(of("tvs")).select("page_id", F.lit("tvs").alias("site"), "pos", "text")
-    return honda.unionByName(italika).unionByName(tvs)
+    return _finished(spark, honda.unionByName(italika).unionByName(tvs), "spec_text", made)
 
 
 def ryder_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +380,7 @@ def spec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -
     folder per site, and the table of (page_id, path, content) is returned.
     """
     firsts = tvs_specs(spark, root).where(F.col("pos") == 1).select("page_id", "fragment")
-    models = product_records(spark, root).select("page_id", "model")
+    models = _current_records(spark, root).select("page_id", "model")
     docs = S.spec_documents(firsts.join(models, "page_id", "left"), site_label="TVS")
     base = out_dir or job_dir(spark, "spec_documents", scope=root)
     table = write_and_read(spark, docs.withColumn("site", F.lit("tvs")), f"{base}/table",
@@ -379,46 +388,51 @@ def spec_documents(spark: SparkSession, root: str, out_dir: str | None = None) -
     A.write_files(table.select(F.concat(F.lit("site="), F.col("site"), F.lit("/"),
                                         F.col("folder")).alias("dir"),
                                "name", "content"),
-                  f"{local_path(base)}/files", "dir", "name", "content", nested=True)
+                  f"{base}/files", "dir", "name", "content", nested=True)
     return table.select("page_id", "path", "content")
 
 
 # -- assets ---------------------------------------------------------------------------
 
-def fetch_assets(spark: SparkSession, root: str, fresh: bool = False) -> DataFrame:
-    """Each URL's stored host response, classified; persisted so retries reuse it.
-
-    ``fresh`` writes to a folder of this call alone, for jobs that read the
-    table while other jobs may rewrite the shared one.
-    """
+def fetch_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Each URL's stored host response, classified; persisted so retries reuse it."""
     fetched = A.fetch_assets(_t(spark, root, "asset_responses"))
-    path = job_dir(spark, "fetch_assets", fresh=True) if fresh else job_dir(spark, "fetch_assets", scope=root)
-    return write_and_read(spark, fetched, path, sort_by=["url"])
+    return write_and_read(spark, fetched, job_dir(spark, "fetch_assets", scope=root), sort_by=["url"])
+
+
+def _staged_assets(spark, root, made):
+    """``fetch_assets`` in a folder of this run, which other jobs do not rewrite."""
+    made.append(job_dir(spark, "staged_assets", fresh=True))
+    return write_and_read(spark, A.fetch_assets(_t(spark, root, "asset_responses")), made[-1], sort_by=["url"])
 
 
-def _manifest(spark, root):
+def _manifest(spark, root, made):
     # The download list is the large side of a hot-key split join, which
     # reads it twice (to count keys, then to join), so it comes from a
     # written table rather than from loading the captures twice.
-    pages = stage_pages(spark, root, "images", ["images"]).where(F.col("status") == "ok")
-    fetched = fetch_assets(spark, root, fresh=True)
+    pages = stage_pages(spark, root, "images", ["images"], made).where(F.col("status") == "ok")
+    fetched = _staged_assets(spark, root, made)
     return A.asset_manifest(A.download_list(pages), fetched), fetched
 
 
 def asset_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Download file names per listed image; ok bodies written per page."""
-    manifest, fetched = _manifest(spark, root)
+    made: list[str] = []
+    manifest, fetched = _manifest(spark, root, made)
     base = out_dir or job_dir(spark, "asset_manifest", scope=root)
     table = write_and_read(spark, manifest, f"{base}/manifest", sort_by=["page_id", "pos"])
-    A.write_files(A.manifest_bodies(table, fetched), f"{local_path(base)}/files",
-                  "page_id", "file", "content")
+    A.write_files(A.manifest_bodies(table, fetched), f"{base}/files", "page_id", "file", "content")
+    _remove(spark, made)
     return table.select("page_id", "pos", "url", "file", "ok", "error")
 
 
 def broken_image_links(spark: SparkSession, root: str) -> DataFrame:
     """Listed images whose stored response shows they cannot be downloaded."""
-    manifest, fetched = _manifest(spark, root)
-    return A.broken_image_links(manifest, fetched)
+    made: list[str] = []
+    manifest, fetched = _manifest(spark, root, made)
+    made.append(job_dir(spark, "staged_manifest", fresh=True))
+    manifest = write_and_read(spark, manifest, made[-1])
+    return _finished(spark, A.broken_image_links(manifest, fetched), "broken_image_links", made)
 
 
 def asset_bytes_by_host(spark: SparkSession, root: str) -> DataFrame:
@@ -504,16 +518,16 @@ def resume_capture_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 # -- site maps ------------------------------------------------------------------------------
 
-def site_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Known URLs of every start URL's host."""
+def site_urls(spark: SparkSession, root: str, keyword: str | None = None) -> DataFrame:
+    """Known URLs of every start URL's host, optionally only those with a keyword."""
     return C.site_urls(_t(spark, root, "crawl_starts"), _t(spark, root, "page_requests"),
-                       _t(spark, root, "page_captures"))
+                       _t(spark, root, "page_captures"), keyword)
 
 
 def site_map_closure(spark: SparkSession, root: str) -> DataFrame:
     """Same-host link closure of each start URL with the fewest hops."""
     base = job_dir(spark, "site_map_closure", fresh=True)
-    counter = iter(range(1_000_000))
+    counter = count()
 
     def persist(df):
         return write_and_read(spark, df, f"{base}/step-{next(counter)}")
@@ -522,24 +536,62 @@ def site_map_closure(spark: SparkSession, root: str) -> DataFrame:
 
 # -- whole catalog --------------------------------------------------------------------------
 
-def _routed_pages(spark, root, task, content):
-    return R.classify_site(_task_pages(spark, root, task, content))
+def _remove(spark, made):
+    """Delete the staging folders that a job made."""
+    for path in made:
+        remove_own_folder(spark, path)
+
 
+def _finished(spark, df, job, made):
+    """Write a job's result, then delete the pages it was staged from."""
+    result = write_and_read(spark, df, job_dir(spark, job, fresh=True))
+    _remove(spark, made)
+    return result
 
-def stage_pages(spark: SparkSession, root: str, task: str, content: list[str],
-                made: list[str] | None = None) -> DataFrame:
+
+def stage_pages(spark: SparkSession, root: str, task: str, content: list[str], made: list[str]) -> DataFrame:
     """Load, route and write the pages of one task once, partitioned by site.
 
     Every site rule then reads only its own partition of this table instead
     of loading the captures again, and the table cuts the lineage.  The
-    folder is new for each call; it is appended to ``made`` so a sink can
-    remove it once its own outputs are written.
+    folder is new for each call and is appended to ``made``, so that the job
+    can remove it once its own result is written.
     """
-    pages = _routed_pages(spark, root, task, content)
-    path = job_dir(spark, f"staged_{task}_pages", fresh=True)
-    if made is not None:
-        made.append(path)
-    return write_and_read(spark, pages, path, partition_by=["site"], sort_by=["page_id"])
+    made.append(job_dir(spark, f"staged_{task}_pages", fresh=True))
+    return write_and_read(spark, R.classify_site(_task_pages(spark, root, task, content)), made[-1],
+                          partition_by=["site"], sort_by=["page_id"])
+
+
+class _CatalogPages:
+    """All requested page tasks, loaded from the captures in one pass and staged by task and site."""
+
+    def __init__(self, spark, root, content, made):
+        captures = _t(spark, root, "page_captures")
+        if "html" not in content:
+            # Statuses read HTML of one site only, for its <h1> check.
+            captures = captures.withColumn("html", F.when(F.col("url").contains(R.RYDER_HOST), F.col("html")))
+        loaded = R.classify_site(P.load_pages(_t(spark, root, "page_requests"), captures,
+                                              sorted({"html", *content})))
+        kind = F.when(F.col("task").isin(*R.TASKS), F.col("task")).otherwise("other")
+        made.append(job_dir(spark, "staged_all_pages", fresh=True))
+        self.all = write_and_read(spark, loaded.withColumn("kind", kind), made[-1],
+                                  partition_by=["kind", "site"], sort_by=["page_id"])
+
+    def of(self, kind):
+        return self.all.where(F.col("kind") == kind).drop("kind")
+
+    def sites(self):
+        return self.all.select("page_id", "task", "site")
+
+    def status(self):
+        """Exactly one status per requested page task."""
+        images = self.of("images")
+        ryder = images.where((F.col("site") == "ryder") & F.col("html").isNotNull())
+        return CT.page_status(images.drop("html"), E.ryder_models(ryder), self.of("specs"),
+                              self.of("product"), self.of("other"))
+
+
+CATALOG_CONTENT = ["html", "images", "links", "payload"]
 
 
 def _extract_images(spark, root, staged):
@@ -553,72 +605,48 @@ def _extract_specs(staged):
 
 def extract_images(spark: SparkSession, root: str) -> DataFrame:
     """Ordered image rows of every requested image page by its site's rule."""
-    return _extract_images(spark, root, stage_pages(spark, root, "images", ["images", "html"]))
+    made: list[str] = []
+    images = _extract_images(spark, root, stage_pages(spark, root, "images", ["images", "html"], made))
+    return _finished(spark, images, "page_images", made)
 
 
 def extract_specs(spark: SparkSession, root: str) -> DataFrame:
     """Specification fragments and links of every requested specification page."""
-    return _extract_specs(stage_pages(spark, root, "specs", ["html", "links"]))
-
-
-def _status(spark, root, image_pages=None, spec_pages=None, made=None):
-    """Statuses from one load of every requested page task (listed images and
-    payload only); Ryder's <h1> check reads the HTML of Ryder image pages.
-    Staged image or specification pages, when a caller has them, are used
-    instead of the matching slice."""
-    loaded = R.classify_site(P.load_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"),
-                                          ["images", "payload"]))
-    # Written once, so the per-task slices below read this table instead of
-    # each loading the captures again.
-    staged = job_dir(spark, "staged_all_pages", fresh=True)
-    if made is not None:
-        made.append(staged)
-    pages = write_and_read(spark, loaded, staged, partition_by=["site"], sort_by=["page_id"])
-    task = F.col("task")
-    if image_pages is None:
-        images = pages.where(task == "images")
-        ryder = _site_pages(spark, root, "images", ["ryder"], ["html"])
-    else:
-        images = image_pages.drop("html")
-        ryder = image_pages.where(F.col("site") == "ryder")
-    models = E.ryder_models(ryder.where(F.col("html").isNotNull()))
-    specs = spec_pages if spec_pages is not None else pages.where(task == "specs")
-    products = pages.where(task == "product")
-    others = pages.where(~task.isin(*R.TASKS))
-    return CT.page_status(images, models, specs, products, others)
+    made: list[str] = []
+    specs = _extract_specs(stage_pages(spark, root, "specs", ["html", "links"], made))
+    return _finished(spark, specs, "page_specs", made)
 
 
 def page_status(spark: SparkSession, root: str) -> DataFrame:
     """Exactly one status per requested page task."""
-    return _status(spark, root)
+    made: list[str] = []
+    return _finished(spark, _CatalogPages(spark, root, ["images", "payload"], made).status(), "page_status", made)
 
 
 def status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Requested page tasks per site, task and status."""
-    return CT.status_summary(_status(spark, root), classify_site(spark, root))
+    made: list[str] = []
+    pages = _CatalogPages(spark, root, ["images", "payload"], made)
+    return _finished(spark, CT.status_summary(pages.status(), pages.sites()), "status_summary", made)
 
 
 def build_catalog(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Route and extract every requested page and write the catalog tables
     (images, specs, products, status) under ``out_dir``.
 
-    Image and specification pages are staged once and shared by the rules
-    and the statuses.  Returns the status table as written, with each row's
-    site.
+    The captures are loaded once for all rules and statuses.  Returns the
+    status table as written, with each row's site.
     """
     base = out_dir or job_dir(spark, "catalog", scope=root)
     made: list[str] = []
-    image_pages = stage_pages(spark, root, "images", ["images", "html"], made)
-    spec_pages = stage_pages(spark, root, "specs", ["html", "links"], made)
-    write_table(_extract_images(spark, root, image_pages), f"{base}/page_images", sort_by=["page_id", "pos"])
-    write_table(_extract_specs(spec_pages), f"{base}/page_specs", sort_by=["page_id", "pos"])
-    write_table(extract_products(spark, root), f"{base}/products", sort_by=["page_id"])
-    status = (_status(spark, root, image_pages, spec_pages, made)
-              .join(classify_site(spark, root).select("page_id", "task", "site"), ["page_id", "task"], "left"))
-    write_table(status, f"{base}/page_status", sort_by=["page_id", "task"])
-    for path in made:
-        remove_own_folder(spark, path)
-    return spark.read.parquet(f"{base}/page_status").select(*status.columns)
+    pages = _CatalogPages(spark, root, CATALOG_CONTENT, made)
+    write_table(_extract_images(spark, root, pages.of("images")), f"{base}/page_images", sort_by=["page_id", "pos"])
+    write_table(_extract_specs(pages.of("specs")), f"{base}/page_specs", sort_by=["page_id", "pos"])
+    write_table(extract_products(spark, root, pages.of("product")), f"{base}/products", sort_by=["page_id"])
+    status = write_and_read(spark, pages.status().join(pages.sites(), ["page_id", "task"], "left"),
+                            f"{base}/page_status", sort_by=["page_id", "task"])
+    _remove(spark, made)
+    return status
 
 
 def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -626,31 +654,22 @@ def catalog_export(spark: SparkSession, root: str, out_dir: str | None = None) -
     (table, site, n_rows) read back from what was written."""
     base = out_dir or job_dir(spark, "catalog_export", scope=root)
     made: list[str] = []
-    image_pages = stage_pages(spark, root, "images", ["images", "html"], made)
-    spec_pages = stage_pages(spark, root, "specs", ["html", "links"], made)
-    sites = classify_site(spark, root).select("page_id", "task", "site")
-    product_sites = sites.where(F.col("task") == "product").select("page_id", "site")
-    image_sites = image_pages.select("page_id", "site")
-    fetched = fetch_assets(spark, root, fresh=True)
-    downloads = A.download_list(image_pages.where(F.col("status") == "ok"))
+    pages = _CatalogPages(spark, root, CATALOG_CONTENT, made)
+    images, products = pages.of("images"), pages.of("product")
+    downloads = A.download_list(images.where(F.col("status") == "ok"))
     tables = {
-        "products": extract_products(spark, root).join(product_sites, "page_id", "left"),
-        "page_images": _extract_images(spark, root, image_pages),
-        "page_specs": _extract_specs(spec_pages),
-        "asset_manifest": A.asset_manifest(downloads, fetched).join(image_sites, "page_id", "left"),
-        "page_status": _status(spark, root, image_pages, spec_pages, made).join(sites, ["page_id", "task"],
-                                                                               "left"),
+        "products": extract_products(spark, root, products).join(products.select("page_id", "site"), "page_id", "left"),
+        "page_images": _extract_images(spark, root, images),
+        "page_specs": _extract_specs(pages.of("specs")),
+        "asset_manifest": (A.asset_manifest(downloads, _staged_assets(spark, root, made))
+                           .join(images.select("page_id", "site"), "page_id", "left")),
+        "page_status": pages.status().join(pages.sites(), ["page_id", "task"], "left"),
     }
-    for name, df in tables.items():
-        write_table(df, f"{base}/{name}", partition_by=["site"])
-    for path in made:
-        remove_own_folder(spark, path)
-    counts = None
-    for name in tables:
-        part = (spark.read.parquet(f"{base}/{name}").groupBy("site").agg(F.count(F.lit(1)).alias("n_rows"))
-                .select(F.lit(name).alias("table"), "site", "n_rows"))
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+    counts = [write_and_read(spark, df, f"{base}/{name}", partition_by=["site"])
+              .groupBy("site").agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("table"), "site", "n_rows") for name, df in tables.items()]
+    _remove(spark, made)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def download_assets(spark: SparkSession, root: str, fetch=None, out_dir: str | None = None,
@@ -670,21 +689,23 @@ def download_assets(spark: SparkSession, root: str, fetch=None, out_dir: str | N
     fetched = A.fetch_assets(stored.drop("attempts"))
     table = write_and_read(spark, A.asset_manifest(downloads, fetched), f"{base}/manifest",
                            sort_by=["page_id", "pos"])
-    A.write_files(A.manifest_bodies(table, fetched), f"{local_path(base)}/files",
+    A.write_files(A.manifest_bodies(table, fetched), f"{base}/files",
                   "page_id", "file", "content")
     return table.select("page_id", "pos", "url", "file", "ok", "error")
 
 
 def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per requested page: task statuses, catalog rows held, and completeness."""
-    image_pages = stage_pages(spark, root, "images", ["images", "html"])
-    spec_pages = stage_pages(spark, root, "specs", ["html", "links"])
-    products = PR.product_records(_product_pages(spark, root).where(F.col("status") == "ok"))
-    return CT.catalog_coverage(_status(spark, root, image_pages, spec_pages),
-                               _extract_images(spark, root, image_pages), _extract_specs(spec_pages),
-                               products)
+    made: list[str] = []
+    pages = _CatalogPages(spark, root, CATALOG_CONTENT, made)
+    products = PR.product_records(pages.of("product").where(F.col("status") == "ok"))
+    coverage = CT.catalog_coverage(pages.status(), _extract_images(spark, root, pages.of("images")),
+                                   _extract_specs(pages.of("specs")), products)
+    return _finished(spark, coverage, "catalog_coverage", made)
 
 
 def generated_image_checks(spark: SparkSession, root: str) -> DataFrame:
     """Generated gallery and variant image URLs checked against stored host answers."""
-    return CT.generated_image_checks(extract_images(spark, root), fetch_assets(spark, root, fresh=True))
+    made: list[str] = []
+    checks = CT.generated_image_checks(extract_images(spark, root), _staged_assets(spark, root, made))
+    return _finished(spark, checks, "generated_image_checks", made)

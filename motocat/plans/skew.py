@@ -8,8 +8,8 @@ with more than ``rows_per_split`` rows ``ceil(count / rows_per_split)`` salt
 values: the large side's rows of that key are spread over them by a
 deterministic hash, and the small side's rows of that key are copied once per
 salt.  Other keys keep salt 0, so they are neither copied nor moved.  The
-table of hot keys is at most (rows of the large side / rows_per_split) long
-and reaches the driver and the broadcast only after that size is checked.
+table of hot keys is written once; Spark broadcasts it only below its own size
+threshold.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motocat.plans.io import write_and_read
+from motocat.session import job_dir
+
 
 # A key with more rows than this on the large side is split.
 ROWS_PER_SPLIT = 1_000_000
-# Hot-key tables longer than this are not broadcast (the join still works).
-MAX_HOT_KEYS = 100_000
 
 
 def hot_keys(big: DataFrame, on: list[str], rows_per_split: int) -> DataFrame:
@@ -37,23 +38,17 @@ def split_hot_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "
 
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept); the result
     equals the plain join.  Null keys never match, as in the plain join.
-    The hot keys are counted with one aggregate; without any, this is the
-    plain join.  More than ``MAX_HOT_KEYS`` of them (a large side of over
-    ``MAX_HOT_KEYS * rows_per_split`` rows) leave the split to adaptive
-    execution's skew handling.
+    A row's part depends on its own columns alone, so a task that runs again
+    deals its rows alike, in whatever order they arrive.
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join keeps the large side: use inner or left")
-    found = hot_keys(big, on, rows_per_split)
-    # At most MAX_HOT_KEYS + 1 small rows reach the driver.
-    rows = found.limit(MAX_HOT_KEYS + 1).collect()
-    if not rows or len(rows) > MAX_HOT_KEYS:
+    spark = big.sparkSession
+    hot = write_and_read(spark, hot_keys(big, on, rows_per_split), job_dir(spark, "hot_keys", fresh=True))
+    if hot.isEmpty():
         return big.join(small, on, how)
-    hot = F.broadcast(big.sparkSession.createDataFrame(rows, found.schema))
     splits = F.coalesce(F.col("_splits"), F.lit(1))
-    # A hash of the whole row and its position in its partition: the same
-    # input partition gives the same salts when a task is run again.
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id())
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_salted = (big.join(hot, on, "left")
                   .withColumn("_salt", F.pmod(row_hash, splits).cast("int")).drop("_splits"))
     small_salted = (small.join(hot, on, "left")

@@ -104,7 +104,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:") or os.path.isabs(path)

@@ -8,8 +8,7 @@ from motocat.sources.tables import (
     PAGE_REQUESTS,
     SCHEMAS,
     read_table,
-    read_tables,
 )
 
 __all__ = ["ASSET_RESPONSES", "CAPTURE_PROFILES", "CRAWL_STARTS", "PAGE_CAPTURES",
-           "PAGE_REQUESTS", "SCHEMAS", "read_table", "read_tables"]
+           "PAGE_REQUESTS", "SCHEMAS", "read_table"]

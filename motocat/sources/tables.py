@@ -67,20 +67,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, root, name) for name in names}
-
-
-class Tables:
-    """Lazy accessor for the input tables under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

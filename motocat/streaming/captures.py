@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from motocat.plans.io import is_complete
 from motocat.sources.tables import PAGE_CAPTURES
 
 
@@ -23,11 +24,10 @@ def capture_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
                    files_per_trigger: int | None = None) -> DataFrame:
     """Stream the capture files of ``folder`` (optionally only ``file_glob``)."""
     reader = spark.readStream.schema(PAGE_CAPTURES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # As part of the path, the pattern also matches a table that is a folder of files.
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}" if file_glob else folder)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -76,7 +76,10 @@ def fold_log(spark: SparkSession, base: str, schema, fold) -> DataFrame:
         return fold(log).select(*cols)
     newest = log.agg(F.max("batch_id")).first()[0]
     snaps = read_log(spark, f"{base}/snapshots", schema)
-    upto = snaps.agg(F.max("upto")).first()[0] if "upto" in snaps.columns else None
+    known = (snaps.select("upto").distinct().orderBy(F.desc("upto")).toLocalIterator()
+             if "upto" in snaps.columns else [])
+    # A snapshot whose write was cut off is passed over.
+    upto = next((r[0] for r in known if is_complete(spark, f"{base}/snapshots/upto={r[0]}")), None)
     if upto is not None and (newest is None or upto >= newest):
         return snaps.where(F.col("upto") == upto).select(*cols)
     parts = log.where(F.col("batch_id") > upto) if upto is not None else log

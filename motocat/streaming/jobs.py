@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from motocat.operators import monitoring as M
 from motocat.operators import pages as P
 from motocat.operators import products as PR
-from motocat.plans.io import remove_own_folder, write_table
+from motocat.plans.io import remove_own_folder, write_and_read, write_table
 from motocat.session import job_dir
 from motocat.sources.tables import PAGE_CAPTURES, read_table
 from motocat.streaming.captures import (batch_writer, capture_stream, fold_log, read_log,
@@ -199,55 +199,53 @@ def _newest_record(parts: DataFrame) -> DataFrame:
 DAY_MICROS = 86_400 * 1_000_000
 
 
+URL_RECORD_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("r", RECORD_TYPE)])
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("window", T.LongType()), T.StructField("rows", T.LongType()),
+    T.StructField("ids", T.StringType()), T.StructField("version", T.LongType())])
+
+
 def incremental_catalog_upsert(spark: SparkSession, root: str, out_dir: str | None = None,
                                batch_days: int = 30) -> DataFrame:
-    """Merge captures, in batches of ``batch_days`` of arrival time, into a
+    """Merge captures, in windows of ``batch_days`` of arrival time, into a
     product catalog keyed by page_id.
 
-    Each batch's newest accepted record per requested page is merged with the
-    catalog so far by keeping the newer record per page, and the merged
-    catalog is written as a new version.  A ledger records every merged
-    batch with its version; a rerun skips the batches it lists, so rerunning
-    changes nothing.
+    The stored table keeps the newest accepted record of every URL, and pages
+    are looked up in it at the end, so a page requested later finds its record
+    too.  A ledger holds each merged window with a fingerprint of its captures
+    and the table version it led to.  A rerun skips windows that have not
+    changed and merges those that have again, which cannot undo anything: the
+    newer record of a URL always wins.
     """
     base = out_dir or job_dir(spark, "incremental_catalog_upsert", scope=root)
-    captures = read_table(spark, root, "page_captures")
-    requested = _requested_products(spark, root)
     span = batch_days * DAY_MICROS
-    batch_of = F.floor(F.unix_micros("received_at") / F.lit(span)).cast("long")
-    ledger_path = f"{base}/ledger"
-    ledger_schema = T.StructType([T.StructField("batch", T.LongType()),
-                                  T.StructField("version", T.StringType())])
-    done = {r["batch"]: r["version"]
-            for r in read_log(spark, ledger_path, ledger_schema, recursive=True).collect()}
-    # Batch numbers with captures are a handful of integers: the work plan.
-    batches = sorted(r[0] for r in captures.select(batch_of.alias("b")).distinct().collect())
-    pending = [b for b in batches if b not in done]
-    staged_path = job_dir(spark, "staged_upsert_batches", fresh=True)
-    if pending:
-        # One pass over the captures reduces every pending batch to its newest
-        # accepted record per URL; the merges below read only this table.
-        fresh_rows = captures.withColumn("batch", batch_of).where(F.col("batch").isin(*pending))
-        per_batch = (accepted_records(fresh_rows, carry=["batch"])
-                     .groupBy("batch", "url").agg(F.max("r").alias("r")))
-        write_table(per_batch, staged_path, partition_by=["batch"])
-        staged = spark.read.parquet(staged_path)
-    current = None
-    for b in batches:
-        if b in done:
-            current = done[b]
-            continue
-        fresh = newest_per_page(staged.where(F.col("batch") == b).select("url", "r"), requested)
-        if current is not None:
-            fresh = fresh.unionByName(spark.read.schema(CATALOG_LOG_SCHEMA).parquet(current))
-        merged = fresh.groupBy("page_id").agg(F.max("r").alias("r"))
-        version = f"{base}/versions/batch={b}"
-        write_table(merged, version, sort_by=["page_id"])
-        spark.createDataFrame([(b, version)], ledger_schema) \
-            .write.mode("overwrite").parquet(f"{ledger_path}/batch_{b}")
-        current = version
-    if pending:
+    window = F.coalesce(F.floor(F.unix_micros("received_at") / F.lit(span)), F.lit(-1)).cast("long")
+    captures = read_table(spark, root, "page_captures").withColumn("window", window)
+    ledger = read_log(spark, f"{base}/ledger", LEDGER_SCHEMA, recursive=True).orderBy("version").collect()
+    merged = {r["window"]: (r["rows"], r["ids"]) for r in ledger}
+    version = ledger[-1]["version"] if ledger else 0
+    # One row for each window: a handful of numbers.
+    found = captures.groupBy("window").agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("capture_id").cast("decimal(38,0)")).cast("string")).collect()
+    changed = sorted((w, n, ids) for w, n, ids in found if merged.get(w) != (n, ids))
+
+    def table(number: int) -> DataFrame:
+        path = f"{base}/versions/{number}"
+        return spark.read.schema(URL_RECORD_SCHEMA).parquet(path) if number else \
+            spark.createDataFrame([], URL_RECORD_SCHEMA)
+
+    if changed:
+        staged_path = job_dir(spark, "staged_upsert_windows", fresh=True)
+        fresh = captures.where(F.col("window").isin([w for w, _, _ in changed]))
+        # One pass over the captures serves all merges below.
+        staged = write_and_read(spark, accepted_records(fresh, carry=["window"])
+                                .groupBy("url", "window").agg(F.max("r").alias("r")),
+                                staged_path, partition_by=["window"])
+        for w, n, ids in changed:
+            newest = (staged.where(F.col("window") == w).select("url", "r").unionByName(table(version))
+                      .groupBy("url").agg(F.max("r").alias("r")))
+            version += 1
+            write_table(newest, f"{base}/versions/{version}", sort_by=["url"])
+            write_table(spark.createDataFrame([(w, n, ids, version)], LEDGER_SCHEMA), f"{base}/ledger/{version}")
         remove_own_folder(spark, staged_path)
-    if current is None:
-        return catalog_table(spark.createDataFrame([], CATALOG_LOG_SCHEMA))
-    return catalog_table(spark.read.schema(CATALOG_LOG_SCHEMA).parquet(current))
+    return catalog_table(_requested_products(spark, root).join(table(version), "url").select("page_id", "r"))

@@ -92,7 +92,7 @@ def test_repartitioning_changes_nothing(spark, sf001):
     from motocat.plans import jobs
     from motocat.sources.tables import read_table
     from tests.helpers import spark_rows
-    staged = jobs.stage_pages(spark, sf001, "images", ["images", "html"]).where("status = 'ok'")
+    staged = jobs.stage_pages(spark, sf001, "images", ["images", "html"], []).where("status = 'ok'")
     responses = read_table(spark, sf001, "asset_responses")
     one = CT.site_images(staged.repartition(1), staged.repartition(1), responses.repartition(1))
     many = CT.site_images(staged.repartition(13, "url"), staged.repartition(7), responses.repartition(11))
