@@ -35,7 +35,7 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 NEVER = float("-inf")
 # Words in each of two generations; those met again outlive a change.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 16
 REMEMBERED_PAIRS = 1 << 20
 LONGEST_REMEMBERED = 64
 # Characters whose words are held at once.
@@ -58,7 +58,6 @@ class PieceTable:
         from sentencepiece import SentencePieceProcessor
         vocabulary = SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
-        spelled = [b""] * size
         self.byte_ids = [0] * 256
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
@@ -66,14 +65,9 @@ class PieceTable:
             piece = vocabulary.id_to_piece(i)
             if vocabulary.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                spelled[i] = bytes([int(piece[3:5], 16)])
-            elif vocabulary.is_unknown(i):
-                spelled[i] = " ⁇ ".encode()
-            elif not vocabulary.is_control(i):
+            elif not vocabulary.is_unknown(i) and not vocabulary.is_control(i):
                 self.ids[piece] = i
                 self.scores[piece] = vocabulary.get_score(i)
-                spelled[i] = piece.replace(SPACE, " ").encode()
-        self.spelled = pa.array(spelled, pa.binary())
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that hold a space mark after a letter are not supported")
         # Read from a piece's end: for each character what may stand before it, and the piece that starts here.
@@ -188,17 +182,28 @@ class PieceTable:
             if len(word) > LONGEST_REMEMBERED:
                 del self.words[word]
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The texts of lists of ids, with the space that encoding puts first."""
-        pieces = pa.ListArray.from_arrays(lists.offsets, self.spelled.take(lists.values))
-        return pc.binary_join(pieces, b"")
-
 
 @lru_cache(maxsize=2)
 def _table(model: bytes) -> PieceTable:
     return PieceTable(model)
 
 
+@lru_cache(maxsize=2)
+def _spelling(model: bytes) -> pa.Array:
+    """What each token id stands for, in UTF-8 bytes."""
+    from sentencepiece import SentencePieceProcessor
+    vocabulary = SentencePieceProcessor(model_proto=model)
+
+    def spell(i: int) -> bytes:
+        piece = vocabulary.id_to_piece(i)
+        if vocabulary.is_byte(i):
+            return bytes([int(piece[3:5], 16)])
+        if vocabulary.is_control(i):
+            return b""
+        return (" ⁇ " if vocabulary.is_unknown(i) else piece.replace(SPACE, " ")).encode()
+    return pa.array([spell(i) for i in range(vocabulary.get_piece_size())], pa.binary())
+
+
 def read_model(path: str) -> bytes:
     """A model file's bytes, which travel to the tasks; the file need not exist there."""
     with open(path, "rb") as file:
@@ -214,7 +219,8 @@ def encode(text: Column, model: bytes) -> Column:
         offsets = np.cumsum([0, *map(len, each)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                         pa.array(np.concatenate(each) if each else [], pa.int32()))
-    return of(text)
+    # Not merged into later expressions, which would encode once for each use of the ids.
+    return of.asNondeterministic()(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -224,10 +230,12 @@ def decode(ids: Column, model: bytes) -> Column:
     """
     @F.arrow_udf(T.StringType())
     def of(lists: pa.Array) -> pa.Array:
-        texts = _table(model).decode(lists)
+        tokens = pa.ListArray.from_arrays(lists.offsets, _spelling(model).take(lists.values))
+        texts = pc.binary_join(tokens, b"")
         try:
             texts = texts.fill_null(b"").cast(pa.string())
         except pa.ArrowInvalid:
             texts = pa.array([(t or b"").decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+        # Encoding puts one space first.
         return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
     return of(ids)
