@@ -210,17 +210,32 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _encoded(texts: pa.Array, model: bytes) -> pa.ListArray:
+    each = list(_table(model).encode(t.decode("utf-8", "replace") for t in utf8(texts)))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, each)]), pa.int32()),
+                                    pa.array(np.concatenate(each) if each else [], pa.int32()))
+
+
+def _decoded(lists: pa.ListArray, model: bytes) -> pa.Array:
+    tokens = pa.ListArray.from_arrays(lists.offsets, _spelling(model).take(lists.values))
+    texts = pc.binary_join(tokens, b"")
+    try:
+        texts = texts.fill_null(b"").cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([(t or b"").decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+    # Encoding puts one space first.
+    return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+
+
+IDS = T.ArrayType(T.IntegerType())
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Token ids of each whole text, without begin or end ids; null and empty texts have none."""
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(IDS)
     def of(texts: pa.Array) -> pa.Array:
-        table = _table(model)
-        each = list(table.encode(t.decode("utf-8", "replace") for t in utf8(texts)))
-        offsets = np.cumsum([0, *map(len, each)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(np.concatenate(each) if each else [], pa.int32()))
-    # Not merged into later expressions, which would encode once for each use of the ids.
-    return of.asNondeterministic()(text)
+        return _encoded(texts, model)
+    return of(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -230,12 +245,18 @@ def decode(ids: Column, model: bytes) -> Column:
     """
     @F.arrow_udf(T.StringType())
     def of(lists: pa.Array) -> pa.Array:
-        tokens = pa.ListArray.from_arrays(lists.offsets, _spelling(model).take(lists.values))
-        texts = pc.binary_join(tokens, b"")
-        try:
-            texts = texts.fill_null(b"").cast(pa.string())
-        except pa.ArrowInvalid:
-            texts = pa.array([(t or b"").decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
-        # Encoding puts one space first.
-        return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+        return _decoded(lists, model)
     return of(ids)
+
+
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """Struct of each text's ``ids`` and the text ``decoded`` from them, in one pass.
+
+    ``decode(encode(text))`` beside ``encode(text)`` would encode twice, or hold
+    two Python workers for each task.
+    """
+    @F.arrow_udf(T.StructType([T.StructField("ids", IDS), T.StructField("decoded", T.StringType())]))
+    def of(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, model)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, model)], ["ids", "decoded"])
+    return of(text)

@@ -107,10 +107,8 @@ def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, and digests of its tokens and of the text they decode to."""
-    model = piece_model()
-    tokens = _read(spark, root, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    decoded = tokens.select("doc_id", "ids", pieces.decode(F.col("ids"), model).alias("decoded"))
-    return decoded.select(
+    read_back = pieces.encode_and_decode(F.col("text"), piece_model())
+    return _read(spark, root, "documents").select("doc_id", read_back.alias("t")).select("doc_id", "t.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
