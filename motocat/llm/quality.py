@@ -165,11 +165,10 @@ def learn(counted: DataFrame, counts: str = "counts") -> VoteModel:
     """Fit the rules' accuracies on all documents of ``counted`` that pass the base checks."""
     c = F.col(counts)
     names = [f"v{i}" for i in range(len(votes(c)))]
-    # Failed documents are left out after counting; a filter before would count every text twice.
+    # Failed documents are left out here; as a filter Spark would move it down and count every text twice.
     rows = (counted.select(base_failed(c).alias("failed"), *[v.alias(n) for v, n in zip(votes(c), names)])
-            .groupBy("failed", *names).count().where("not failed").drop("failed")
-            .collect())  # at most 3 ** len(names) rows
-    table = np.array([tuple(r) for r in rows], dtype=np.int64).reshape(-1, len(names) + 1)
+            .groupBy("failed", *names).count().collect())  # at most 2 * 3 ** len(names) rows
+    table = np.array([tuple(r)[1:] for r in rows if not r["failed"]], dtype=np.int64).reshape(-1, len(names) + 1)
     return fit_votes(table[:, :-1], table[:, -1])
 
 
