@@ -64,7 +64,8 @@ def parse_one_json(c: Column | str) -> Column:
     text = _col(c)
     alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
              & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    return F.when(alone, F.try_parse_json(text))
+    # The condition stays inside, so that expressions using the value share one parse.
+    return F.try_parse_json(F.when(alone, text))
 
 
 def host_of(c: Column | str) -> Column:
