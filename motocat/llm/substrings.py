@@ -7,8 +7,10 @@ windows are judged on the input texts, never on what is left of them.
 Each window belongs to the bucket of its minimiser, the least hash among its
 runs of ``GRAM`` words, so equal windows always meet.  Neighbouring windows
 mostly share their minimiser and travel together as one packed string, which
-moves each word about three times instead of ``WINDOW`` times.  Two steps keep
-most of the text where it is:
+moves each word about three times instead of ``WINDOW`` times.  Windows of a
+minimiser that more than ``CROWD`` places share, a common phrase in ever new
+surroundings, are dealt one by one by their own hash instead, so no bucket holds
+more than ``CROWD`` different strings.  Two steps keep most of the text where it is:
 
 * a first pass counts minimisers; a window that repeats has a minimiser that
   occurs twice, so strings whose minimiser occurs once stay at home.  The
@@ -33,8 +35,10 @@ from motocat.llm.words import shuffle_partitions, text_key, utf8
 
 WINDOW = 35
 GRAM = 8
-# A bitmap of 2 ** BITMAP_BITS bits (16 MB) marks the repeated minimisers.
+# Bitmaps of 2 ** BITMAP_BITS bits (16 MB each) mark the repeated and the crowded minimisers.
 BITMAP_BITS = 27
+# Places of one minimiser that may meet in one bucket.
+CROWD = 1_000
 # Low bits of a minimiser hold its place, so that a periodic text shows it twice.
 PLACE_BITS = 20
 # Strings a task remembers in order to send equal ones once.
@@ -71,8 +75,8 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.empty(0, np.int64)
 
 
-def repeated_minimisers(docs: DataFrame, text: str, window: int) -> np.ndarray:
-    """Bitmap of the minimisers that occur at two places or more in the corpus."""
+def repeated_minimisers(docs: DataFrame, text: str, window: int, crowd: int = CROWD) -> np.ndarray:
+    """Two bitmaps: minimisers at two places or more in the corpus, and those at more than ``crowd``."""
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, np.int64)]
@@ -82,15 +86,17 @@ def repeated_minimisers(docs: DataFrame, text: str, window: int) -> np.ndarray:
             yield pa.record_batch({"bucket": np.concatenate(found)})
 
     slot = F.shiftrightunsigned("bucket", 64 - PLACE_BITS - BITMAP_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
     rows = (docs.select(text).mapInArrow(occurrences, "bucket long")
             .groupBy("bucket").count().where("count > 1")
             .groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"),
-                                          slot.bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
-            .toArrow())  # at most 2 ** (BITMAP_BITS - 6) rows of 12 bytes
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return bitmap.view(np.uint64)
+            .agg(F.bit_or(bit).alias("repeated"),
+                 F.bit_or(F.when(F.col("count") > crowd, bit).otherwise(0)).alias("crowded"))
+            .toArrow())  # at most 2 ** (BITMAP_BITS - 6) rows of 20 bytes
+    bitmaps = np.zeros((2, 1 << (BITMAP_BITS - 6)), np.int64)
+    for bitmap, name in zip(bitmaps, ["repeated", "crowded"]):
+        bitmap[rows["word"].to_numpy()] = rows[name].to_numpy()
+    return bitmaps.view(np.uint64)
 
 
 PACKED = T.StructType([
@@ -108,8 +114,8 @@ def _table(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
                            schema.names)
 
 
-def _packed_windows(text: bytes, window: int, bitmap: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
-    """(bucket, first word, word after the last, words) of each string worth sending."""
+def _packed_windows(text: bytes, window: int, bitmaps: np.ndarray) -> Iterator[tuple[int, int, int, bytes, bool]]:
+    """(bucket, first word, word after the last, words, crowded) of each string worth sending."""
     words = text.split()
     buckets = minimisers(words, window) >> np.uint64(PLACE_BITS)
     starts = _changes(buckets)
@@ -117,34 +123,68 @@ def _packed_windows(text: bytes, window: int, bitmap: np.ndarray) -> Iterator[tu
         return
     ends = np.r_[starts[1:], len(buckets)] + window - 1
     slots = buckets[starts] >> np.uint64(64 - PLACE_BITS - BITMAP_BITS)
-    known = (bitmap[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
-    for start, end in zip(starts[known].tolist(), ends[known].tolist()):
-        yield int(buckets[start]), start, end, b" ".join(words[start:end])
+    known, crowded = (bitmaps[:, (slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+    for start, end, crowd in zip(starts[known].tolist(), ends[known].tolist(), crowded[known].tolist()):
+        yield int(buckets[start]), start, end, b" ".join(words[start:end]), crowd
 
 
-def _send(window: int, bitmap) -> object:
+def _windows(packed: bytes, window: int) -> Iterator[bytes]:
+    words = packed.split(b" ")
+    return (b" ".join(words[i:i + window]) for i in range(len(words) - window + 1))
+
+
+class Met:
+    """Strings that a task has met lately, each with its first place until that is reported."""
+
+    def __init__(self):
+        self.first: dict[bytes, tuple | None] = {}
+
+    def again(self, packed: bytes, place: tuple) -> list[tuple]:
+        """Places to report because an equal string was met before; none for a new string."""
+        name = xxhash.xxh3_128_digest(packed)
+        if name in self.first:
+            first, self.first[name] = self.first[name], None
+            return [first, place] if first else [place]
+        if len(self.first) >= REMEMBERED:
+            self.first.clear()
+        self.first[name] = place
+        return []
+
+
+def _report(rows: list[tuple], places: list[tuple]) -> None:
+    """Add places of repeats; one that continues the row before is joined to it."""
+    for doc, key, start, end in places:
+        last = rows[-1] if rows else None
+        if last and last[5] is None and last[1:3] == (doc, key) and last[3] <= start <= last[4]:
+            rows[-1] = (doc, doc, key, last[3], max(end, last[4]), None)
+        else:
+            rows.append((doc, doc, key, start, end, None))
+
+
+def _send(window: int, bitmaps) -> object:
     """Packed strings of a task's documents; places of strings it has sent already come without one."""
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: dict[bytes, tuple | None] = {}
+        strings, single = Met(), Met()
         rows: list[tuple] = []
         for batch in batches:
             ids, keys = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for doc, key, text in zip(ids, keys, utf8(batch.column(2))):
-                for bucket, start, end, packed in _packed_windows(text, window, bitmap.value):
-                    name = xxhash.xxh3_128_digest(packed)
-                    if name in sent:
-                        if first := sent[name]:
-                            rows.append((first[0], *first, None))
-                            sent[name] = None
-                        rows.append((doc, doc, key, start, end, None))
-                        continue
-                    if len(sent) >= REMEMBERED:
-                        sent.clear()
-                    sent[name] = (doc, key, start, end)
-                    rows.append((bucket, doc, key, start, end, packed))
-                if len(rows) >= ROWS_AT_ONCE:
-                    yield _table(rows, PACKED)
-                    rows = []
+                for bucket, start, end, packed, crowded in _packed_windows(text, window, bitmaps.value):
+                    if places := strings.again(packed, (doc, key, start, end)):
+                        _report(rows, places)
+                    elif not crowded:
+                        rows.append((bucket, doc, key, start, end, packed))
+                    else:
+                        for at, content in enumerate(_windows(packed, window), start):
+                            place = (doc, key, at, at + window)
+                            if places := single.again(content, place):
+                                _report(rows, places)
+                            else:
+                                own = xxhash.xxh3_64_intdigest(content) >> 1
+                                rows.append((own, *place, content))
+                    if len(rows) >= ROWS_AT_ONCE:
+                        yield _table(rows, PACKED)
+                        rows = []
         yield _table(rows, PACKED)
     return send
 
@@ -165,10 +205,8 @@ class Bucket:
             yield doc, key, start, end
             return
         self.strings[packed] = (doc, key, start, end)
-        words = packed.split(b" ")
         opened = None
-        for i in range(len(words) - self.window + 1):
-            content = b" ".join(words[i:i + self.window])
+        for i, content in enumerate(_windows(packed, self.window)):
             if content not in self.first:
                 self.first[content] = (doc, key, start + i)
                 if opened is not None:
@@ -226,7 +264,8 @@ def _strip(texts: pa.Array, covers: pa.Array) -> pa.Array:
                                        pa.array(kept, pa.binary()).cast(pa.string())], KEPT.names)
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id", text: str = "text",
+                    crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``.
 
     A null text has no words.  Repeated rows are separate documents, so each is
@@ -234,9 +273,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id
     """
     spark = docs.sparkSession
     doc_key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("doc")
-    bitmap = spark.sparkContext.broadcast(repeated_minimisers(docs, text, window))
+    bitmaps = spark.sparkContext.broadcast(repeated_minimisers(docs, text, window, crowd))
     covered = (docs.select(doc_key, text_key(F.col(text)).alias("text_key"), text)
-               .mapInArrow(_send(window, bitmap), PACKED)
+               .mapInArrow(_send(window, bitmaps), PACKED)
                .repartition(shuffle_partitions(docs), "bucket").sortWithinPartitions("bucket")
                .mapInArrow(_count(window), COVERED)
                .groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("covers")))
