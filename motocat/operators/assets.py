@@ -52,6 +52,26 @@ def fetch_assets(responses: DataFrame) -> DataFrame:
                     "attempts"))
 
 
+def asset_outcomes(responses: DataFrame) -> DataFrame:
+    """(url, status, ok, attempts) as in ``fetch_assets``, without moving any body."""
+    return (distinct_responses(responses).groupBy("url")
+            .agg(F.max(F.struct("fetched_at", "status")).alias("chosen"), F.count(F.lit(1)).alias("attempts"))
+            .select("url", "chosen.status", is_ok(F.col("chosen.status")).alias("ok"), "attempts"))
+
+
+def download_backlog(images: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each image URL of the catalog without a downloadable response, once.
+
+    ``images`` has page_id and image_url.  They are counted by URL before the
+    join, so a logo that every page shows is one row there.
+    """
+    listed = (images.where("image_url is not null").select("page_id", "image_url").distinct()
+              .groupBy("image_url").agg(F.count(F.lit(1)).alias("n_pages")))
+    return (listed.join(outcomes, F.col("image_url") == F.col("url"), "left").where(~F.coalesce("ok", F.lit(False)))
+            .select("image_url", host_of(F.col("image_url")).alias("host"), "n_pages", "status",
+                    F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts")))
+
+
 def download_list(pages: DataFrame) -> DataFrame:
     """(page_id, pos, url) of every listed image of loaded image pages."""
     return (pages.where(F.col("images").isNotNull())

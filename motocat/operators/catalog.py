@@ -164,6 +164,30 @@ def catalog_coverage(status: DataFrame, images: DataFrame, specs: DataFrame,
                          F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
+def _in_order(rows: DataFrame, value: str) -> DataFrame:
+    """(page_id, list) of each page's values by position."""
+    pairs = F.sort_array(F.collect_list(F.struct("pos", F.col(value).alias("value"))))
+    return rows.groupBy("page_id").agg(F.transform(pairs, lambda p: p["value"]).alias(value))
+
+
+def product_documents(pages: DataFrame, products: DataFrame, images: DataFrame, specs: DataFrame,
+                      outcomes: DataFrame) -> DataFrame:
+    """One nested document per page: product record, working gallery, specifications.
+
+    ``pages`` has page_id, url and site.  The gallery keeps images whose stored
+    response is ok, each URL at its first place.  A page without any of the
+    three parts keeps its document, with null fields and empty lists.
+    """
+    working = images.join(outcomes.where("ok").select(F.col("url").alias("image_url")), "image_url", "left_semi")
+    none = F.array().cast("array<string>")
+    return (pages.join(products.select("page_id", *PR.RECORD_COLUMNS), "page_id", "left")
+            .join(_in_order(working, "image_url"), "page_id", "left")
+            .join(_in_order(specs, "value"), "page_id", "left")
+            .select("page_id", "url", "site", *PR.RECORD_COLUMNS,
+                    F.coalesce(F.array_distinct("image_url"), none).alias("images"),
+                    F.coalesce("value", none).alias("specs")))
+
+
 def generated_image_checks(images: DataFrame, fetched: DataFrame) -> DataFrame:
     """Generated image rows (numbered gallery URLs, templated variant URLs)
     with what the stored host answers say: ``checked`` when the URL has an

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motocat.functions.columns import host_of
-
+from motocat.operators.routing import ROUTED_TASKS, site_of, subsite_from_url
 
 
 def start_hosts(starts: DataFrame) -> DataFrame:
@@ -31,6 +31,27 @@ def site_urls(starts: DataFrame, requests: DataFrame, captures: DataFrame, keywo
     return keyed.join(hosts, "host", "left_semi").distinct()
 
 
+def new_page_requests(known: DataFrame, requests: DataFrame, profiles: DataFrame, parts: int) -> DataFrame:
+    """Capture requests for the ``known`` URLs that no request names yet.
+
+    Every URL gets a product task, and an image and a specification task where
+    its site has a capture profile for it.  New page ids follow the largest one
+    in use; they are counted in ``parts`` groups of URLs, so that no task
+    numbers all of them.
+    """
+    urls = (known.select("url").distinct().join(requests.select("url").distinct(), "url", "left_anti")
+            .withColumn("part", F.pmod(F.xxhash64("url"), F.lit(parts))))
+    last_id = requests.agg(F.max("page_id")).first()[0] or 0
+    place = F.row_number().over(Window.partitionBy("part").orderBy("url")) - 1
+    numbered = urls.select((F.lit(last_id + 1) + place * F.lit(parts).cast("long") + F.col("part")).alias("page_id"), "url",
+                           subsite_from_url(F.col("url")).alias("subsite"))
+    tasks = (profiles.where(F.col("task").isin(*ROUTED_TASKS))
+             .groupBy("site").agg(F.collect_set("task").alias("tasks")))
+    return (numbered.withColumn("site", site_of(F.col("url"), F.col("subsite"))).join(tasks, "site", "left")
+            .select("page_id", "url", "subsite", "site", F.explode(F.concat(
+                F.array(F.lit("product")), F.coalesce("tasks", F.array().cast("array<string>")))).alias("task")))
+
+
 def link_edges(captures: DataFrame, hosts: DataFrame) -> DataFrame:
     """Distinct (url, link) pairs of successful captures whose link host is a
     start host.  Repeated captures of one URL fold in the distinct."""

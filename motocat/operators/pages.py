@@ -7,10 +7,10 @@ folded per partition before any shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motocat.functions.columns import parse_one_json
+from motocat.functions.columns import parse_one_json, strip_ws
 
 CAPTURE_CONTENT = ["html", "images", "links", "payload"]
 
@@ -18,8 +18,8 @@ LOAD_PAGES_COLUMNS = ["page_id", "task", "url", "subsite", "capture_id", "captur
                       "html", "images", "links", "payload", "status"]
 
 
-def latest_requests(requests: DataFrame) -> DataFrame:
-    """One row per (page_id, task): url and subsite of the latest request.
+def latest_requests(requests: DataFrame, keys: tuple[str, ...] = ("page_id", "task")) -> DataFrame:
+    """One row per (page_id, task), or other ``keys``: url and subsite of the latest request.
 
     Ties on ``requested_at`` go to the smaller url, then the smaller subsite
     with nulls first.  ``requested_at`` is the latest request time.
@@ -31,8 +31,8 @@ def latest_requests(requests: DataFrame) -> DataFrame:
         F.col("subsite").alias("subsite"),
         F.col("requested_at").alias("requested_at"),
     )
-    return (requests.groupBy("page_id", "task").agg(F.min(order).alias("r"))
-            .select("page_id", "task", "r.url", "r.subsite", "r.requested_at"))
+    return (requests.groupBy(*keys).agg(F.min(order).alias("r"))
+            .select(*keys, "r.url", "r.subsite", "r.requested_at"))
 
 
 def current_captures(captures: DataFrame, content: list[str] | None = None) -> DataFrame:
@@ -68,6 +68,29 @@ def load_pages(requests: DataFrame, captures: DataFrame,
     return pages.withColumn("status", status).select(*cols)
 
 
+def plain_url(url: Column) -> Column:
+    """A URL without what often differs between spellings of one address:
+    outer white space, the http(s) scheme, host case and slashes at the end."""
+    bare = F.regexp_replace(strip_ws(url), r"^(?i:https?)://", "")
+    host = F.regexp_extract(bare, r"^[^/?#]*", 0)
+    return F.regexp_replace(F.concat(F.lower(host), F.substr(bare, F.length(host) + 1)), r"/+\z", "")
+
+
+def recover_missing_pages(requests: DataFrame, captures: DataFrame) -> DataFrame:
+    """Captured URLs that differ from an uncaptured request's URL only in spelling.
+
+    One row per page task and captured URL, with that URL's current capture.
+    Captures fold to one narrow row per (url, task) before either join.
+    """
+    current = current_captures(captures, []).select("url", "task", "capture_id")
+    missing = (latest_requests(requests).join(current, ["url", "task"], "left_anti")
+               .select("page_id", "task", "url", plain_url(F.col("url")).alias("plain")).where("plain <> ''"))
+    captured = current.select("task", F.col("url").alias("captured_url"), "capture_id",
+                              plain_url(F.col("url")).alias("plain"))
+    return (missing.join(captured, ["task", "plain"])
+            .select("page_id", "task", "url", "captured_url", "capture_id"))
+
+
 def dedupe_captures(captures: DataFrame) -> DataFrame:
     """One row per capture_id; re-delivered copies are identical and dropped."""
     return captures.dropDuplicates(["capture_id"])

@@ -516,6 +516,11 @@ def resume_capture_backlog(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(spark, pending, job_dir(spark, "capture_backlog", scope=root), sort_by=["page_id", "task"])
 
 
+def recover_missing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Captures that serve a page reported missing because its URL was written differently."""
+    return P.recover_missing_pages(_t(spark, root, "page_requests"), _t(spark, root, "page_captures"))
+
+
 # -- site maps ------------------------------------------------------------------------------
 
 def site_urls(spark: SparkSession, root: str, keyword: str | None = None) -> DataFrame:
@@ -524,6 +529,15 @@ def site_urls(spark: SparkSession, root: str, keyword: str | None = None) -> Dat
                        _t(spark, root, "page_captures"), keyword)
 
 
+def discover_new_pages(spark: SparkSession, root: str, keyword: str = "") -> DataFrame:
+    """Known URLs of the start sites that nobody has requested yet, written as
+    new capture requests; with ``keyword``, only URLs that contain it."""
+    new = C.new_page_requests(site_urls(spark, root, keyword or None), _t(spark, root, "page_requests"),
+                              _t(spark, root, "capture_profiles"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return write_and_read(spark, new.select("page_id", "url", "subsite", "site", "task"),
+                          job_dir(spark, "new_page_requests", scope=root), sort_by=["page_id", "task"])
+
+
 def site_map_closure(spark: SparkSession, root: str) -> DataFrame:
     """Same-host link closure of each start URL with the fewest hops."""
     base = job_dir(spark, "site_map_closure", fresh=True)
@@ -709,3 +723,27 @@ def generated_image_checks(spark: SparkSession, root: str) -> DataFrame:
     made: list[str] = []
     checks = CT.generated_image_checks(extract_images(spark, root), _staged_assets(spark, root, made))
     return _finished(spark, checks, "generated_image_checks", made)
+
+
+def image_download_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog images still without a downloadable response, written as the next download work list."""
+    made: list[str] = []
+    images = _extract_images(spark, root, stage_pages(spark, root, "images", ["images", "html"], made))
+    backlog = write_and_read(spark, A.download_backlog(images, A.asset_outcomes(_t(spark, root, "asset_responses"))),
+                             job_dir(spark, "download_backlog", scope=root), sort_by=["image_url"])
+    _remove(spark, made)
+    return backlog
+
+
+def publish_product_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per requested page for a shop or search engine, written as a table."""
+    made: list[str] = []
+    staged = _CatalogPages(spark, root, CATALOG_CONTENT, made)
+    pages = R.classify_site(P.latest_requests(_t(spark, root, "page_requests"), ("page_id",)))
+    products = PR.product_records(staged.of("product").where(F.col("status") == "ok"))
+    documents = CT.product_documents(
+        pages.select("page_id", "url", "site"), products, _extract_images(spark, root, staged.of("images")),
+        _extract_specs(staged.of("specs")), A.asset_outcomes(_t(spark, root, "asset_responses")))
+    written = write_and_read(spark, documents, job_dir(spark, "product_documents", scope=root), sort_by=["page_id"])
+    _remove(spark, made)
+    return written
