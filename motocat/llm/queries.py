@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motocat.llm import chat, mixing, pieces, quality, secrets, sharding, simhash, substrings, topk, url_filter
+from motocat.llm import chat, mixing, pieces, quality, secrets, sharding, simhash, substrings, topk, url_filter, word_bpe
 from motocat.sources.tables import table_path
 
 TOP = 5
@@ -16,6 +16,7 @@ SHARDS = 16
 SHINGLE_WORDS, MAX_BITS = 4, 4
 TEMPERATURE = 0.5
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -112,3 +113,13 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def word_token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """The same for the vocabulary that drops white space."""
+    definition = word_bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    read_back = word_bpe.encode_and_decode(F.col("text"), definition)
+    return _read(spark, root, "documents").select("doc_id", read_back.alias("t")).select("doc_id", "t.*").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
