@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motocat.llm import chat, mixing, pieces, quality, secrets, sharding, simhash, substrings, topk, url_filter, word_bpe
+from motocat.llm import chat, mixing, pieces, quality, secrets, sharding, simhash, substrings, topk, url_filter, vector_codes, word_bpe
+from motocat.session import work_dir
 from motocat.sources.tables import table_path
 
 TOP = 5
@@ -32,12 +33,18 @@ def piece_model() -> bytes:
     return pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
 
 
+def _steps(per_unit: int) -> Column:
+    """Every component of an embedding as the number of whole steps below it."""
+    return F.transform("embedding", lambda x: F.floor(per_unit * x.cast("double")))
+
+
+FINITE = ("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) "
+          "and abs(x) < double('infinity'))")
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The most similar embeddings of every 50th one, by inner product of 1/256 steps."""
-    finite = F.expr("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) "
-                    "and abs(x) < double('infinity'))")
-    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    vectors = _read(spark, root, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    vectors = _read(spark, root, "embeddings").where(FINITE).select("vec_id", _steps(256).alias("vector"))
     return topk.search(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), TOP)
 
 
@@ -123,3 +130,15 @@ def word_token_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
+    """A four-byte code for every embedding, and how much it loses, also by label."""
+    vectors = _read(spark, root, "embeddings").where(FINITE).select("vec_id", "label", _steps(1024).alias("vector"))
+    coded, books = vector_codes.compress(vectors)
+    work_dir(spark)  # names the checkpoint folder
+    coded = coded.select("vec_id", "label", "code", "error").checkpoint()
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
