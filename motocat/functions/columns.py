@@ -7,6 +7,8 @@ as ``str.strip`` and ``\\d`` in Python's ``re`` are.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,8 +42,8 @@ def strip_quotes(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), _STRIP_QUOTES, "")
 
 
-# Every decimal digit of Unicode's basic plane and the ASCII digit of the same value.
-_FOREIGN_DIGITS = [chr(i) for i in range(128, 0x10000) if chr(i).isdecimal()]
+# Every decimal digit of Unicode and the ASCII digit of the same value.
+_FOREIGN_DIGITS = [chr(i) for i in range(128, sys.maxunicode + 1) if chr(i).isdecimal()]
 _UNICODE_DIGITS = ("".join(_FOREIGN_DIGITS), "".join(str(int(d)) for d in _FOREIGN_DIGITS))
 
 
@@ -58,14 +60,16 @@ def digits_price(c: Column | str) -> Column:
 def parse_one_json(c: Column | str) -> Column:
     """The text as a variant when it is exactly one JSON value, else null.
 
-    The parser stops after the first value, so text behind it is found by
-    parsing the text again as an array element and as a member of an object.
+    The parser stops after the first value.  The text is therefore parsed as the
+    first element of an array whose second one is a hash of the text: if anything
+    but one value stands there, the hash is not in second place.
     """
     text = _col(c)
-    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    # The condition stays inside, so that expressions using the value share one parse.
-    return F.try_parse_json(F.when(alone, text))
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+    # The condition chooses the path, so that both uses of the pair share one parse.
+    alone = F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.lit("$[0]"))
+    return F.variant_get(pair, alone, "variant")
 
 
 def host_of(c: Column | str) -> Column:

@@ -51,7 +51,7 @@ ESCAPED_TEXT_TAGS = frozenset({"textarea", "title"})
 
 
 class Selector:
-    """Which elements to report: a tag, optionally with one attribute test.
+    """Which elements to report: a tag (``*``: any), optionally with one attribute test.
 
     ``op`` is ``None`` (any element of the tag), ``"has"`` (attribute
     present), ``"eq"`` (attribute equals ``value``) or ``"token"``
@@ -65,7 +65,7 @@ class Selector:
         self.tag, self.attr, self.op, self.value = tag, attr, op, value
 
     def matches(self, tag: str, attrs: dict) -> bool:
-        if tag != self.tag:
+        if self.tag not in (tag, "*"):
             return False
         if self.op is None:
             return True
@@ -102,7 +102,8 @@ class _Scanner(HTMLParser):
             i = find("\n", i + 1)
         self.line_starts = starts
         self.stack: list[list] = []   # [tag, report index or -1]
-        self.out: list[list] = []     # [ordinal, tag, attrs, start, end, texts]
+        self.out: list[list] = []     # [ordinal, tag, attrs, start, end, texts, texts before]
+        self.n_texts = 0              # text nodes given to elements
         self.ordinal = 0
         self.open_reported = 0        # reported elements currently open
         self.text: list[str] = []     # pieces of the text node being read
@@ -155,7 +156,7 @@ class _Scanner(HTMLParser):
                 raw = self.get_starttag_text() or ""
                 end = start + len(raw)
                 idx = len(self.out)
-                self.out.append([self.ordinal, tag, amap, start, end, []])
+                self.out.append([self.ordinal, tag, amap, start, end, [], self.n_texts])
                 break
         if tag in VOID_TAGS:
             return
@@ -196,6 +197,7 @@ class _Scanner(HTMLParser):
         text = (unescape(text) if inside in ESCAPED_TEXT_TAGS else text).strip()
         if not text:
             return
+        self.n_texts += 1
         for _, idx in self.stack:
             if idx >= 0:
                 self.out[idx][5].append(text)
@@ -222,4 +224,31 @@ def scan(source: str | None, selectors, want_html: bool = True, want_text: bool
     scanner.feed(source)
     rows = scanner.finish()
     return [(o, tag, attrs, source[s:e] if want_html else None, texts)
-            for o, tag, attrs, s, e, texts in rows]
+            for o, tag, attrs, s, e, texts, _ in rows]
+
+
+def named_values(source: str | None, container: Selector, first_only: bool, item: Selector, name: Selector):
+    """(name, value) texts of every ``item`` in a ``container`` whose first child element is a ``name``.
+
+    The value is all text of the item outside that child.  Items are in document
+    order and each is listed once, however many containers enclose it;
+    ``first_only`` looks into the page's first container alone.
+    """
+    if not source:
+        return []
+    scanner = _Scanner(source, [container, item, name], False, True)
+    scanner.feed(source)
+    rows = scanner.finish()
+    # A child element that comes first has the next ordinal and starts before the item ends.
+    following = {row[0] - 1: row for row in rows}
+    found, inside = [], None
+    for ordinal, tag, attrs, start, end, texts, before in rows:
+        if container.matches(tag, attrs) and (inside is None or not first_only):
+            inside = max(inside or 0, end)
+        child = following.get(ordinal)
+        if (inside is None or start >= inside or not item.matches(tag, attrs)
+                or child is None or child[3] >= end or not name.matches(child[1], child[2])):
+            continue
+        at = child[6] - before
+        found.append((" ".join(child[5]), " ".join(texts[:at] + texts[at + len(child[5]):])))
+    return found

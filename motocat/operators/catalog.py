@@ -26,10 +26,21 @@ IMAGE_SITES = ["vento", "italika", "honda", "yamaha", "ryder", "zmoto", "auteco_
 UNSUPPORTED_IMAGE_SITES = ["tvs", "auteco_victory", "auteco_ceronte"]
 SPEC_SITES = ["vento", "italika", "honda", "yamaha", "tvs"]
 UNSUPPORTED_SPEC_SITES = ["ryder", "zmoto"]
-# Sites whose rules read HTML; other pages drop it before it is stored.
+# Sites whose image rules read HTML; see ``needed_html``.
 HTML_IMAGE_SITES = ["ryder", "zmoto"]
 
 
+def needed_html(captures: DataFrame, sites: list[str], tasks: tuple[str, ...] = ()) -> DataFrame:
+    """``captures`` with null HTML except for ``tasks``, and for image pages of ``sites``.
+
+    HTML is by far the largest column, so what no rule reads is dropped at the scan.
+    """
+    needed = (F.col("task") == "images") & F.lit(False)
+    for site in sites:
+        needed = needed | (F.col("task") == "images") & R.site_marker_filter(site)
+    return captures.withColumn("html", F.when(needed | F.col("task").isin(*tasks), F.col("html")))
+
+
 def _image_rows(df: DataFrame, site: str) -> DataFrame:
     cols = {c: F.col(c) for c in df.columns}
     return df.select(
@@ -43,11 +54,12 @@ def _items_rows(pages: DataFrame, items: Column, site: str) -> DataFrame:
     return _image_rows(I.explode_items(pages.select("page_id", items.alias("items")), ["page_id"]), site)
 
 
-def site_images(pages: DataFrame, html_pages: DataFrame, responses: DataFrame) -> DataFrame:
+def site_images(pages: DataFrame, html_pages: DataFrame, responses: DataFrame | None) -> DataFrame:
     """Ordered image rows of routed image pages (both frames carry ``site``).
 
     ``html_pages`` holds the pages of the sites whose rules read HTML, so the
-    other pages are loaded without it.
+    other pages are loaded without it.  Without ``responses`` gallery candidates
+    are listed unchecked.
     """
     def of(site):
         src = html_pages if site in HTML_IMAGE_SITES else pages
@@ -59,8 +71,9 @@ def site_images(pages: DataFrame, html_pages: DataFrame, responses: DataFrame) -
     yamaha = _items_rows(of("yamaha"), I.yamaha_items(images, F.col("url")), "yamaha")
     ryder = _image_rows(E.ryder_images(of("ryder")), "ryder")
     zmoto = _image_rows(E.zmoto_images(of("zmoto")), "zmoto")
-    auteco = _image_rows(I.auteco_images(I.auteco_candidates(of("auteco_tvs")), responses)
-                         .drop("k"), "auteco_tvs")
+    candidates = I.auteco_candidates(of("auteco_tvs"))
+    auteco = _image_rows(candidates.withColumnsRenamed({"k": "pos", "candidate": "image_url"}) if responses is None
+                         else I.auteco_images(candidates, responses).drop("k"), "auteco_tvs")
     out = vento
     for part in (italika, honda, yamaha, ryder, zmoto, auteco):
         out = out.unionByName(part)
@@ -202,3 +215,39 @@ def generated_image_checks(images: DataFrame, fetched: DataFrame) -> DataFrame:
     return looked.select("page_id", "site", "pos", F.col("url").alias("image_url"),
                          F.coalesce("checked", F.lit(False)).alias("checked"),
                          F.coalesce("ok", F.lit(False)).alias("ok"), "status")
+
+
+def rule_yield_by_week(captures: DataFrame) -> DataFrame:
+    """Captures per site, task and week (from Monday, UTC), and how many gave their rule nothing.
+
+    ``captures`` carries ``site``; each capture is read as if it were a page's
+    current one.  Copies of a capture count once.
+    """
+    pages = captures.withColumn("page_id", F.col("capture_id"))
+    images, specs = (pages.where(F.col("task") == task) for task in ("images", "specs"))
+    useful = (site_images(images, images, None).select("page_id").union(
+        site_specs(specs).where("kind <> 'fallback_link'").select("page_id"))).distinct()
+    records = PR.with_record(pages.where("task = 'product' and payload is not null"))
+    filled = F.coalesce("rec.accepted", F.lit(False)) & F.coalesce(
+        *[F.when(F.col(f"rec.{c}").isNotNull(), True) for c in PR.RECORD_COLUMNS], F.lit(False))
+    useful = useful.union(records.where(filled).select("page_id").distinct())
+    counted = pages.where((F.col("task") == "product") | (F.col("task") == "images") & F.col("site").isin(*IMAGE_SITES)
+                          | (F.col("task") == "specs") & F.col("site").isin(*SPEC_SITES))
+    week = F.date_trunc("week", "captured_at").cast("date")
+    return (counted.select("page_id", "site", "task", week.alias("week")).distinct()
+            .join(useful.withColumn("found", F.lit(True)), "page_id", "left")
+            .groupBy("site", "task", "week").agg(F.count("*").alias("n_captures"), F.count_if(F.isnull("found")).alias("n_empty")))
+
+
+def changed_documents(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The documents of ``now`` that ``before`` lacks or holds otherwise, with what has changed.
+
+    Both have one row for each page_id and the same columns; two nulls are equal.
+    """
+    fields = [c for c in now.columns if c != "page_id"]
+    old = before.select("page_id", F.struct(*fields).alias("old"))
+    differing = F.filter(F.array(*[
+        F.when(~F.col(f).eqNullSafe(F.col(f"old.{f}")), F.lit(f)) for f in fields]), lambda f: f.isNotNull())
+    compared = now.join(old, "page_id", "left").withColumn("changed_fields", F.when(F.isnotnull("old"), differing))
+    return compared.where("old is null or size(changed_fields) > 0").select(
+        "page_id", F.when(F.isnull("old"), "added").otherwise("changed").alias("change"), "changed_fields", *fields)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motocat.functions.columns import slug_of
-from motocat.functions.dom import Selector, scan
+from motocat.functions.dom import Selector, named_values, scan
 
 ELEMENT_FIELDS = [
     T.StructField("pos", T.IntegerType()),
@@ -205,6 +205,38 @@ def yamaha_specs(pages: DataFrame) -> DataFrame:
             .where(F.col("href").isNotNull()))
 
 
+SPEC_ITEM, SPEC_NAME = Selector("*", "class", "token", "row"), Selector("span")
+# Where each site keeps its specifications, and whether only the first such block counts.
+SPEC_BLOCKS = {
+    "honda": (Selector("div", "id", "eq", HONDA_SPEC_ID), True),
+    "italika": (Selector("div", "class", "token", ITALIKA_SPEC_CLASS), True),
+    "tvs": (Selector("div", "class", "token", TVS_SPEC_CLASS), False),
+}
+
+
+def spec_attributes(pages: DataFrame) -> DataFrame:
+    """(page_id, site, pos, name, value) of the named values in specification blocks.
+
+    ``pages`` has page_id, site and html.  One pass reads each page; values without
+    a name are dropped before ``pos`` numbers the rest.
+    """
+    schema = "page_id long, site string, pos int, name string, value string"
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for page_id, site, html in zip(*(batch.column(c).to_pylist() for c in ("page_id", "site", "html"))):
+                named = [p for p in named_values(html, *SPEC_BLOCKS[site], SPEC_ITEM, SPEC_NAME) if p[0]]
+                rows += [(page_id, site, pos, *pair) for pos, pair in enumerate(named, 1)]
+            columns = list(zip(*rows)) or [[]] * 5
+            kinds = [pa.int64(), pa.string(), pa.int32(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                             ["page_id", "site", "pos", "name", "value"])
+
+    blocks = pages.where(F.col("site").isin(*SPEC_BLOCKS) & F.col("html").isNotNull())
+    return blocks.select("page_id", "site", "html").mapInArrow(run, schema)
+
+
 # -- Ryder and Zmoto variants --------------------------------------------------
 
 def ryder_lists(pages: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -48,8 +48,7 @@ def site_pages(requests: DataFrame, captures: DataFrame, task: str, sites: list[
     # cut by task before that choice; the URL marker is applied afterwards.
     latest = R.classify_site(P.latest_requests(requests.where(F.col("task") == task)))
     latest = latest.where(marker & F.col("site").isin(*sites))
-    cur = P.current_captures(captures.where((F.col("task") == task) & marker), content)
-    return latest.join(cur, ["url", "task"])
+    return P.with_content(latest, captures.where((F.col("task") == task) & marker), content)
 
 
 def explode_items(df: DataFrame, keys: list[str], items: str = "items",

@@ -40,10 +40,9 @@ def current_captures(captures: DataFrame, content: list[str] | None = None) -> D
 
     Current means a null error and the latest ``captured_at``, ties to the
     larger ``capture_id``; re-delivered copies are identical and fold away.
-    Only the ``content`` columns are carried, so a rule that needs the image
-    list never reads HTML.
+    Only the ``content`` columns are carried; for HTML see ``with_content``.
     """
-    content = CAPTURE_CONTENT if content is None else content
+    content = [] if content is None else content
     best = F.max(F.struct("captured_at", "capture_id", *content)).alias("c")
     return (captures.where(F.col("error").isNull())
             .groupBy("url", "task").agg(best)
@@ -51,6 +50,23 @@ def current_captures(captures: DataFrame, content: list[str] | None = None) -> D
                     *[f"c.{c}" for c in content]))
 
 
+def with_content(requests: DataFrame, captures: DataFrame, content: list[str], how: str = "inner") -> DataFrame:
+    """``requests`` (url, task, ...) joined to their current captures with their ``content``.
+
+    Image lists, links and payloads travel along while the current capture is
+    chosen.  HTML is far larger, so it is fetched afterwards: the captures to
+    show are chosen by time and id alone, the HTML of others stops at a hash
+    join with their ids, and only what passes is ever sorted.
+    """
+    if "html" not in content:
+        return requests.join(current_captures(captures, content), ["url", "task"], how)
+    chosen = requests.join(current_captures(captures), ["url", "task"], how)
+    ids = chosen.where("capture_id is not null").select("capture_id").distinct()
+    found = (captures.where("error is null").select("capture_id", *content)
+             .join(ids.hint("shuffle_hash"), "capture_id", "left_semi").dropDuplicates(["capture_id"]))
+    return chosen.join(found, "capture_id", how)
+
+
 def load_pages(requests: DataFrame, captures: DataFrame,
                content: list[str] | None = None) -> DataFrame:
     """Join each requested page task to its current capture.
@@ -60,8 +76,7 @@ def load_pages(requests: DataFrame, captures: DataFrame,
     that no request names give no row.
     """
     content = CAPTURE_CONTENT if content is None else content
-    cur = current_captures(captures, content)
-    pages = latest_requests(requests).join(cur, ["url", "task"], "left")
+    pages = with_content(latest_requests(requests), captures, content, "left")
     status = F.when(F.col("capture_id").isNotNull(), F.lit("ok")).otherwise(F.lit("missing_page"))
     cols = [c for c in LOAD_PAGES_COLUMNS if c in {"page_id", "task", "url", "subsite",
                                                   "capture_id", "captured_at", "status", *content}]

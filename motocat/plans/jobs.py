@@ -10,6 +10,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import reduce
 from itertools import count
 
@@ -31,7 +32,7 @@ from motocat.operators import products as PR
 from motocat.operators import routing as R
 from motocat.plans.io import remove_own_folder, write_and_read, write_table
 from motocat.session import job_dir
-from motocat.sources.tables import read_table
+from motocat.sources.tables import ARRIVAL, AsOf, read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -112,6 +113,8 @@ def _task_pages(spark, root, task, content):
     """load_pages restricted to one task; the filter reaches both scans."""
     req = _t(spark, root, "page_requests").where(F.col("task") == task)
     cap = _t(spark, root, "page_captures").where(F.col("task") == task)
+    if task == "images" and "html" in content:
+        cap = CT.needed_html(cap, CT.HTML_IMAGE_SITES)
     return P.load_pages(req, cap, content)
 
 
@@ -580,10 +583,9 @@ class _CatalogPages:
     """All requested page tasks, loaded from the captures in one pass and staged by task and site."""
 
     def __init__(self, spark, root, content, made):
-        captures = _t(spark, root, "page_captures")
-        if "html" not in content:
-            # Statuses read HTML of one site only, for its <h1> check.
-            captures = captures.withColumn("html", F.when(F.col("url").contains(R.RYDER_HOST), F.col("html")))
+        # Statuses read HTML of one site only, for its <h1> check.
+        sites, tasks = (CT.HTML_IMAGE_SITES, ("specs",)) if "html" in content else (["ryder"], ())
+        captures = CT.needed_html(_t(spark, root, "page_captures"), sites, tasks)
         loaded = R.classify_site(P.load_pages(_t(spark, root, "page_requests"), captures,
                                               sorted({"html", *content})))
         kind = F.when(F.col("task").isin(*R.TASKS), F.col("task")).otherwise("other")
@@ -738,12 +740,53 @@ def image_download_backlog(spark: SparkSession, root: str) -> DataFrame:
 def publish_product_documents(spark: SparkSession, root: str) -> DataFrame:
     """One nested document per requested page for a shop or search engine, written as a table."""
     made: list[str] = []
+    documents = _product_documents(spark, root, made)
+    written = write_and_read(spark, documents, job_dir(spark, "product_documents", scope=root), sort_by=["page_id"])
+    _remove(spark, made)
+    return written
+
+
+def _product_documents(spark, root, made):
     staged = _CatalogPages(spark, root, CATALOG_CONTENT, made)
     pages = R.classify_site(P.latest_requests(_t(spark, root, "page_requests"), ("page_id",)))
     products = PR.product_records(staged.of("product").where(F.col("status") == "ok"))
-    documents = CT.product_documents(
+    return CT.product_documents(
         pages.select("page_id", "url", "site"), products, _extract_images(spark, root, staged.of("images")),
         _extract_specs(staged.of("specs")), A.asset_outcomes(_t(spark, root, "asset_responses")))
-    written = write_and_read(spark, documents, job_dir(spark, "product_documents", scope=root), sort_by=["page_id"])
+
+
+PUBLISHED_EVERY = timedelta(days=30)
+
+
+def catalog_changes(spark: SparkSession, root: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    """Product documents that are new or different since the last publication, written as the shop's next load.
+
+    Compares the documents as the tables stood at ``until`` (default: the newest
+    row) with those at ``since`` (default: 30 days before).  Replacing the old
+    documents of these pages by the rows gives the documents at ``until``.
+    """
+    if until is None:
+        newest = [_t(spark, root, name).agg(F.max(column)).first()[0] for name, column in ARRIVAL.items()]
+        until = max((time for time in newest if time is not None), default=datetime(1970, 1, 1))
+    since = until - PUBLISHED_EVERY if since is None else since
+    made: list[str] = []
+    before, now = (_product_documents(spark, AsOf(root, time), made) for time in (since, until))
+    load = write_and_read(spark, CT.changed_documents(before, now), job_dir(spark, "catalog_changes", scope=root), sort_by=["page_id"])
     _remove(spark, made)
-    return written
+    return load
+
+
+def spec_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Named values of the specification blocks, such as weight or engine, one row each."""
+    return E.spec_attributes(_site_pages(spark, root, "specs", list(E.SPEC_BLOCKS), ["html"]))
+
+
+def rule_yield_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """How many captures gave their extraction rule nothing, per site, task and week, so that a redesign is noticed."""
+    made = [job_dir(spark, "staged_captures", fresh=True)]
+    captures = CT.needed_html(_t(spark, root, "page_captures").where(F.col("error").isNull() & F.col("task").isin(*R.TASKS)),
+                              CT.HTML_IMAGE_SITES, ("specs",))
+    site = R.site_of(F.col("url"), R.subsite_from_url(F.col("url")))
+    staged = write_and_read(spark, captures.withColumn("site", site).drop("error", "received_at"), made[0],
+                            partition_by=["task", "site"])
+    return _finished(spark, CT.rule_yield_by_week(staged), "rule_yield_by_week", made)

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motocat.plans.io import write_and_read
-from motocat.session import job_dir
+from motocat.session import work_dir
 
 
 # A key with more rows than this on the large side is split.
@@ -44,7 +43,8 @@ def split_hot_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join keeps the large side: use inner or left")
     spark = big.sparkSession
-    hot = write_and_read(spark, hot_keys(big, on, rows_per_split), job_dir(spark, "hot_keys", fresh=True))
+    work_dir(spark)  # names the checkpoint folder
+    hot = hot_keys(big, on, rows_per_split).checkpoint()
     if hot.isEmpty():
         return big.join(small, on, how)
     splits = F.coalesce(F.col("_splits"), F.lit(1))

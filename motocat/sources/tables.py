@@ -6,7 +6,10 @@ filter pushdown intact: a job that selects two columns reads two columns.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PAGE_REQUESTS = T.StructType([
@@ -64,6 +67,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# When a row became known, for the tables that grow.
+ARRIVAL = {"page_requests": "requested_at", "page_captures": "received_at", "asset_responses": "fetched_at"}
+
+
+class AsOf(str):
+    """A folder of tables as it was at ``time``: rows that arrived later are left out."""
+
+    def __new__(cls, root: str, time: datetime):
+        folder = super().__new__(cls, root)
+        folder.time = time
+        return folder
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    if isinstance(root, AsOf) and name in ARRIVAL:
+        return table.where(F.col(ARRIVAL[name]) <= F.lit(root.time))
+    return table

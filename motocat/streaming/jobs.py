@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from motocat.operators import monitoring as M
 from motocat.operators import pages as P
 from motocat.operators import products as PR
-from motocat.plans.io import remove_own_folder, write_and_read, write_table
+from motocat.plans.io import write_and_read, write_table
 from motocat.session import job_dir
 from motocat.sources.tables import PAGE_CAPTURES, read_table
 from motocat.streaming.captures import (batch_writer, capture_stream, fold_log, read_log,
@@ -128,8 +128,9 @@ def _sum_counts(parts: DataFrame) -> DataFrame:
 
 # -- product catalog -------------------------------------------------------------------
 
-CATALOG_LOG_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()),
-                                   T.StructField("r", RECORD_TYPE)])
+CATALOG_LOG_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("accepted", T.BooleanType()),
+    T.StructField("rejected_id", T.LongType()), T.StructField("r", RECORD_TYPE)])
 
 
 def _requested_products(spark, root) -> DataFrame:
@@ -137,61 +138,53 @@ def _requested_products(spark, root) -> DataFrame:
     return P.latest_requests(req).select("page_id", "url")
 
 
-def accepted_records(captures: DataFrame, carry: list[str] | None = None) -> DataFrame:
-    """(url, carry..., r) of successful product captures whose payload is
-    accepted; ``r`` orders by (captured_at, capture_id) and carries the record."""
-    recs = PR.with_record(captures.where((F.col("task") == "product") & F.col("error").isNull()
-                                         & F.col("payload").isNotNull()))
-    return recs.where(F.col("rec.accepted")).select(
-        "url", *(carry or []), F.struct("captured_at", "capture_id",
-                        *[F.col(f"rec.{c}").alias(c) for c in PR.RECORD_COLUMNS]).alias("r"))
+def parsed_records(captures: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """(url, accepted, carry..., r) of successful product captures with a payload.
 
-
-def rejected_records(captures: DataFrame) -> DataFrame:
+    ``r`` orders by (captured_at, capture_id) and carries the record, all null
+    if it is not accepted.
+    """
     recs = PR.with_record(captures.where((F.col("task") == "product") & F.col("error").isNull()
                                          & F.col("payload").isNotNull()))
-    return recs.where(~F.col("rec.accepted")).select(
-        "capture_id", "url", "captured_at", F.lit("bad_payload").alias("status")).distinct()
+    accepted = F.col("rec.accepted")
+    return recs.select("url", accepted.alias("accepted"), *(carry or []), F.struct(
+        "captured_at", "capture_id", *[F.when(accepted, F.col(f"rec.{c}")).alias(c) for c in PR.RECORD_COLUMNS]).alias("r"))
 
 
-def newest_per_page(records: DataFrame, requested: DataFrame) -> DataFrame:
-    """Newest record per requested page: fold per URL first, then join."""
-    per_url = records.groupBy("url").agg(F.max("r").alias("r"))
-    return requested.join(per_url, "url").select("page_id", "r")
-
-
-def catalog_table(records: DataFrame) -> DataFrame:
-    """Catalog columns from (page_id, r) rows, newest record per page."""
-    return (records.groupBy("page_id").agg(F.max("r").alias("r"))
-            .select("page_id", *[F.col(f"r.{c}").alias(c) for c in CATALOG_COLUMNS[1:]]))
+def catalog_table(records: DataFrame, requested: DataFrame) -> DataFrame:
+    """Catalog rows of all ``requested`` pages (page_id, url) that have a record (url, r)."""
+    return requested.join(records, "url").select("page_id", *[F.col(f"r.{c}").alias(c) for c in CATALOG_COLUMNS[1:]])
 
 
 def stream_product_catalog(spark: SparkSession, root: str, out_dir: str | None = None,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Product catalog kept current from the capture stream.
 
-    Each micro-batch joins its newest accepted record per URL to the static
-    requested pages and logs it; rejected payloads are logged as status
-    rows.  The catalog is the newest logged record per page, so late or
-    re-delivered captures never replace newer ones.
+    Each micro-batch parses its payloads once and logs the newest accepted record
+    of every URL and every rejected capture.  The newest logged record of a URL
+    wins, so late or re-delivered captures never replace newer ones.  Requested
+    pages are looked up at the end: a page requested after its capture arrived
+    finds it too.  Rejected captures are written as status rows under ``rejected``.
     """
     base = out_dir or job_dir(spark, "stream_product_catalog", scope=root)
-    requested = _requested_products(spark, root)
-    log, rejected = f"{base}/log", f"{base}/rejected"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        newest_per_page(accepted_records(batch), requested) \
-            .write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        rejected_records(batch).write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}")
+    def parse(batch: DataFrame) -> DataFrame:
+        rejected = F.when(~F.col("accepted"), F.col("r.capture_id"))
+        return _newest_record(parsed_records(batch).withColumn("rejected_id", rejected))
 
     stream = _stream(spark, root, files_per_trigger)
-    query = _start(stream.writeStream.foreachBatch(write), f"{base}/checkpoint")
+    query = _start(stream.writeStream.foreachBatch(batch_writer(f"{base}/log", parse)), f"{base}/checkpoint")
     run_until_caught_up(query)
-    return catalog_table(fold_log(spark, base, CATALOG_LOG_SCHEMA, _newest_record))
+    records = fold_log(spark, base, CATALOG_LOG_SCHEMA, _newest_record)
+    write_table(records.where(~F.col("accepted")).select(
+        F.col("r.capture_id").alias("capture_id"), "url", F.col("r.captured_at").alias("captured_at"),
+        F.lit("bad_payload").alias("status")), f"{base}/rejected")
+    requested = _requested_products(spark, root)
+    return write_and_read(spark, catalog_table(records.where("accepted"), requested), f"{base}/catalog", sort_by=["page_id"])
 
 
 def _newest_record(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("page_id").agg(F.max("r").alias("r"))
+    return parts.groupBy("url", "accepted", "rejected_id").agg(F.max("r").alias("r"))
 
 
 # -- batch merges ----------------------------------------------------------------------------
@@ -210,12 +203,14 @@ def incremental_catalog_upsert(spark: SparkSession, root: str, out_dir: str | No
     """Merge captures, in windows of ``batch_days`` of arrival time, into a
     product catalog keyed by page_id.
 
-    The stored table keeps the newest accepted record of every URL, and pages
+    The merged table keeps the newest accepted record of every URL, and pages
     are looked up in it at the end, so a page requested later finds its record
-    too.  A ledger holds each merged window with a fingerprint of its captures
-    and the table version it led to.  A rerun skips windows that have not
-    changed and merges those that have again, which cannot undo anything: the
-    newer record of a URL always wins.
+    too; the catalog itself is written by page_id.  A ledger holds each merged
+    window with a fingerprint of its captures and the table version it led to.
+    A rerun skips windows that have not changed and merges all that have in one
+    write, which cannot undo anything: the newer record of a URL always wins.
+    Versions take turns in two folders, so one that a reader still uses is not
+    overwritten by the next run.
     """
     base = out_dir or job_dir(spark, "incremental_catalog_upsert", scope=root)
     span = batch_days * DAY_MICROS
@@ -230,22 +225,17 @@ def incremental_catalog_upsert(spark: SparkSession, root: str, out_dir: str | No
     changed = sorted((w, n, ids) for w, n, ids in found if merged.get(w) != (n, ids))
 
     def table(number: int) -> DataFrame:
-        path = f"{base}/versions/{number}"
+        path = f"{base}/versions/{number % 2}"
         return spark.read.schema(URL_RECORD_SCHEMA).parquet(path) if number else \
             spark.createDataFrame([], URL_RECORD_SCHEMA)
 
     if changed:
-        staged_path = job_dir(spark, "staged_upsert_windows", fresh=True)
         fresh = captures.where(F.col("window").isin([w for w, _, _ in changed]))
-        # One pass over the captures serves all merges below.
-        staged = write_and_read(spark, accepted_records(fresh, carry=["window"])
-                                .groupBy("url", "window").agg(F.max("r").alias("r")),
-                                staged_path, partition_by=["window"])
-        for w, n, ids in changed:
-            newest = (staged.where(F.col("window") == w).select("url", "r").unionByName(table(version))
-                      .groupBy("url").agg(F.max("r").alias("r")))
-            version += 1
-            write_table(newest, f"{base}/versions/{version}", sort_by=["url"])
-            write_table(spark.createDataFrame([(w, n, ids, version)], LEDGER_SCHEMA), f"{base}/ledger/{version}")
-        remove_own_folder(spark, staged_path)
-    return catalog_table(_requested_products(spark, root).join(table(version), "url").select("page_id", "r"))
+        newest = (parsed_records(fresh).where("accepted").select("url", "r").unionByName(table(version))
+                  .groupBy("url").agg(F.max("r").alias("r")))
+        version += 1
+        write_table(newest, f"{base}/versions/{version % 2}", sort_by=["url"])
+        write_table(spark.createDataFrame([(*window, version) for window in changed], LEDGER_SCHEMA),
+                    f"{base}/ledger/{version}")
+    return write_and_read(spark, catalog_table(table(version), _requested_products(spark, root)),
+                          f"{base}/catalog", sort_by=["page_id"])

@@ -4,6 +4,7 @@ the columns a job needs."""
 import pytest
 
 from motocat.plans import jobs
+from motocat.plans.io import remove_own_folder
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -51,3 +52,22 @@ def test_no_nested_loop_joins(spark, sf001):
                 jobs.request_fulfilment_time, jobs.distinct_images_per_site_approx):
         plan = _plan(job(spark, sf001))
         assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
+
+
+@pytest.mark.parametrize("job", [jobs.page_links, jobs.honda_specs], ids=lambda f: f.__name__)
+def test_html_is_fetched_only_for_chosen_captures(spark, sf001, job):
+    lines = _plan(job(spark, sf001)).splitlines()
+    found = [i for i, line in enumerate(lines) if "html#" in line and "FileScan" in line]
+    assert len(found) == 1
+    # From the scan up to the join with the chosen ids, HTML is neither sorted nor aggregated.
+    above = lines[:found[0]][::-1]
+    passed = next(i for i, line in enumerate(above) if "ShuffledHashJoin" in line and "LeftSemi" in line)
+    assert not [line for line in above[:passed] if "html#" in line and ("Sort" in line or "Aggregate" in line)]
+
+
+def test_image_jobs_keep_html_of_two_sites(spark, sf001):
+    made = []
+    pages = jobs.stage_pages(spark, sf001, "images", ["images", "html"], made)
+    assert {r.site for r in pages.where("html is not null").select("site").distinct().collect()} == {"ryder", "zmoto"}
+    for path in made:
+        remove_own_folder(spark, path)

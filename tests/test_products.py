@@ -120,7 +120,7 @@ def test_extract_products_joins_records_and_checks(spark, sf001):
 # Generated payloads are made up; they mix the shapes a capture service
 # returns: currency strings, numbers, booleans, lists, nesting and broken text.
 
-PRICE_TEXT = st.sampled_from(["$45,999", "$ 8.499.000", "$45,999.00", "N/D", "-500", "", " 12 ", "١٢٣",
+PRICE_TEXT = st.sampled_from(["$45,999", "$ 8.499.000", "$45,999.00", "N/D", "-500", "", " 12 ", "١٢٣", "\U0001d7cf\U0001d7d0",
                               "1.5", "99,9", "abc"])
 VALUE = st.recursive(
     st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**12), st.floats(-1e9, 1e9, allow_nan=False),

@@ -90,10 +90,14 @@ def test_one_status_per_requested_page_task(spark, sf001):
 def test_repartitioning_changes_nothing(spark, sf001):
     from motocat.operators import catalog as CT
     from motocat.plans import jobs
+    from motocat.plans.io import remove_own_folder
     from motocat.sources.tables import read_table
     from tests.helpers import spark_rows
-    staged = jobs.stage_pages(spark, sf001, "images", ["images", "html"], []).where("status = 'ok'")
+    made = []
+    staged = jobs.stage_pages(spark, sf001, "images", ["images", "html"], made).where("status = 'ok'")
     responses = read_table(spark, sf001, "asset_responses")
     one = CT.site_images(staged.repartition(1), staged.repartition(1), responses.repartition(1))
     many = CT.site_images(staged.repartition(13, "url"), staged.repartition(7), responses.repartition(11))
     assert spark_rows(one) == spark_rows(many)
+    for path in made:
+        remove_own_folder(spark, path)

@@ -62,9 +62,9 @@ def test_upsert_does_not_depend_on_arrival_order(spark, sf001, tmp_path, first):
     got = stream_jobs.incremental_catalog_upsert(spark, root, out_dir=out)
     want = stream_jobs.incremental_catalog_upsert(spark, sf001, out_dir=str(tmp_path / "whole"))
     assert rows_of(got) == rows_of(want)
-    versions = len(os.listdir(f"{out}/versions"))
+    versions = len(os.listdir(f"{out}/ledger"))
     stream_jobs.incremental_catalog_upsert(spark, root, out_dir=out)
-    assert len(os.listdir(f"{out}/versions")) == versions  # nothing new, nothing merged
+    assert len(os.listdir(f"{out}/ledger")) == versions  # nothing new, nothing merged
 
 
 # -- payloads -----------------------------------------------------------------------
@@ -150,10 +150,11 @@ def test_jobs_survive_tasks_without_pages(spark, tmp_path, task):
     requests = spark.read.parquet(f"{small}/page_requests.parquet").where(F.col("task") == F.lit(task))
     captures = spark.read.parquet(f"{small}/page_captures.parquet")
     root = write_tables(spark, tmp_path, page_requests=requests, page_captures=captures)
+    folder = os.path.join(work_dir(spark).removeprefix("file:"), "motocat")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     for job in CATALOG_JOBS:
         assert job(spark, root).count() >= 0, job.__name__
-    left = os.listdir(os.path.join(work_dir(spark).removeprefix("file:"), "motocat"))
-    assert not [name for name in left if name.startswith("staged_")]
+    assert not [name for name in set(os.listdir(folder)) - before if name.startswith("staged_")]
 
 
 def test_catalog_loads_the_captures_once(spark, sf001, tmp_path, monkeypatch):

@@ -95,6 +95,18 @@ def test_product_catalog_stream_and_batches_agree(spark, split_root, sf001, duck
     assert spark_rows(SJ.incremental_catalog_upsert(spark, sf001, _out(), batch_days=45), cols) == want
 
 
+def test_pages_requested_after_their_capture_find_it(spark, sf001, duck_sf001):
+    root, out, monthly = tempfile.mkdtemp(prefix="run-", dir="/tmp"), _out(), _out()
+    shutil.copy(os.path.join(sf001, "page_captures.parquet"), root)
+    requests = pq.read_table(os.path.join(sf001, "page_requests.parquet"))
+    for n in (requests.num_rows // 3, requests.num_rows):
+        pq.write_table(requests.slice(0, n), os.path.join(root, "page_requests.parquet"))
+        got = [spark_rows(job(spark, root, folder), SJ.CATALOG_COLUMNS)
+               for job, folder in ((SJ.stream_product_catalog, out), (SJ.incremental_catalog_upsert, monthly))]
+    assert got == [_expected_catalog(duck_sf001)] * 2
+    assert len(os.listdir(os.path.join(monthly, "versions"))) == 1  # all windows merged in one write
+
+
 def test_new_files_after_a_snapshot_are_folded_in(spark, sf001, duck_sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     shutil.copy(os.path.join(sf001, "page_requests.parquet"), root)
