@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motocat.llm.words import shuffle_partitions, text_key
+from motocat.session import work_dir
 
+# Sources whose rates are sent to every task, 5 MB at most; with more of them, documents meet their rates in a shuffle.
+BROADCAST_SOURCES = 10_000
 # Means above this are drawn as a sum, because exp(-mean) must not vanish.
 LARGEST_MEAN = 16.0
 # Counts tabulated for one draw; beyond it a Poisson value of that mean has
@@ -66,10 +69,13 @@ def mix(docs: DataFrame, weights: DataFrame, seed: int = 0, doc_id: str = "doc_i
     left out.  Rows with equal id and text are drawn alike.  A column named
     ``copy`` is replaced.
     """
+    work_dir(docs.sparkSession)  # names the checkpoint folder
     draws = F.ceil(F.col("rate") / LARGEST_MEAN).cast("int")
     tables = (repetition_rates(docs, weights, source).withColumn("draws", draws)
               .select(F.col("source").alias("_source"), "draws",
-                      _poisson_table(F.col("rate") / F.col("draws")).alias("table")))
+                      _poisson_table(F.col("rate") / F.col("draws")).alias("table")).checkpoint())
+    if tables.count() <= BROADCAST_SOURCES:
+        tables = F.broadcast(tables)
     own = [F.col(f"`{c}`") for c in docs.columns]
     rows = docs.select(F.struct(*own).alias("row"), F.col(source).alias("_own_source"),
                        F.xxhash64(F.lit(seed), F.col(doc_id), text_key(F.col(text))).alias("name"))

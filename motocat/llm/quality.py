@@ -89,8 +89,8 @@ def votes(c: Column) -> list[Column]:
         _rule(symbols > 0.25),
         # The same phrases again and again.
         _rule(repeats > 0.3),
-        # A small vocabulary for the length; long texts always repeat words.
-        _rule((c["n_distinct_words"] < 0.2 * words) & (words < 2000)),
+        # A small vocabulary: in prose of any length it grows with about the square root of the words.
+        _rule(c["n_distinct_words"] < 3 * F.sqrt(words)),
         # Repeated lines; one notice at both ends of a short text is no fault.
         _rule((c["n_dup_lines"] > 2) & (c["n_dup_lines"] > 0.3 * c["n_lines"])),
         # Text in capitals.

@@ -28,8 +28,7 @@ from pyspark.sql import types as T
 
 from motocat.llm.graph import components
 from motocat.llm.words import shuffle_partitions, text_key, utf8
-from motocat.plans.io import write_and_read
-from motocat.session import job_dir
+from motocat.session import work_dir
 
 BITS = 64
 SEED = 42
@@ -201,6 +200,12 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(link, "lo long, hi long"))
 
 
+def _groups(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, root) for each of ``distinct`` (fp): everything reachable from one fingerprint has the same root."""
+    root = components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fp")
+    return distinct.join(root, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, fp, component_id) for every row of ``docs``.
@@ -210,13 +215,10 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int,
     Repeated rows and ids are all kept; a group whose ids are all null has a
     null ``component_id``.
     """
-    spark = docs.sparkSession
-    marked = write_and_read(
-        spark, docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle).alias("fp")),
-        job_dir(spark, "fingerprints", fresh=True))
+    work_dir(docs.sparkSession)  # names the checkpoint folder
+    marked = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), fingerprints(F.col(f"`{text}`"), shingle).alias("fp")).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
-    root = components(fingerprint_links(distinct.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(root, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    rooted = distinct.join(_groups(distinct.select("fp"), max_bits), "fp")
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = rooted.select("fp", "root").join(least, "root").select("fp", "component_id")
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
@@ -224,17 +226,19 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int,
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int, max_bits: int,
                            doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group of near-duplicates.
+    """``docs`` with one document of each group of near-duplicates: the one with the smallest id, null last.
 
-    A repeated id keeps one of its rows.  Rows without an id cannot stand for a
-    group: they stay only where no row of their group has one, one per text.
+    If several texts share that id, a hash of the text decides; of rows with equal
+    id and text one stays.  Texts without words are a group like any other.  All
+    columns are kept, whatever their names.
     """
-    own = docs.columns
-    stays = (near_duplicates(docs, shingle, max_bits, doc_id, text)
-             .where("doc_id <=> component_id").select(F.col("doc_id").alias("_stays"), "fp").distinct())
-    with_id = (docs.join(stays.where("_stays is not null"), F.col(doc_id) == F.col("_stays"), "left_semi")
-               .dropDuplicates([doc_id]))
-    without = docs.where(F.col(doc_id).isNull()).withColumn("_fp", fingerprints(F.col(text), shingle))
-    without = (without.join(stays.where("_stays is null").select(F.col("fp").alias("_fp")), "_fp", "left_semi")
-               .withColumn("_text", text_key(F.col(text))).dropDuplicates(["_text"]))
-    return with_id.select(*own).unionByName(without.select(*own))
+    work_dir(docs.sparkSession)  # names the checkpoint folder
+    own_id, own_key = F.col(f"`{doc_id}`").alias("id"), text_key(F.col(f"`{text}`")).alias("key")
+    marked = docs.select(own_id, own_key, fingerprints(F.col(f"`{text}`"), shingle).alias("fp")).checkpoint()
+    # Copies fold to one narrow row for each fingerprint, and these to one for each group.
+    first = marked.groupBy("fp").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "key")).alias("name"))
+    stays = (first.join(_groups(first.select("fp"), max_bits), "fp").groupBy("root").agg(F.min("name").alias("name"))
+             .select(F.col("name.id").alias("kept_id"), F.col("name.key").alias("kept_key")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), own_id, own_key)
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
+    return rows.join(stays, same, "left_semi").dropDuplicates(["id", "key"]).select("row.*")

@@ -1,15 +1,18 @@
-"""URL allow and block rules, matched by one sorted sweep.
+"""URL allow and block rules, matched by sorted sweeps.
 
 A rule names a host and a path prefix; it fits that host, all its subdomains and
-every path that starts so.  Each URL is listed under its host and its parent
-domains, as far as rules name them.  Under one host a rule's prefix is an
-interval of sorted paths, and the intervals nest.  Sweeping rules' starts, ends
-and URL paths in order, the running count of open rules is the depth of the
-stack, and its top is the rule that last opened at this depth: two window
-functions, with no comparison of URLs with rules that do not fit.
-
-A host with more URLs than an average task (a top-level domain, mostly) is swept
-in several parts, each with its own copy of that host's rules.
+every path that starts so.  Written from the right, ``www.example.com`` becomes the
+key ``com.example.www.``, and a host with all its subdomains is one interval of
+sorted keys.  Under one host, a rule's prefix is an interval of sorted paths.  Both
+kinds of intervals nest, so one sweep serves both: over starts, ends and points in
+order, the running count of open intervals is the depth of a stack, and its top is
+the interval that last opened at this depth.  The first sweep finds for every host
+the innermost host that has rules, and with it all hosts around that one; the second
+finds the rule with the longest path under each of them.
+
+A group with more points than an average task (a top-level domain, or a host that
+fills much of the table) is swept in several parts, each with its own copy of that
+group's intervals.
 """
 
 from __future__ import annotations
@@ -36,11 +39,43 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def _domains(host: Column) -> Column:
-    """The host and its parent domains, from keys read right to left."""
-    labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)),
-                       lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def host_key(host: Column) -> Column:
+    """The host's labels from right to left, each ended by a dot: subdomains start with their domain's key."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+
+
+def innermost(points: DataFrame, intervals: DataFrame) -> DataFrame:
+    """(point, top): ``content`` of the smallest interval around each point, for points inside any.
+
+    ``points`` has group, at and point; ``intervals`` has group, prefix and content.
+    An interval holds every ``at`` of its group that starts with ``prefix``, and no
+    two of a group are equal.
+    """
+    partitions = shuffle_partitions(points)
+    sizes = points.join(intervals.select("group").distinct(), "group", "left_semi").groupBy("group").count()
+    each = max(LEAST_PER_SWEEP, (sizes.agg(F.sum("count")).first()[0] or 0) // partitions)
+    parts = sizes.select("group", F.ceil(F.col("count") / each).cast("int").alias("parts"))
+
+    copies = intervals.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    no_point, no_content = (F.lit(None).cast(df.schema[c].dataType) for df, c in ((points, "point"), (intervals, "content")))
+    opens = copies.select("group", "part", F.col("prefix").cast("binary").alias("at"), F.lit(1).alias("step"),
+                          F.col("content").alias("opened"), no_point.alias("point"))
+    # No UTF-8 text holds the byte FF, so this sorts after every text with the prefix.
+    closes = opens.select("group", "part", F.concat("at", F.lit(b"\xff")).alias("at"), F.lit(-1).alias("step"),
+                          no_content.alias("opened"), "point")
+    own_part = F.pmod(F.xxhash64("point"), F.col("parts")).cast("int")
+    asked = points.join(parts, "group").select("group", own_part.alias("part"), F.col("at").cast("binary").alias("at"),
+                                               F.lit(0).alias("step"), no_content.alias("opened"), "point")
+    # At equal places an interval opens before the point is read.
+    sweep = [F.col("at"), F.col("step").desc()]
+    depth = F.sum("step").over(Window.partitionBy("group", "part").orderBy(*sweep)
+                               .rowsBetween(Window.unboundedPreceding, 0))
+    top = F.last("opened", ignorenulls=True).over(
+        Window.partitionBy("group", "part", "depth").orderBy(*sweep).rowsBetween(Window.unboundedPreceding, 0))
+    # Dealt by group and part: the tables before are dealt by group alone, which would undo the split.
+    return (opens.unionByName(closes).unionByName(asked).repartition(partitions, "group", "part")
+            .withColumn("depth", depth).withColumn("top", F.when(F.col("depth") > 0, top))
+            .where("point is not null and top is not null").select("point", "top"))
 
 
 def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
@@ -50,41 +85,24 @@ def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     a block wins.
     """
     rules = (rules.where("host is not null and path is not null")
-             .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
-             .select(F.col("host").alias("domain"), F.col("path").alias("prefix"), "verdict"))
-    listed = (addresses.select("host", "path").distinct()
-              .select("host", "path", F.explode(_domains(F.col("host"))).alias("domain"))
-              .join(rules.select("domain").distinct(), "domain"))
-    sizes = listed.groupBy("domain").count()
-    each = max(LEAST_PER_SWEEP, (sizes.agg(F.sum("count")).first()[0] or 0) // shuffle_partitions(addresses))
-    parts = sizes.select("domain", F.ceil(F.col("count") / each).cast("int").alias("parts"))
-
-    rules = rules.join(parts, "domain").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    rule = F.struct(F.length(F.concat("domain", "prefix")).alias("length"),
-                    F.concat("domain", "prefix").alias("rule"), "verdict")
-    start = F.col("prefix").cast("binary")
-    none, no_rule = F.lit(None).cast("string"), F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
-    opens = rules.select("domain", "part", start.alias("at"), F.lit(1).alias("step"), rule.alias("opened"),
-                         none.alias("host"), none.alias("path"))
-    # No UTF-8 text holds the byte FF, so this sorts after every path with the prefix.
-    closes = opens.select("domain", "part", F.concat("at", F.lit(b"\xff")).alias("at"), F.lit(-1).alias("step"),
-                          no_rule.alias("opened"), "host", "path")
-    paths = (listed.join(parts, "domain")
-             .select("domain", F.pmod(F.xxhash64("host", "path"), F.col("parts")).cast("int").alias("part"),
-                     F.col("path").cast("binary").alias("at"), F.lit(0).alias("step"),
-                     no_rule.alias("opened"), "host", "path"))
-    # At equal places a rule opens before the path is read.
-    sweep = [F.col("at"), F.col("step").desc()]
-    depth = F.sum("step").over(Window.partitionBy("domain", "part").orderBy(*sweep)
-                               .rowsBetween(Window.unboundedPreceding, 0))
-    top = F.last("opened", ignorenulls=True).over(
-        Window.partitionBy("domain", "part", "depth").orderBy(*sweep).rowsBetween(Window.unboundedPreceding, 0))
-    # Dealt by domain and part: the tables before are dealt by domain alone, which would undo the split.
-    return (opens.unionByName(closes).unionByName(paths)
-            .repartition(shuffle_partitions(addresses), "domain", "part").withColumn("depth", depth).withColumn("top", top)
-            .where("host is not null and top is not null")
-            .groupBy("host", "path").agg(F.max("top").alias("top"))
-            .select("host", "path", "top.rule", "top.verdict"))
+             .groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
+    region = F.substring_index("host", ".", -1).alias("group")
+    # Each host with rules, and the hosts around it that have some too.
+    ruled = rules.select("host").distinct()
+    labels = F.split("host", r"\.")
+    around = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    stacks = (ruled.select("host", F.explode(around).alias("outer")).join(ruled.select(F.col("host").alias("outer")), "outer")
+              .groupBy("host").agg(F.collect_list("outer").alias("content")))
+    hosts = addresses.select("host").distinct().select(region, host_key(F.col("host")).alias("at"), F.col("host").alias("point"))
+    found = innermost(hosts, stacks.select(region, host_key(F.col("host")).alias("prefix"), "content"))
+
+    under = found.select(F.col("point").alias("host"), F.explode("top").alias("group"))
+    paths = addresses.select("host", "path").distinct().join(under, "host").select(
+        "group", F.col("path").alias("at"), F.struct("host", "path").alias("point"))
+    whole = F.concat("host", "path")
+    rule = F.struct(F.length(whole).alias("length"), whole.alias("rule"), "verdict")
+    best = innermost(paths, rules.select(F.col("host").alias("group"), F.col("path").alias("prefix"), rule.alias("content")))
+    return best.groupBy("point").agg(F.max("top").alias("top")).select("point.host", "point.path", "top.rule", "top.verdict")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:

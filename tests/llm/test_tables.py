@@ -1,6 +1,7 @@
 """Search, URL rules, chats, mixing and the pipeline on small invented rows."""
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from motocat.llm import chat, mixing, topk, url_filter
+from motocat.llm import chat, mixing, queries, topk, url_filter
 
 
 @pytest.mark.parametrize("few", [0.0, 0.01, 1.0])
@@ -105,3 +106,32 @@ def test_pipeline_stages_keep_the_documents_columns(spark, sf001, docs):
     texts = corpus_pipeline.run(spark, sf001)
     assert 0.5 * 1000 < texts.count() < 1000
     assert texts.where("size(ids) = 0 or text rlike 'AKIA[A-Z0-9]{12}'").count() == 0
+
+
+def test_rules_match_plain_prefixes_on_random_urls(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "LEAST_PER_SWEEP", 3)
+    draw = random.Random(11)
+
+    def host():  # made-up hosts that share many parents
+        return ".".join(draw.choices(["a", "b", "ab", "www", ""], k=draw.randrange(1, 5)))
+
+    def path():
+        return "".join(draw.choices(["/", "a", "ab", "\u00e9", "-"], k=draw.randrange(5)))
+    rules = {(host(), path()): draw.choice(["allow", "block"]) for _ in range(60)}
+    urls = [f"http://{host()}/{path()}" for _ in range(800)]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    table = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], "host string, path string, verdict string")
+    for r in url_filter.judge_urls(frame, table).collect():
+        fits = [(len(h + p), h + p, v) for (h, p), v in rules.items()
+                if (r.host == h or r.host.endswith("." + h)) and r.path.startswith(p)]
+        assert (r.rule, r.verdict) == (max(fits)[1:] if fits else (None, url_filter.DEFAULT_VERDICT)), r
+
+
+def test_every_page_gets_the_longest_rule(spark, sf001):
+    verdicts = {h + p: (h, p, v) for h, p, v in queries.URL_RULES}
+    pages = {r.page_id: r.url for r in spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url").collect()}
+    rows = queries.url_verdicts(spark, sf001).collect()
+    assert len(rows) == len(pages)
+    for r in rows:
+        fits = [rule for rule, (h, p, _) in verdicts.items() if f".{r.host}".endswith(f".{h}") and r.path.startswith(p)]
+        assert r.rule == max(fits, key=len, default=None) and (not r.rule or r.verdict == verdicts[r.rule][2])
