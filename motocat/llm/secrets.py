@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from motocat.session import work_dir
+
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"(AKIA[A-Z0-9]{12,})"
 HEX = r"([0-9a-f]{32,})"
@@ -104,7 +106,9 @@ def _searched(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
                        F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("content"))
     # Login names and addresses count only beside one of these.
     suspect = reduce(Column.__or__, [F.col("content").rlike(p) for p in (ASSIGN, ACCESS, HEX, WEAK_SECRET)])
-    marked = rows.where(suspect).withColumn("key", F.sha2("content", 256))
+    work_dir(docs.sparkSession)  # names the checkpoint folder
+    # Few texts are suspect.  Kept apart, they are not searched for among all texts again.
+    marked = rows.where(suspect).withColumn("key", F.sha2("content", 256)).checkpoint()
     return rows.where(~suspect), marked.join(_linked_spans(marked.select("key", "content")), "key", "left")
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from motocat.llm.words import shuffle_partitions, text_key
-from motocat.plans.io import write_and_read
-from motocat.session import job_dir
+from motocat.session import work_dir
 
 TOLERANCE = 0.001
+# A group of equal texts is parted only if it is larger than this share of a shard.
+WHOLE_GROUP = 0.25
 ROWS_PER_PART = 1_000_000
 # A key has 40 bits of the text's hash and 16 of the id's.
 KEY_BITS, ID_BITS, ROUND_BITS = 56, 16, 8
@@ -58,7 +59,7 @@ def find_splitters(sized: DataFrame, shards: int, tolerance: float = TOLERANCE)
             goal = total * (i + 1) / shards
             before, cell, size = cells[bisect_right(cells, goal, key=lambda c: c[0]) - 1]
             splitters[i] = (cell + (goal - before > size / 2)) << shift
-            if size > tolerance * total / shards and shift:
+            if size > (tolerance if shift > ID_BITS else max(tolerance, WHOLE_GROUP)) * total / shards and shift:
                 bytes_before[cell] = before
                 unsettled.append(i)
         open_splitters, shift = unsettled, shift - ROUND_BITS
@@ -68,14 +69,13 @@ def find_splitters(sized: DataFrame, shards: int, tolerance: float = TOLERANCE)
 def into_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``size``, ``shard`` (from 0) and ``slot``, the place in its shard without gaps.
 
-    Null texts count as empty.  Copies lie next to each other and are parted
-    only where a shard ends; rows with the same id and text never are.  Columns
-    of the three names are replaced.
+    Null texts count as empty.  Copies lie next to each other and stay in one shard
+    unless they fill much of it; rows with the same id and text are never parted.
+    Columns of the three names are replaced.
     """
-    spark = docs.sparkSession
     key, size = sort_key(F.col(doc_id), F.col(text)), text_bytes(F.col(text))
-    sized = write_and_read(spark, docs.select(key.alias("key"), size.alias("size")),
-                           job_dir(spark, "shard_sizes", fresh=True))
+    work_dir(docs.sparkSession)  # names the checkpoint folder
+    sized = docs.select(key.alias("key"), size.alias("size")).checkpoint()
     splitters = find_splitters(sized, shards)
 
     def placed(key: Column) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from motocat.llm.words import shuffle_partitions
+from motocat.plans.io import remove_own_folder
 from motocat.session import job_dir
 
 BLOCK_ROWS = 16_384
@@ -157,8 +158,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     size = max(1, *(df.agg(F.max(F.size("vector"))).first()[0] or 0 for df in (vectors, queries)))
     padded = F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), size)), 1, size)
     vectors, queries = (df.select("vec_id", padded.alias("vector")) for df in (vectors, queries))
-    blocks = vectors.repartition(shuffle_partitions(vectors))
     found_at = job_dir(spark, "top_k", fresh=True)
+    # Dealt once for all batches of queries.
+    blocks = vectors.repartition(shuffle_partitions(vectors)).checkpoint()
     n_batches = queries.count() // QUERY_BATCH + 1
     for batch in range(n_batches):
         some = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_batches)) == batch)
@@ -167,6 +169,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
          .write.mode("append").parquet(found_at))
         sent.destroy()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (spark.read.parquet(found_at).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    result = (spark.read.parquet(found_at).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+              .select("query_id", "rank", "vec_id", "score").checkpoint())
+    remove_own_folder(spark, found_at)
+    return result

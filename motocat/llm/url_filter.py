@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from motocat.llm.words import shuffle_partitions
+from motocat.session import work_dir
 
 DEFAULT_VERDICT = "allow"
 LEAST_PER_SWEEP = 1_000
@@ -54,7 +55,7 @@ def innermost(points: DataFrame, intervals: DataFrame) -> DataFrame:
     partitions = shuffle_partitions(points)
     sizes = points.join(intervals.select("group").distinct(), "group", "left_semi").groupBy("group").count()
     each = max(LEAST_PER_SWEEP, (sizes.agg(F.sum("count")).first()[0] or 0) // partitions)
-    parts = sizes.select("group", F.ceil(F.col("count") / each).cast("int").alias("parts"))
+    parts = sizes.select("group", F.ceil(F.col("count") / each).cast("int").alias("parts")).checkpoint()
 
     copies = intervals.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     no_point, no_content = (F.lit(None).cast(df.schema[c].dataType) for df, c in ((points, "point"), (intervals, "content")))
@@ -84,6 +85,7 @@ def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     ``rules`` has host, path and verdict.  Of rules with the same host and path
     a block wins.
     """
+    work_dir(addresses.sparkSession)  # names the checkpoint folder
     rules = (rules.where("host is not null and path is not null")
              .groupBy("host", "path").agg(F.max("verdict").alias("verdict")))
     region = F.substring_index("host", ".", -1).alias("group")
@@ -94,7 +96,7 @@ def matching_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     stacks = (ruled.select("host", F.explode(around).alias("outer")).join(ruled.select(F.col("host").alias("outer")), "outer")
               .groupBy("host").agg(F.collect_list("outer").alias("content")))
     hosts = addresses.select("host").distinct().select(region, host_key(F.col("host")).alias("at"), F.col("host").alias("point"))
-    found = innermost(hosts, stacks.select(region, host_key(F.col("host")).alias("prefix"), "content"))
+    found = innermost(hosts, stacks.select(region, host_key(F.col("host")).alias("prefix"), "content")).checkpoint()
 
     under = found.select(F.col("point").alias("host"), F.explode("top").alias("group"))
     paths = addresses.select("host", "path").distinct().join(under, "host").select(

@@ -1,6 +1,7 @@
 """Search, URL rules, chats, mixing and the pipeline on small invented rows."""
 
 import math
+import os
 import random
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from motocat.llm import chat, mixing, queries, topk, url_filter
+from motocat.session import work_dir
 
 
 @pytest.mark.parametrize("few", [0.0, 0.01, 1.0])
@@ -135,3 +137,16 @@ def test_every_page_gets_the_longest_rule(spark, sf001):
     for r in rows:
         fits = [rule for rule, (h, p, _) in verdicts.items() if f".{r.host}".endswith(f".{h}") and r.path.startswith(p)]
         assert r.rule == max(fits, key=len, default=None) and (not r.rule or r.verdict == verdicts[r.rule][2])
+
+
+def test_copies_share_a_shard_and_work_folders_go(spark, sf001):
+    folder = os.path.join(work_dir(spark).removeprefix("file:"), "motocat")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    places = queries.shard_places(spark, sf001)
+    sizes = [r[0] for r in places.groupBy("shard").sum("size").select("sum(size)").collect()]
+    small = places.groupBy("text_crc32").agg(F.sum("size").alias("size"), F.count_distinct("shard").alias("n")).where(
+        F.col("size") < 0.2 * sum(sizes) / len(sizes))
+    assert len(sizes) == queries.SHARDS and max(sizes) < 1.3 * min(sizes)
+    assert small.where("n > 1").count() == 0
+    queries.nearest_vectors(spark, sf001).count()
+    assert set(os.listdir(folder) if os.path.isdir(folder) else ()) == before
