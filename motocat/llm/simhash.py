@@ -11,12 +11,14 @@ shares at least one: the bits are cut into more blocks than can all be hit by
 blocks.  Each shard is searched with its own BK-tree, whose children are keyed
 by their distance to the parent, following only edges within ``max_bits`` of
 the query's own distance.  A shard passes on a spanning set of links, never all
-of its pairs.
+of its pairs.  A shard too large for one task is cut again by blocks of the bits
+on which its fingerprints may still differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import combinations, islice
 
 import numpy as np
@@ -34,7 +36,10 @@ BITS = 64
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
 # Rows of whole shards searched together, and (query, tree node) pairs held at once.
+# A shard that fills a search by itself is cut finer, unless its fingerprints
+# differ in FEW_BITS bits at most, which bounds their number.
 SHARD_ROWS = 1 << 17
+FEW_BITS = 16
 FRONTIER = 1 << 21
 # Mean fingerprints in a shard beyond which the bits are cut finer.
 SHARD_MEAN = 2_000
@@ -141,63 +146,103 @@ def shard_links(values: np.ndarray, shard: np.ndarray, radius: int) -> tuple[np.
     return values[member], values[labels[member]]
 
 
-def _whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches sorted by shard, regrouped so that no shard is cut."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+def _open_bits(mask: int, max_bits: int) -> bool:
+    """Whether a shard that agrees on ``mask`` can and need be cut finer."""
+    return BITS - (mask % (1 << BITS)).bit_count() > max(FEW_BITS, max_bits)
 
-    def joined():
-        values, keys = (np.concatenate(x) for x in zip(*held))
-        return values, keys
 
+def _new_shard(rows: np.ndarray) -> np.ndarray:
+    """Whether each row but the first is of another (mask, part) than the row before it."""
+    return (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
+
+
+def _whole_shards(batches: Iterable[pa.RecordBatch], max_bits: int, shard_rows: int) -> Iterator[tuple[np.ndarray, bool]]:
+    """(rows, whole) from sorted batches of (mask, part, fingerprint), regrouped so that no shard is cut.
+
+    A shard that reaches ``shard_rows`` alone comes in pieces, which are not whole.
+    """
+    held, n_held = [], 0
+    crowded = None  # mask and part of the shard that is coming in pieces
     for batch in batches:
-        keys = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1)], axis=1)
-        held.append((batch.column(2).to_numpy(zero_copy_only=False).astype(np.int64), keys))
-        if sum(len(v) for v, _ in held) >= SHARD_ROWS:
-            values, keys = joined()
-            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1))
-            cut = int(changes[-1]) + 1 if len(changes) else 0
-            if cut:
-                yield values[:cut], keys[:cut]
-            held = [(values[cut:], keys[cut:])]
-    if held:
-        yield joined()
-
-
-def _masks(n: int, max_bits: int) -> list[int]:
+        rows = np.stack([c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns], axis=1)
+        if crowded is not None:
+            same = int((rows[:, :2] == crowded).all(axis=1).sum())
+            if same:
+                yield rows[:same], False
+            if same == len(rows):
+                continue
+            rows, crowded = rows[same:], None
+        held.append(rows)
+        n_held += len(rows)
+        if n_held < shard_rows:
+            continue
+        rows = np.concatenate(held)
+        changes = np.flatnonzero(_new_shard(rows))
+        if len(changes):
+            cut = int(changes[-1]) + 1
+            yield rows[:cut], True
+            rows = rows[cut:]
+        elif _open_bits(int(rows[0, 0]), max_bits):
+            yield rows, False
+            crowded, rows = rows[0, :2], rows[:0]
+        held, n_held = [rows], len(rows)
+    if n_held:
+        yield np.concatenate(held), True
+
+
+def _masks(max_bits: int, n: float = float("inf"), agreed: int = 0) -> list[int]:
     """Bit masks of which any two fingerprints within ``max_bits`` agree on one.
 
-    ``b`` blocks leave ``b - max_bits`` untouched; ``b`` grows until a shard
-    holds ``SHARD_MEAN`` of ``n`` evenly spread fingerprints or fewer.
+    The fingerprints are known to agree on the bits of ``agreed``, so the others
+    are cut into blocks.  ``b`` blocks leave ``b - max_bits`` untouched; ``b``
+    grows until a shard holds ``SHARD_MEAN`` of ``n`` evenly spread fingerprints
+    or fewer.
     """
-    for blocks in range(max_bits + 1, BITS):
+    free = [bit for bit in range(BITS) if not agreed >> bit & 1]
+    for blocks in range(max_bits + 1, len(free) + 1):
         kept = blocks - max_bits
-        if n / 2 ** (BITS * kept / blocks) <= SHARD_MEAN or kept == 4:
-            edges = [round(BITS * i / blocks) for i in range(blocks + 1)]
-            whole = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
-            return [sum(some) for some in combinations(whole, kept)]
-    return [0]
+        if n / 2 ** (len(free) * kept / blocks) <= SHARD_MEAN or kept == 4 or blocks == len(free):
+            edges = [round(len(free) * i / blocks) for i in range(blocks + 1)]
+            whole = [sum(1 << bit for bit in free[low:high]) for low, high in zip(edges, edges[1:])]
+            return [agreed | sum(some) for some in combinations(whole, kept)]
+    return [agreed]
 
 
 def _signed(mask: int) -> int:
     return mask - (1 << BITS) if mask >> (BITS - 1) else mask
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, max_bits: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(lo, hi) links that connect all of ``distinct`` (fp long) within ``max_bits``."""
-    masks = _masks(distinct.count(), max_bits)
-    shards = distinct.select("fp", F.posexplode(F.array(
-        *[F.col("fp").bitwiseAND(F.lit(_signed(m))) for m in masks])).alias("mask", "part"))
+    spark = distinct.sparkSession
+    work_dir(spark)  # names the checkpoint folder
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values, keys in _whole_shards(batches):
-            shard = np.cumsum(np.r_[0, (keys[1:] != keys[:-1]).any(axis=1)])
-            a, b = shard_links(values, shard, max_bits)
-            yield pa.record_batch({"lo": np.minimum(a, b), "hi": np.maximum(a, b)})
-
-    return (shards.select("mask", "part", "fp")
-            .repartition(shuffle_partitions(distinct), "mask", "part")
-            .sortWithinPartitions("mask", "part", "fp")
-            .mapInArrow(link, "lo long, hi long"))
+        for rows, whole in _whole_shards(batches, max_bits, shard_rows):
+            a = b = rows[:, 2].copy()
+            crowded = pa.array(rows[:, 0].copy())
+            if whole:
+                a, b = shard_links(a, np.cumsum(np.r_[0, _new_shard(rows)]), max_bits)
+                crowded = pa.nulls(len(a), pa.int64())
+            yield pa.record_batch({"lo": np.minimum(a, b), "hi": np.maximum(a, b), "crowded": crowded})
+
+    masks = F.array(*[F.lit(_signed(m)) for m in _masks(max_bits, distinct.count())])
+    shards, links = distinct.select("fp", F.explode(masks).alias("mask")), []
+    while True:
+        found = (shards.select("mask", F.col("fp").bitwiseAND(F.col("mask")).alias("part"), "fp")
+                 .repartition(shuffle_partitions(distinct), "mask", "part")
+                 .sortWithinPartitions("mask", "part", "fp")
+                 .mapInArrow(link, "lo long, hi long, crowded long").checkpoint())
+        links.append(found.where("crowded is null").select("lo", "hi"))
+        crowded = found.where("crowded is not null")
+        # One row for each mask with a crowded shard, of some thousand masks at most.
+        finer = [(r.crowded, [_signed(m) for m in _masks(max_bits, agreed=r.crowded % (1 << BITS))])
+                 for r in crowded.select("crowded").distinct().collect()]
+        if not finer:
+            return reduce(DataFrame.union, links)
+        cuts = F.broadcast(spark.createDataFrame(finer, "crowded long, masks array<long>"))
+        # Two masks may be cut to the same finer one.
+        shards = crowded.join(cuts, "crowded").select(F.col("lo").alias("fp"), F.explode("masks").alias("mask")).distinct()
 
 
 def _groups(distinct: DataFrame, max_bits: int) -> DataFrame:
