@@ -62,6 +62,10 @@ def link_edges(captures: DataFrame, hosts: DataFrame) -> DataFrame:
     return edges.join(hosts, "host", "left_semi").distinct()
 
 
+# Rounds whose new URLs are kept in tables of their own before they become one.
+ROUNDS_APART = 8
+
+
 def site_map_closure(starts: DataFrame, captures: DataFrame, checkpoint, max_depth: int | None = None) -> DataFrame:
     """Breadth-first closure of same-host links from each start URL.
 
@@ -75,8 +79,9 @@ def site_map_closure(starts: DataFrame, captures: DataFrame, checkpoint, max_dep
     edges = checkpoint(link_edges(captures, hosts))
     frontier = checkpoint(starts_k.select("start_url", "start_host", F.col("start_url").alias("url"),
                                           F.lit(0).alias("depth")))
-    # Each round's new URLs are written once; the reached set is their union,
-    # so no round rewrites what earlier rounds found.
+    # The reached set is the union of the rounds, which become one table now and
+    # then: a deep site neither reads ever more small tables nor rewrites all
+    # its URLs in every round.
     rounds = [frontier]
     depth = 0
     while max_depth is None or depth < max_depth:
@@ -93,5 +98,7 @@ def site_map_closure(starts: DataFrame, captures: DataFrame, checkpoint, max_dep
             break
         rounds.append(new)
         frontier = new
+        if len(rounds) > ROUNDS_APART:
+            rounds = [checkpoint(reduce(DataFrame.unionByName, rounds))]
     reached = reduce(DataFrame.unionByName, rounds)
     return reached.select("start_url", "url", F.col("depth").cast("int").alias("depth"))

@@ -543,12 +543,13 @@ def discover_new_pages(spark: SparkSession, root: str, keyword: str = "") -> Dat
 
 def site_map_closure(spark: SparkSession, root: str) -> DataFrame:
     """Same-host link closure of each start URL with the fewest hops."""
-    base = job_dir(spark, "site_map_closure", fresh=True)
+    rounds = job_dir(spark, "site_map_rounds", fresh=True)
     counter = count()
 
     def persist(df):
-        return write_and_read(spark, df, f"{base}/step-{next(counter)}")
-    return C.site_map_closure(_t(spark, root, "crawl_starts"), _t(spark, root, "page_captures"), persist)
+        return write_and_read(spark, df, f"{rounds}/step-{next(counter)}")
+    reached = C.site_map_closure(_t(spark, root, "crawl_starts"), _t(spark, root, "page_captures"), persist)
+    return _finished(spark, reached, "site_map_closure", [rounds])
 
 
 # -- whole catalog --------------------------------------------------------------------------
