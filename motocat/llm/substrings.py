@@ -14,8 +14,10 @@ more than ``CROWD`` different strings.  Two steps keep most of the text where it
 
 * a first pass counts minimisers; a window that repeats has a minimiser that
   occurs twice, so strings whose minimiser occurs once stay at home.  The
-  repeated ones are sent to the tasks as a bitmap of fixed size; false hits
-  only add work;
+  repeated ones are sent to the tasks as a bitmap of fixed size; a false hit
+  only moves a packed string.  The crowded ones, whose windows cost far more to
+  move, are sent as an exact list.  Where more than ``MOST_CROWDED`` might pass
+  ``CROWD`` places, the limit rises until the list is sure to fit;
 * a task sends equal strings once and reports their other places itself, so a
   passage copied into every document does not flood its bucket.
 """
@@ -23,6 +25,7 @@ more than ``CROWD`` different strings.  Two steps keep most of the text where it
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +35,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motocat.llm.words import shuffle_partitions, text_key, utf8
+from motocat.plans.io import remove_own_folder, write_and_read
+from motocat.session import job_dir
 
 WINDOW = 35
 GRAM = 8
-# Bitmaps of 2 ** BITMAP_BITS bits (16 MB each) mark the repeated and the crowded minimisers.
+# A bitmap of 2 ** BITMAP_BITS bits (16 MB) marks the repeated minimisers.
 BITMAP_BITS = 27
 # Places of one minimiser that may meet in one bucket.
 CROWD = 1_000
+# Crowded minimisers that are sent to the tasks (64 MB).
+MOST_CROWDED = 1 << 23
 # Low bits of a minimiser hold its place, so that a periodic text shows it twice.
 PLACE_BITS = 20
 # Strings a task remembers in order to send equal ones once.
@@ -75,8 +82,22 @@ def _changes(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.empty(0, np.int64)
 
 
-def repeated_minimisers(docs: DataFrame, text: str, window: int, crowd: int = CROWD) -> np.ndarray:
-    """Two bitmaps: minimisers at two places or more in the corpus, and those at more than ``crowd``."""
+class Known(NamedTuple):
+    """What the tasks know of the whole corpus's minimisers."""
+
+    repeated: np.ndarray  # bitmap of those at two places or more
+    crowded: np.ndarray  # sorted, with a last entry above all minimisers
+
+    def is_repeated(self, buckets: np.ndarray) -> np.ndarray:
+        slots = buckets & np.uint64((1 << BITMAP_BITS) - 1)
+        return self.repeated[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1) == 1
+
+    def is_crowded(self, buckets: np.ndarray) -> np.ndarray:
+        return self.crowded[np.searchsorted(self.crowded, buckets)] == buckets
+
+
+def known_minimisers(docs: DataFrame, text: str, window: int, crowd: int = CROWD) -> Known:
+    """Count the places of every minimiser; fewer than ``MOST_CROWDED`` are called crowded."""
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.empty(0, np.int64)]
@@ -85,18 +106,23 @@ def repeated_minimisers(docs: DataFrame, text: str, window: int, crowd: int = CR
                 found.append((least[_changes(least)] >> np.uint64(PLACE_BITS)).astype(np.int64))
             yield pa.record_batch({"bucket": np.concatenate(found)})
 
-    slot = F.shiftrightunsigned("bucket", 64 - PLACE_BITS - BITMAP_BITS)
+    spark = docs.sparkSession
+    folder = job_dir(spark, "minimisers", fresh=True)
+    counts = write_and_read(spark, docs.select(text).mapInArrow(occurrences, "bucket long")
+                            .groupBy("bucket").agg(F.count("*").alias("places")).where("places > 1"), folder)
+    places = counts.agg(F.sum("places")).first()[0] or 0
+    # Each has more than its even share of all places, so there are fewer than MOST_CROWDED.
+    crowded = counts.where(F.col("places") > max(crowd, places // MOST_CROWDED)).select("bucket").toArrow()
+    # The low bits: being minima, the hashes themselves crowd at the lower end.
+    slot = F.col("bucket").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
-    rows = (docs.select(text).mapInArrow(occurrences, "bucket long")
-            .groupBy("bucket").count().where("count > 1")
-            .groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
-            .agg(F.bit_or(bit).alias("repeated"),
-                 F.bit_or(F.when(F.col("count") > crowd, bit).otherwise(0)).alias("crowded"))
-            .toArrow())  # at most 2 ** (BITMAP_BITS - 6) rows of 20 bytes
-    bitmaps = np.zeros((2, 1 << (BITMAP_BITS - 6)), np.int64)
-    for bitmap, name in zip(bitmaps, ["repeated", "crowded"]):
-        bitmap[rows["word"].to_numpy()] = rows[name].to_numpy()
-    return bitmaps.view(np.uint64)
+    marks = (counts.groupBy(F.shiftright(slot, 6).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+             .toArrow())  # at most 2 ** (BITMAP_BITS - 6) rows of 12 bytes
+    remove_own_folder(spark, folder)
+    repeated = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    repeated[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    last = np.iinfo(np.uint64).max
+    return Known(repeated.view(np.uint64), np.append(np.sort(crowded["bucket"].to_numpy()).astype(np.uint64), last))
 
 
 PACKED = T.StructType([
@@ -114,7 +140,7 @@ def _table(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
                            schema.names)
 
 
-def _packed_windows(text: bytes, window: int, bitmaps: np.ndarray) -> Iterator[tuple[int, int, int, bytes, bool]]:
+def _packed_windows(text: bytes, window: int, known: Known) -> Iterator[tuple[int, int, int, bytes, bool]]:
     """(bucket, first word, word after the last, words, crowded) of each string worth sending."""
     words = text.split()
     buckets = minimisers(words, window) >> np.uint64(PLACE_BITS)
@@ -122,10 +148,10 @@ def _packed_windows(text: bytes, window: int, bitmaps: np.ndarray) -> Iterator[t
     if not len(starts):
         return
     ends = np.r_[starts[1:], len(buckets)] + window - 1
-    slots = buckets[starts] >> np.uint64(64 - PLACE_BITS - BITMAP_BITS)
-    known, crowded = (bitmaps[:, (slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
-    for start, end, crowd in zip(starts[known].tolist(), ends[known].tolist(), crowded[known].tolist()):
-        yield int(buckets[start]), start, end, b" ".join(words[start:end]), crowd
+    repeated = known.is_repeated(buckets[starts])
+    starts, ends = starts[repeated], ends[repeated]
+    for start, end, crowded in zip(starts.tolist(), ends.tolist(), known.is_crowded(buckets[starts]).tolist()):
+        yield int(buckets[start]), start, end, b" ".join(words[start:end]), crowded
 
 
 def _windows(packed: bytes, window: int) -> Iterator[bytes]:
@@ -161,7 +187,7 @@ def _report(rows: list[tuple], places: list[tuple]) -> None:
             rows.append((doc, doc, key, start, end, None))
 
 
-def _send(window: int, bitmaps) -> object:
+def _send(window: int, known) -> object:
     """Packed strings of a task's documents; places of strings it has sent already come without one."""
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings, single = Met(), Met()
@@ -169,7 +195,7 @@ def _send(window: int, bitmaps) -> object:
         for batch in batches:
             ids, keys = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for doc, key, text in zip(ids, keys, utf8(batch.column(2))):
-                for bucket, start, end, packed, crowded in _packed_windows(text, window, bitmaps.value):
+                for bucket, start, end, packed, crowded in _packed_windows(text, window, known.value):
                     if places := strings.again(packed, (doc, key, start, end)):
                         _report(rows, places)
                     elif not crowded:
@@ -271,11 +297,10 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, doc_id: str = "doc_id
     A null text has no words.  Repeated rows are separate documents, so each is
     a repeat of the other.  Columns of the same names are replaced.
     """
-    spark = docs.sparkSession
     doc_key = F.coalesce(F.col(doc_id).cast("long"), F.lit(-1)).alias("doc")
-    bitmaps = spark.sparkContext.broadcast(repeated_minimisers(docs, text, window, crowd))
+    known = docs.sparkSession.sparkContext.broadcast(known_minimisers(docs, text, window, crowd))
     covered = (docs.select(doc_key, text_key(F.col(text)).alias("text_key"), text)
-               .mapInArrow(_send(window, bitmaps), PACKED)
+               .mapInArrow(_send(window, known), PACKED)
                .repartition(shuffle_partitions(docs), "bucket").sortWithinPartitions("bucket")
                .mapInArrow(_count(window), COVERED)
                .groupBy("doc", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("covers")))
