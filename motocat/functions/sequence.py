@@ -1,11 +1,11 @@
-"""Previous row within an ordered sequence, without one task per key.
+"""Previous or next row within an ordered sequence, without one task per key.
 
 A plain ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task; a URL captured millions of times would then sort alone.  Here the
 sequence is cut into time buckets: ``lag`` runs inside each (key, bucket), and
 the first row of a bucket takes the last row of the key's previous non-empty
-bucket, found from a small per-bucket aggregate that combines map-side.  The
-result equals the plain window.
+bucket, found from a small per-bucket aggregate that combines map-side.  The next
+row is found the same way from the other end.  The result equals the plain window.
 """
 
 from __future__ import annotations
@@ -19,6 +19,22 @@ def hour_bucket(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)).cast("long")
 
 
+def _with_neighbour(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
+                    bucket: Column, name: str, later: bool) -> DataFrame:
+    direction, nearest = (F.desc, F.min) if later else (F.asc, F.max)
+    fields = F.struct(*order, *carry)
+    d = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*map(direction, order))
+    d = d.withColumn("_inside", F.lag(fields).over(inner))
+    edge = d.groupBy(*keys, "_bucket").agg(nearest(fields).alias("_edge"))
+    # One row per (key, bucket): a key spans at most as many rows as buckets.
+    across = Window.partitionBy(*keys).orderBy(direction("_bucket"))
+    edge = edge.select(*keys, "_bucket", F.lag("_edge").over(across).alias("_outside"))
+    return (d.join(edge, [*keys, "_bucket"], "left")
+            .withColumn(name, F.coalesce("_inside", "_outside"))
+            .drop("_bucket", "_inside", "_outside"))
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                   bucket: Column, prev: str = "prev") -> DataFrame:
     """Add ``prev``: struct(order..., carry...) of the row before, or null.
@@ -26,14 +42,10 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     ``order`` must be a total order within each key and ``bucket`` must not
     decrease along it.
     """
-    fields = [*order, *carry]
-    d = df.withColumn("_bucket", bucket)
-    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    d = d.withColumn("_prev_in", F.lag(F.struct(*fields)).over(inner))
-    last = d.groupBy(*keys, "_bucket").agg(F.max(F.struct(*fields)).alias("_last"))
-    # One row per (key, bucket): a key spans at most as many rows as buckets.
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    last = last.select(*keys, "_bucket", F.lag("_last").over(across).alias("_prev_bucket"))
-    d = d.join(last, [*keys, "_bucket"], "left")
-    return (d.withColumn(prev, F.coalesce("_prev_in", "_prev_bucket"))
-            .drop("_bucket", "_prev_in", "_prev_bucket"))
+    return _with_neighbour(df, keys, order, carry, bucket, prev, later=False)
+
+
+def with_next(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
+              bucket: Column, following: str = "following") -> DataFrame:
+    """Add ``following``: the same of the row after, or null."""
+    return _with_neighbour(df, keys, order, carry, bucket, following, later=True)

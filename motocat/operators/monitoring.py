@@ -138,6 +138,35 @@ def image_list_changes(captures: DataFrame) -> DataFrame:
             .where((F.col("n_added") != 0) | (F.col("n_removed") != 0)))
 
 
+def capture_outages(captures: DataFrame) -> DataFrame:
+    """Stretches in which every capture of a host failed, hour by hour.
+
+    Hours without captures neither start, break nor lengthen a stretch.  It
+    recovers at the first success after it, null if none came yet.  Captures fold
+    to one row per host and hour first, so a busy host is no larger than its
+    calendar.
+    """
+    failed = F.col("error").isNotNull()
+    hours = (distinct_captures(captures, "url", "error", "captured_at")
+             .groupBy(host_of(F.col("url")).alias("host"), utc_hour(F.col("captured_at")).alias("hour"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("captured_at").alias("first_at"),
+                  F.max("captured_at").alias("last_at"),
+                  F.min(F.when(~failed, F.col("captured_at"))).alias("success_at")))
+    # Failing hours and the good one that ends them come after equally many good ones.
+    before = Window.partitionBy("host").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+
+    def of_failing(column: str) -> Column:
+        return F.when(F.col("success_at").isNull(), F.col(column))
+
+    return (hours.withColumn("good_before", F.count("success_at").over(before))
+            .groupBy("host", "good_before")
+            .agg(F.min(of_failing("first_at")).alias("first_failure_at"),
+                 F.max(of_failing("last_at")).alias("last_failure_at"),
+                 F.min("success_at").alias("recovered_at"),
+                 F.count(of_failing("n")).alias("n_hours"), F.sum(of_failing("n")).alias("n_failed"))
+            .where(F.col("n_hours") > 0).drop("good_before"))
+
+
 def refresh_candidates(pages: DataFrame, as_of_micros: int, max_age_days: int = 30) -> DataFrame:
     """Loaded pages whose capture is older than ``max_age_days`` at the
     instant ``as_of_micros`` (microseconds since the epoch)."""

@@ -20,6 +20,19 @@ FROM (SELECT DISTINCT capture_id, url, error, captured_at FROM page_captures WHE
 GROUP BY ALL
 """
 
+CAPTURE_OUTAGES_SQL = f"""
+WITH c AS (SELECT DISTINCT capture_id, {host_sql('url')} AS host, error, captured_at,
+                  date_trunc('hour', captured_at) AS hour FROM page_captures),
+bad AS (SELECT host, hour, min(captured_at) AS lo, max(captured_at) AS hi, count(*) AS n
+        FROM c GROUP BY host, hour HAVING count(error) = count(*)),
+good AS (SELECT host, captured_at AS good_at FROM c WHERE error IS NULL),
+ends AS (SELECT bad.*, (SELECT min(good_at) FROM good WHERE good.host IS NOT DISTINCT FROM bad.host AND good_at > bad.hi)
+                       AS recovered_at FROM bad)
+SELECT host, min(lo) AS first_failure_at, max(hi) AS last_failure_at, recovered_at,
+       count(*) AS n_hours, sum(n)::BIGINT AS n_failed
+FROM ends GROUP BY host, recovered_at
+"""
+
 TOP_CAPTURED_URLS_SQL = """
 SELECT (row_number() OVER (ORDER BY n DESC, url))::INTEGER AS rank, url, n AS n_captures
 FROM (SELECT url, count(DISTINCT capture_id) AS n FROM page_captures GROUP BY url)

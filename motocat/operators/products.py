@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from motocat.functions.columns import digits_price, parse_one_json, strip_ws
+from motocat.functions.sequence import hour_bucket, with_next
 
 PRICE_FIELDS = ["base_price", "net_price", "discount_amount"]
 RECORD_FIELDS = PRICE_FIELDS + ["model", "colors"]
@@ -188,6 +189,20 @@ def checked_pages(pages: DataFrame) -> DataFrame:
                          expected.alias("expected_net"), consistent.alias("net_consistent"))
 
 
+def price_periods(history: DataFrame) -> DataFrame:
+    """One row for each unbroken run of captures of a URL with the same net price.
+
+    ``history`` has ``prev``, the URL's capture before.  A period starts at its
+    first capture and ends where the next one starts; the last one is still open
+    (null).  A capture without a net price is a price of its own.
+    """
+    starts = (history.where(F.col("prev").isNull() | ~F.col("prev.net_price").eqNullSafe(F.col("net_price")))
+              .select("url", "captured_at", "capture_id", "net_price"))
+    return (with_next(starts, ["url"], ["captured_at", "capture_id"], [], hour_bucket(F.col("captured_at")))
+            .select("url", "capture_id", F.col("captured_at").alias("starts_at"),
+                    F.col("following.captured_at").alias("ends_at"), "net_price"))
+
+
 @F.pandas_udf(T.StringType())
 def model_key(models: pd.Series) -> pd.Series:
     """NFKC-normalised, trimmed, space-collapsed, lower-cased model name."""

@@ -281,17 +281,26 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return _price_history(spark, root)
 
 
+def _with_previous_price(spark, root):
+    hist = _price_history(spark, root).select("url", "capture_id", "captured_at", "net_price")
+    return with_previous(hist, ["url"], ["captured_at", "capture_id"], ["net_price"],
+                         hour_bucket(F.col("captured_at")))
+
+
 def price_change_events(spark: SparkSession, root: str) -> DataFrame:
     """Captures whose net price differs from the URL's previous capture."""
-    hist = _price_history(spark, root).select("url", "capture_id", "captured_at", "net_price")
-    seq = with_previous(hist, ["url"], ["captured_at", "capture_id"], ["net_price"],
-                        hour_bucket(F.col("captured_at")))
-    return (seq.where(F.col("prev").isNotNull()
-                      & ~F.col("prev.net_price").eqNullSafe(F.col("net_price")))
+    return (_with_previous_price(spark, root)
+            .where(F.col("prev").isNotNull()
+                   & ~F.col("prev.net_price").eqNullSafe(F.col("net_price")))
             .select("url", "capture_id", "captured_at",
                     F.col("prev.net_price").alias("prev_net_price"), "net_price"))
 
 
+def price_periods(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each URL showed each net price."""
+    return PR.price_periods(_with_previous_price(spark, root))
+
+
 def model_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Net-price range per normalised model name over current records."""
     return PR.model_price_summary(_current_records(spark, root))
@@ -486,6 +495,11 @@ def image_url_reuse(spark: SparkSession, root: str) -> DataFrame:
     return M.image_url_reuse(_task_pages(spark, root, "images", ["images"]))
 
 
+def capture_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of hours in which a host gave no successful capture."""
+    return M.capture_outages(_t(spark, root, "page_captures"))
+
+
 def image_list_changes(spark: SparkSession, root: str) -> DataFrame:
     """Image captures whose listed set changed from the URL's previous capture."""
     return M.image_list_changes(_t(spark, root, "page_captures"))

@@ -163,6 +163,12 @@ def test_price_history_and_change_events(spark, tables):
                 events.append((url, cid, at, pnet, net))
     got = spark_rows(jobs.price_change_events(spark, root))
     assert got == sorted(events, key=repr) and events
+    periods = []
+    for url, seq in by_url.items():
+        starts = [row for before, row in zip([None, *seq], seq) if before is None or before[2] != row[2]]
+        ends = [at for at, _, _ in starts[1:]] + [None]
+        periods += [(url, cid, at, end, net) for (at, cid, net), end in zip(starts, ends)]
+    assert spark_rows(jobs.price_periods(spark, root)) == sorted(periods, key=repr)
 
 
 def test_model_price_summary_and_colors(spark, tables):

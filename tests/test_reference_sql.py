@@ -47,6 +47,7 @@ CASES = [
     (jobs.image_list_changes, MS.IMAGE_LIST_CHANGES_SQL),
     (jobs.late_captures, MS.LATE_CAPTURES_SQL),
     (jobs.capture_error_summary, MS.CAPTURE_ERROR_SUMMARY_SQL),
+    (jobs.capture_outages, MS.CAPTURE_OUTAGES_SQL),
     (jobs.top_captured_urls, MS.TOP_CAPTURED_URLS_SQL),
     (jobs.refresh_candidates, MS.REFRESH_CANDIDATES_SQL),
     (jobs.request_fulfilment_time, MS.REQUEST_FULFILMENT_TIME_SQL),
