@@ -90,7 +90,7 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Places of credentials in every document."""
     found = secrets.find_secrets(_read(spark, root, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+    counts = [F.expr(f"size(filter(base_spans, s -> s.kind = {kind}))").cast("long").alias(f"n_{name}")
               for kind, name in enumerate(secrets.BASE)]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_text(F.col("base_spans")), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("spans")).alias("spans"))
