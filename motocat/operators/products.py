@@ -78,7 +78,14 @@ def parse_payload(payload: Column) -> Column:
     JSON object (duplicate keys are invalid).  ``suspect`` is true when a
     price string lost a decimal mark or a sign.
     """
-    v = parse_one_json(strip_ws(payload))
+    # As the one element of an array, the parsed payload is named inside the
+    # function; a plain expression would be parsed again wherever it is used.
+    records = F.transform(F.array(parse_one_json(strip_ws(payload))), lambda v: _record(payload, v))
+    return F.get(records, 0)
+
+
+def _record(payload: Column, v: Column) -> Column:
+    """The struct of ``parse_payload``, from the payload and its parsed value."""
     t = F.schema_of_variant(v)
     falsy = ((t == "VOID")
              | ((t == "BOOLEAN") & ~F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(True)))
@@ -98,7 +105,7 @@ def parse_payload(payload: Column) -> Column:
                 .when(falsy, F.lit(True))
                 .when(is_object, fields_ok)
                 .otherwise(F.lit(False)))
-    keep = is_object & ~falsy
+    keep = is_object & (t != "OBJECT<>")
     suspect = F.lit(False)
     for f in PRICE_FIELDS:
         raw = F.when(_type(v, f"$.{f}") == "STRING", F.try_variant_get(v, f"$.{f}", "string"))
@@ -114,7 +121,11 @@ def parse_payload(payload: Column) -> Column:
 
 
 def with_record(df: DataFrame, payload: str = "payload") -> DataFrame:
-    return df.withColumn("rec", parse_payload(F.col(payload)))
+    """``df`` with the payload's record as ``rec``.
+
+    Exploded, so that a filter on the record does not parse the payload a second time.
+    """
+    return df.withColumn("rec", F.explode(F.array(parse_payload(F.col(payload)))))
 
 
 def product_records(pages: DataFrame) -> DataFrame:
@@ -176,7 +187,7 @@ CHECKED_COLUMNS = ["page_id", *RECORD_COLUMNS, "price_suspect", "expected_net",
 def checked_pages(pages: DataFrame) -> DataFrame:
     """Every product page task with its final status and, when ``ok``, its
     checked record; the payload is parsed once for both."""
-    parsed = pages.withColumn("rec", parse_payload(F.col("payload")))
+    parsed = with_record(pages)
     status = (F.when(F.col("status") != "ok", F.col("status"))
               .when(F.col("payload").isNull(), F.lit("no_payload"))
               .when(~F.col("rec.accepted"), F.lit("bad_payload"))

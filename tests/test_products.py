@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from motocat.functions.columns import parse_one_json
 from motocat.operators import products as PR
 from motocat.plans import jobs
 from tests import plain_payload as REF
@@ -153,3 +154,14 @@ def test_generated_payloads_follow_the_plain_rules(spark, payloads):
                     assert math.isclose(have, want, rel_tol=1e-12), (text, f)
                 else:
                     assert (list(have) if isinstance(have, list) else have) == want, (text, f)
+
+
+def test_each_payload_is_parsed_once(spark):
+    pages = spark.createDataFrame([(1, "product", "ok", "{}")], "page_id long, task string, status string, payload string")
+
+    def parses(frame):
+        return frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    once = parses(pages.select(parse_one_json("payload")))
+    assert once > 0
+    for read in (PR.product_records, PR.checked_records, PR.checked_pages, PR.product_status):
+        assert parses(read(pages.where("page_id > 0"))) == once, read.__name__
